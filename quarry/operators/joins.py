@@ -1,0 +1,31 @@
+"""Join helpers.
+
+A side table is broadcast only after its row count has been measured; past the limit the
+join is left to the planner (a shuffled sort-merge join, split adaptively when skewed).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side table, in rows, that is shipped whole to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``limit`` rows, else ``df`` unchanged.
+
+    Counting reads the side table once; side tables (lexicons, dictionaries, stop lists) are
+    small by nature, and the check keeps an unexpectedly large one from being broadcast.
+    """
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
+
+
+def collect_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> list:
+    """Rows of a side table known to be small; raises if it holds more than ``limit`` rows."""
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"side table exceeds {limit} rows; it cannot be held as a literal")
+    return rows
