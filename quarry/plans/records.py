@@ -70,3 +70,6 @@ PALO_REVIEW_PAIRS_SQL = (
     f"SELECT b.fields[3] AS business_id, b.fields[4] AS full_address, b.fields[11] AS categories, "
     f"r.fields[21] AS stars FROM {_RECORDS} AS r JOIN {_RECORDS} AS b ON r.fields[3] = b.fields[3] "
     f"WHERE r.fields[23] = 'review' AND b.fields[23] = 'business' AND contains(b.fields[4], 'Palo')")
+REJECTED_MIXED_RECORDS_SQL = (
+    f"SELECT line_id, printf('fewer than 24 fields: %d', len(fields)) AS reason FROM {_KEEP} "
+    f"WHERE len(fields) < 24")

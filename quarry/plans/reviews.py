@@ -202,3 +202,9 @@ CATEGORY_RATINGS_SQL = (
     f"(SELECT DISTINCT business_id, category FROM (SELECT business_id, unnest(list_filter("
     f"list_transform(string_split(categories, ', '), lambda s: regexp_replace(s, '^\\s+|\\s+$', '', 'g')), "
     f"lambda s: s <> '')) AS category FROM {_BUSINESSES})) AS b USING (business_id) GROUP BY category")
+REJECTED_REVIEW_LINES_SQL = (
+    f"SELECT line_id, printf('expected 4 fields, found %d', len(f)) AS reason "
+    f"FROM (SELECT line_id, {_CUT} AS f FROM review_lines) WHERE len(f) <> 4")
+REJECTED_BUSINESS_LINES_SQL = (
+    f"SELECT line_id, printf('expected 3 fields, found %d', len(f)) AS reason "
+    f"FROM (SELECT line_id, {_CUT} AS f FROM business_lines) WHERE len(f) <> 3")

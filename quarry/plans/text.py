@@ -217,3 +217,8 @@ POS_BY_LENGTH_SQL = (
     + ", ".join(f"CAST(sum(length(tags) - length(replace(tags, '{c}', ''))) AS BIGINT) AS {n}"
                 for c, n in _POS_COLUMNS)
     + " FROM j GROUP BY length(word)")
+
+
+def pos_report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The part-of-speech profile as one formatted report line per word length."""
+    return ops.pos_report(pos_by_length(spark, base_dir))
