@@ -126,9 +126,16 @@ def poisson_sqrt_glm(**params) -> GeneralizedLinearRegression:
 
 
 def regression_forest(seed: int = SEED, **params) -> RandomForestRegressor:
-    """Regression forest of 50 trees with variance impurity and a fixed seed."""
+    """Regression forest of 50 trees with variance impurity and a fixed seed.
+
+    Deep trees are grown level by level, one pass over the data per level; caching each
+    row's node ids (checkpointed every 10 levels) avoids re-walking the trees on every pass,
+    and a larger statistics budget lets one pass cover all nodes of a level.
+    """
+    settings = {"cacheNodeIds": True, "checkpointInterval": 10, "maxMemoryInMB": 512}
+    settings.update(params)
     return RandomForestRegressor(numTrees=FOREST_TREES, impurity="variance", seed=seed,
-                                 featuresCol="pvec", labelCol="label", **params)
+                                 featuresCol="pvec", labelCol="label", **settings)
 
 
 FAMILIES = {

@@ -1,19 +1,20 @@
 """Graph analytics on an edge DataFrame (``src``, ``dst``): degrees, PageRank, components.
 
-Iterative algorithms run as repeated joins and aggregations.  Every round's state is
-checkpointed reliably into the shared checkpoint folder, which keeps the plan from growing
-with the number of rounds and lets a lost executor's work be recomputed from the last
-round instead of from the input.  Aggregations by destination are combined map-side, so a
+Iterative algorithms run as repeated joins and aggregations.  Every round's vertex state is
+written as a table into the shared checkpoint folder and read back, which keeps the plan
+from growing with the number of rounds and lets a lost executor's work be recomputed from
+the last round instead of from the input.  Aggregations by destination are combined map-side, so a
 vertex that everybody follows costs one partial row per task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import top_k
-from quarry.session import ensure_checkpoint_dir
+from quarry.session import work_dir
 
 
 def degrees(edges: DataFrame) -> DataFrame:
@@ -36,37 +37,65 @@ def vertices(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
 
 
+def _materialize(df: DataFrame, folder: str, **metrics) -> tuple[DataFrame, dict]:
+    """Write a round's state as a Parquet table in the shared folder and read it back: one
+    job, a cut lineage, and state that survives the loss of any executor.  ``metrics``
+    (name to aggregate Column) are computed by the same job while it writes."""
+    if metrics:
+        observation = Observation()
+        df = df.observe(observation, *[c.alias(k) for k, c in metrics.items()])
+    df.write.mode("errorifexists").parquet(folder)
+    values = observation.get if metrics else {}
+    return df.sparkSession.read.parquet(folder), values
+
+
+def _partitions(spark) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """PageRank after exactly ``iterations`` rounds; rank mass of vertices without out-edges
     is spread evenly over all vertices, so ranks sum to 1.
 
-    Per round: one join of the weighted edges with the current ranks on the source, one
-    map-side combined sum by destination, one small aggregate for the dangling mass.
+    The weighted edges are hash-partitioned by source once and cached, so rounds never
+    shuffle the edges again: each round shuffles only the vertex ranks (to meet the edges)
+    and the map-side combined contributions (to their destinations), then stores the new
+    ranks as a table in the shared checkpoint folder.
     """
     spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
+    root = work_dir(spark, "pagerank")
+    edges = edges.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     weighted = (edges.join(out_deg, "src")
                 .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"))
-                .checkpoint())
-    verts = vertices(edges)
-    ranks = (verts.join(out_deg.withColumnRenamed("src", "id"), "id", "left")
+                .repartition(_partitions(spark), "src")
+                .persist(StorageLevel.MEMORY_AND_DISK))
+    verts = (vertices(edges).join(out_deg.withColumnRenamed("src", "id"), "id", "left")
              .select("id", F.col("out").isNull().alias("dangling")))
-    n = ranks.checkpoint().count()
+    dangling_sum = F.sum(F.when(F.col("dangling"), F.lit(1)).otherwise(F.lit(0)))
+    verts, stats = _materialize(verts, f"{root}/vertices", n=F.count(F.lit(1)), d=dangling_sum)
+    n = stats["n"]
     if n == 0:
+        weighted.unpersist()
+        edges.unpersist()
         return spark.createDataFrame([], "id bigint, rank double")
-    ranks = ranks.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    ranks = verts.withColumn("rank", F.lit(1.0 / n))
+    dangling_mass = (stats["d"] or 0) / n
     base = (1.0 - damping) / n
-    for _ in range(iterations):
-        dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
+    for i in range(iterations):
         contrib = (weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("id"))
                    .agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
-        ranks = (ranks.select("id", "dangling").join(contrib, "id", "left")
-                 .select("id", "dangling",
-                         (F.lit(base) + F.lit(damping) *
-                          (F.coalesce("c", F.lit(0.0)) + F.lit(dangling_mass / n))).alias("rank"))
-                 .checkpoint())
+        ranks, stats = _materialize(
+            verts.join(contrib, "id", "left").select(
+                "id", "dangling",
+                (F.lit(base) + F.lit(damping) *
+                 (F.coalesce("c", F.lit(0.0)) + F.lit(dangling_mass / n))).alias("rank")),
+            f"{root}/ranks-{i}",
+            d=F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))))
+        dangling_mass = stats["d"] or 0.0
+    weighted.unpersist()
+    edges.unpersist()
     return ranks.select("id", "rank")
 
 
@@ -79,25 +108,35 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
 
     Min-label propagation over undirected edges, semi-naively: each round only vertices whose
     label changed in the previous round send their label to their neighbours, and every
-    vertex keeps the minimum of its label and the labels it receives.  Raises
-    :class:`NotConverged` if labels still change after ``max_rounds`` rounds.
+    vertex keeps the minimum of its label and the labels it receives.  The undirected edges
+    are partitioned by their first end and cached once; each round's labels are stored as a
+    table in the shared checkpoint folder.  Raises :class:`NotConverged` if labels still
+    change after ``max_rounds`` rounds.
     """
     spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
+    root = work_dir(spark, "components")
     undirected = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
                   .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-                  .checkpoint())
-    labels = (vertices(edges).select("id", F.col("id").alias("label"), F.lit(True).alias("changed"))
-              .checkpoint())
-    for _ in range(max_rounds):
-        frontier = labels.where("changed").select(F.col("id").alias("a"), F.col("label").alias("msg"))
-        messages = undirected.join(frontier, "a").select(F.col("b").alias("id"), "msg")
-        candidates = (labels.select("id", F.col("label").alias("own"), F.lit(None).cast("bigint").alias("msg"))
-                      .unionByName(messages.select("id", F.lit(None).cast("bigint").alias("own"), "msg")))
-        merged = candidates.groupBy("id").agg(F.min("own").alias("own"), F.min("msg").alias("msg"))
-        labels = (merged.select("id", F.least("own", F.coalesce("msg", "own")).alias("label"),
-                                (F.coalesce(F.col("msg") < F.col("own"), F.lit(False))).alias("changed"))
-                  .checkpoint())
-        if labels.where("changed").limit(1).count() == 0:
-            return labels.select("id", F.col("label").alias("component"))
+                  .repartition(_partitions(spark), "a")
+                  .persist(StorageLevel.MEMORY_AND_DISK))
+    labels, _ = _materialize(
+        vertices(edges).select("id", F.col("id").alias("label"), F.lit(True).alias("changed")),
+        f"{root}/labels-init")
+    try:
+        for i in range(max_rounds):
+            frontier = labels.where("changed").select(F.col("id").alias("a"), F.col("label").alias("msg"))
+            messages = undirected.join(frontier, "a").select(F.col("b").alias("id"), "msg")
+            candidates = (labels.select("id", F.col("label").alias("own"),
+                                        F.lit(None).cast("bigint").alias("msg"))
+                          .unionByName(messages.select("id", F.lit(None).cast("bigint").alias("own"), "msg")))
+            merged = candidates.groupBy("id").agg(F.min("own").alias("own"), F.min("msg").alias("msg"))
+            labels, stats = _materialize(
+                merged.select("id", F.least("own", F.coalesce("msg", "own")).alias("label"),
+                              F.coalesce(F.col("msg") < F.col("own"), F.lit(False)).alias("changed")),
+                f"{root}/labels-{i}",
+                changed=F.sum(F.when(F.col("changed"), F.lit(1)).otherwise(F.lit(0))))
+            if not stats["changed"]:
+                return labels.select("id", F.col("label").alias("component"))
+    finally:
+        undirected.unpersist()
     raise NotConverged(f"component labels still changing after {max_rounds} rounds")

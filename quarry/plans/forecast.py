@@ -9,11 +9,12 @@ cross-validated mean absolute error.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import forecast as ops
-from quarry.session import table
+from quarry.session import ensure_checkpoint_dir, table
 from quarry.sources.csv import CLIMATE_MEASURES, WEEK_KEYS
 
 _CLIMATE_COLUMNS = [*WEEK_KEYS, "week_start_date", *CLIMATE_MEASURES]
@@ -30,9 +31,14 @@ def _features(df: DataFrame, label: bool) -> DataFrame:
 
 
 def model_frames(spark: SparkSession, base_dir: str, k: int = 14) -> tuple[DataFrame, DataFrame]:
-    """(training rows with ``label``, test rows), both with PCA features ``pca``/``pvec``."""
-    train = _features(_panel(spark, base_dir), label=True)
-    test = _features(table(spark, base_dir, "climate_test").select(*_CLIMATE_COLUMNS), label=False)
+    """(training rows with ``label``, test rows), both with PCA features ``pca``/``pvec``.
+
+    The feature frames are cached: the PCA fit and every later model fit scan them again.
+    """
+    ensure_checkpoint_dir(spark)
+    train = _features(_panel(spark, base_dir), label=True).persist(StorageLevel.MEMORY_AND_DISK)
+    test = _features(table(spark, base_dir, "climate_test").select(*_CLIMATE_COLUMNS),
+                     label=False).persist(StorageLevel.MEMORY_AND_DISK)
     pca = ops.fit_pca(train, k)
     return ops.labelled(ops.project(pca, train)), ops.project(pca, test)
 
