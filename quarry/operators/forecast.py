@@ -183,7 +183,7 @@ def _grid(estimator, grid: dict) -> tuple[list, list[dict]]:
 
 
 def tune(train: DataFrame, family: str, folds: int = 5, seed: int = SEED,
-         grid: dict | None = None, parallelism: int = 4, group: str = "") -> Tuned:
+         grid: dict | None = None, parallelism: int = 8, group: str = "") -> Tuned:
     """Pick the grid point with the lowest mean held-out MAE over seeded key folds and refit
     it on all of ``train`` (ties go to the earlier grid point)."""
     make, default_grid = FAMILIES[family]
@@ -204,25 +204,31 @@ def tune(train: DataFrame, family: str, folds: int = 5, seed: int = SEED,
 
 def tune_per_group(train: DataFrame, families: list[str], group_col: str = "city",
                    folds: int = 5, seed: int = SEED, grids: dict | None = None,
-                   concurrency: int = 4) -> list[Tuned]:
+                   concurrency: int = 8) -> list[Tuned]:
     """Tune every family separately for every group of ``train``.
 
     Group keys are collected (one row per group); each group's rows are laid out stably,
     cached for its fits and released afterwards.
     """
     groups = [r[0] for r in train.select(group_col).distinct().orderBy(group_col).collect()]
-
-    def run(g):
-        part = stable_layout(train.where(F.col(group_col) == g)).persist()
-        try:
-            return [tune(part, fam, folds, seed, (grids or {}).get(fam), group=g) for fam in families]
-        finally:
+    # One group's weekly history is small (bounded by its time span), so each group is held
+    # in one cached partition and every fit runs as single-task jobs; (group, family) pairs
+    # are tuned concurrently.
+    parts = {g: stable_layout(train.where(F.col(group_col) == g), partitions=1).persist()
+             for g in groups}
+    tasks = [(g, fam) for g in groups for fam in families]
+
+    def run(task):
+        g, fam = task
+        return tune(parts[g], fam, folds, seed, (grids or {}).get(fam), group=g)
+
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, min(concurrency, len(tasks)))) as pool:
+            return list(pool.map(run, tasks))
+    finally:
+        for part in parts.values():
             part.unpersist()
 
-    with ThreadPoolExecutor(max_workers=max(1, min(concurrency, len(groups)))) as pool:
-        results = list(pool.map(run, groups))
-    return [t for per_group in results for t in per_group]
-
 
 def predict_group(tuned: Tuned, rows: DataFrame, group_col: str = "city") -> DataFrame:
     """Score the rows of the tuned model's group; adds ``model`` and ``prediction``."""
