@@ -25,9 +25,20 @@ def _field(arr: str, i: int):
     return F.get(F.col(arr), i)
 
 
+def evaluate_once(df: DataFrame, keep: list, exprs: list) -> DataFrame:
+    """Select ``keep`` and ``exprs``, evaluating ``exprs`` exactly once per row.
+
+    Catalyst substitutes a projected expression into every filter placed above it, so a
+    field array tested by a filter and read by a projection would be cut (and its rating
+    matched) several times per row.  Producing the values from a one-row generator keeps
+    them computed once: filters cannot be pushed beneath a generator's output.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*exprs))))
+
+
 def caret_fields(lines: DataFrame, line_col: str = "line", id_col: str = "line_id") -> DataFrame:
     """(line_id, fields) with each line stripped of a trailing CR and cut at '^'."""
-    return lines.select(F.col(id_col).alias("line_id"), cut_caret_line(line_col).alias("fields"))
+    return evaluate_once(lines, [F.col(id_col).alias("line_id")], [cut_caret_line(line_col).alias("fields")])
 
 
 def _split_by_arity(cut: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
@@ -44,13 +55,12 @@ def parse_review_lines(lines: DataFrame, rating_default: float | None = None) ->
     trimmed text is a plain decimal number; otherwise null, or ``rating_default`` if given.
     """
     good, bad = _split_by_arity(caret_fields(lines), 4)
-    rows = good.select(
-        "line_id",
+    rows = evaluate_once(good, ["line_id"], [
         _field("fields", 0).alias("review_id"),
         _field("fields", 1).alias("user_id"),
         _field("fields", 2).alias("business_id"),
         parse_rating(_field("fields", 3), rating_default).alias("stars"),
-    )
+    ])
     return Parsed(rows, bad)
 
 
@@ -70,7 +80,7 @@ def parse_mixed_records(lines: DataFrame, sep: str = "::", min_fields: int = MIX
                         line_col: str = "line", id_col: str = "line_id") -> Parsed:
     """Dump lines cut at every ``sep`` with trailing empty fields dropped; records with at
     least ``min_fields`` fields are kept as (line_id, fields)."""
-    cut = lines.select(F.col(id_col).alias("line_id"), cut_separator(line_col, sep).alias("fields"))
+    cut = evaluate_once(lines, [F.col(id_col).alias("line_id")], [cut_separator(line_col, sep).alias("fields")])
     rows = cut.where(F.size("fields") >= min_fields)
     rejected = cut.where(F.size("fields") < min_fields).select(
         "line_id", F.format_string(f"fewer than {min_fields} fields: %d", F.size("fields")).alias("reason"))

@@ -90,3 +90,18 @@ def test_peak_week_ties_take_earliest(spark):
 def test_epoch_seconds_of_a_date(spark):
     df = spark.createDataFrame([("2020-01-01",)], "d string").select(F.to_date("d").alias("week_start_date"))
     assert df.select(ops.epoch_seconds()).first()[0] == 1577836800
+
+
+def test_full_pipeline_shapes(spark, frames):
+    train, test = frames
+    tuned = ops.tune_per_group(train, ["glm", "forest"])
+    cities = {r.city for r in train.select("city").distinct().collect()}
+    assert {(t.group, t.family) for t in tuned} == {(c, f) for c in cities for f in ("glm", "forest")}
+    for t in tuned:
+        assert len(t.cv_mae) == (9 if t.family == "glm" else 4)
+        assert t.chosen == min(range(len(t.cv_mae)), key=lambda i: (t.cv_mae[i], i))
+    scored = ops.predict_all(tuned, test).select("model", "city", ops.whole_count(F.col("prediction")).alias("n"))
+    per_family = {r.model: r["count"] for r in scored.groupBy("model").count().collect()}
+    expected = test.where(F.col("city").isin(*cities)).count()
+    assert per_family == {"glm": expected, "forest": expected}
+    assert scored.where("n < 0 or n is null").count() == 0
