@@ -53,22 +53,36 @@ def _partitions(spark) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+# Each vertex's edges are spread over this many salted partitions, so a vertex adjacent to a
+# large share of all edges is handled by that many tasks instead of one.
+SALTS = 8
+
+
+def _salt(other_end: str) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(other_end)), F.lit(SALTS)).cast("int").alias("salt")
+
+
+def _with_salts(df: DataFrame) -> DataFrame:
+    """Replicate each vertex-state row once per salt, to meet its salted edges."""
+    return df.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+
+
 def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """PageRank after exactly ``iterations`` rounds; rank mass of vertices without out-edges
     is spread evenly over all vertices, so ranks sum to 1.
 
-    The weighted edges are hash-partitioned by source once and cached, so rounds never
-    shuffle the edges again: each round shuffles only the vertex ranks (to meet the edges)
-    and the map-side combined contributions (to their destinations), then stores the new
-    ranks as a table in the shared checkpoint folder.
+    The weighted edges are hash-partitioned by (source, salt) once and cached, so rounds
+    never shuffle the edges again: each round shuffles only the vertex ranks (replicated
+    once per salt, to meet the edges) and the map-side combined contributions (to their
+    destinations), then stores the new ranks as a table in the shared checkpoint folder.
     """
     spark = edges.sparkSession
     root = work_dir(spark, "pagerank")
     edges = edges.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     weighted = (edges.join(out_deg, "src")
-                .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"))
-                .repartition(_partitions(spark), "src")
+                .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"), _salt("dst"))
+                .repartition(_partitions(spark), "src", "salt")
                 .persist(StorageLevel.MEMORY_AND_DISK))
     verts = (vertices(edges).join(out_deg.withColumnRenamed("src", "id"), "id", "left")
              .select("id", F.col("out").isNull().alias("dangling")))
@@ -83,7 +97,8 @@ def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> D
     dangling_mass = (stats["d"] or 0) / n
     base = (1.0 - damping) / n
     for i in range(iterations):
-        contrib = (weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
+        contrib = (weighted.join(_with_salts(ranks.select(F.col("id").alias("src"), "rank")),
+                                 ["src", "salt"])
                    .groupBy(F.col("dst").alias("id"))
                    .agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
         ranks, stats = _materialize(
@@ -109,7 +124,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     Min-label propagation over undirected edges, semi-naively: each round only vertices whose
     label changed in the previous round send their label to their neighbours, and every
     vertex keeps the minimum of its label and the labels it receives.  The undirected edges
-    are partitioned by their first end and cached once; each round's labels are stored as a
+    are partitioned by (first end, salt) and cached once, so a vertex with a huge number of
+    neighbours is spread over several tasks; each round's labels are stored as a
     table in the shared checkpoint folder.  Raises :class:`NotConverged` if labels still
     change after ``max_rounds`` rounds.
     """
@@ -117,7 +133,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     root = work_dir(spark, "components")
     undirected = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
                   .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-                  .repartition(_partitions(spark), "a")
+                  .withColumn("salt", _salt("b"))
+                  .repartition(_partitions(spark), "a", "salt")
                   .persist(StorageLevel.MEMORY_AND_DISK))
     labels, _ = _materialize(
         vertices(edges).select("id", F.col("id").alias("label"), F.lit(True).alias("changed")),
@@ -125,7 +142,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     try:
         for i in range(max_rounds):
             frontier = labels.where("changed").select(F.col("id").alias("a"), F.col("label").alias("msg"))
-            messages = undirected.join(frontier, "a").select(F.col("b").alias("id"), "msg")
+            messages = undirected.join(_with_salts(frontier), ["a", "salt"]).select(
+                F.col("b").alias("id"), "msg")
             candidates = (labels.select("id", F.col("label").alias("own"),
                                         F.lit(None).cast("bigint").alias("msg"))
                           .unionByName(messages.select("id", F.lit(None).cast("bigint").alias("own"), "msg")))

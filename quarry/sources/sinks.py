@@ -35,11 +35,12 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_grouped(df: DataFrame, path: str, key: str, fmt: str = "json") -> str:
-    """Write rows clustered by ``key``: all rows of a key land in one part file, sorted by key.
+    """Write rows grouped and sorted by ``key``: part files in order hold the rows sorted by
+    key, then by the remaining columns.
 
-    This is a hash shuffle on the key plus a per-partition sort, the way a reduce-side
-    grouping lays out its output.
+    A global range-partitioned sort on the key and the other columns: a key with very many
+    rows is split across consecutive part files (and tasks) instead of landing in one.
     """
-    (df.repartition(key).sortWithinPartitions(key)
-     .write.mode("errorifexists").format(fmt).save(path))
+    rest = [c for c in df.columns if c != key]
+    df.orderBy(key, *rest).write.mode("errorifexists").format(fmt).save(path)
     return path
