@@ -26,6 +26,19 @@ def filter_contains(df: DataFrame, column: str, needle: str) -> DataFrame:
     return df.where(F.col(column).contains(needle))
 
 
+def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
+    """Rows whose ``column`` equals ``value`` exactly."""
+    return df.where(F.col(column) == F.lit(value))
+
+
+def union_all(*dfs: DataFrame) -> DataFrame:
+    """Concatenate frames by column name, keeping duplicates."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df)
+    return out
+
+
 def count_by_address(businesses: DataFrame, needle: str = "Palo Alto") -> DataFrame:
     """Business lines per exact full address, among addresses containing ``needle``."""
     return (filter_contains(businesses, "full_address", needle)

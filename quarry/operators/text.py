@@ -22,6 +22,14 @@ def _tokens(tokenizer) -> callable:
     return tok.tokenizer(tokenizer) if isinstance(tokenizer, str) else tokenizer
 
 
+def filter_tokens(tokens: Column, min_len: int = 1, drop_numbers: bool = False) -> Column:
+    """Drop tokens shorter than ``min_len`` code points and, optionally, number tokens."""
+    def keep(t):
+        cond = F.length(t) >= min_len
+        return cond & ~t.rlike(tok.NUMBER) if drop_numbers else cond
+    return F.filter(tokens, keep)
+
+
 def token_rows(df: DataFrame, text_col: str = "line", tokenizer="clean",
                keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """One row per token occurrence: the ``keep`` columns, 0-based ``pos`` and ``token``."""

@@ -220,3 +220,24 @@ def ingest_zip(spark: SparkSession, archives: DataFrame, dst: str) -> Decoded:
     store_text(stored, f"{dst}/text", ["archive_id", "member_no"])
     parsed.rejected.write.mode("errorifexists").json(f"{dst}/rejected")
     return Decoded(stored, spark.read.json(f"{dst}/rejected", schema="archive_id bigint, reason string"))
+
+
+def ingest_compressed_files(spark: SparkSession, src: str, dst: str) -> DataFrame:
+    """Store the lines of plain or bz2-compressed text files as plain text under ``dst``.
+
+    Spark's text source picks the codec by file suffix; bz2 files are splittable, so one
+    large file is read by many tasks.  Output goes to ``dst/text/file=<n>`` (one folder per
+    input file, numbered in path order, never named after the input) and the numbered file
+    list to ``dst/files``; the input is only read.  Only ``.txt`` and ``.bz2`` files are read.
+    """
+    from quarry.operators.joins import broadcast_if_small
+    from quarry.operators.ranking import rank_all
+    lines = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.{txt,bz2}").text(src)
+             .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line")))
+    files = rank_all(lines.select("path").distinct(), [F.asc("path")], rank_col="file", rank_type="int")
+    files.write.mode("errorifexists").parquet(f"{dst}/files")
+    index = spark.read.parquet(f"{dst}/files")
+    (lines.join(broadcast_if_small(index), "path").select("file", "line")
+     .write.mode("errorifexists").partitionBy("file").text(f"{dst}/text"))
+    return index

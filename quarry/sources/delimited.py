@@ -85,3 +85,38 @@ def parse_mixed_records(lines: DataFrame, sep: str = "::", min_fields: int = MIX
     rejected = cut.where(F.size("fields") < min_fields).select(
         "line_id", F.format_string(f"fewer than {min_fields} fields: %d", F.size("fields")).alias("reason"))
     return Parsed(rows, rejected)
+
+
+def keep_arity(fields: DataFrame, n: int, at_least: bool = False, col: str = "fields") -> DataFrame:
+    """Rows whose field array has exactly ``n`` fields (or at least ``n``)."""
+    size = F.size(col)
+    return fields.where(size >= n if at_least else size == n)
+
+
+def read_delimited(spark, path: str, names: list[str], delims: str = "^",
+                   recursive: bool = False) -> Parsed:
+    """Text files of delimited records: each line stripped of a trailing CR, cut at any of
+    the ``delims`` characters with empty pieces dropped, and kept when it has exactly
+    ``len(names)`` fields, which are named ``names``.  Other lines are set aside.
+
+    Rows carry ``file_name`` and a ``line_id`` unique within the read (not contiguous).
+    """
+    from quarry.functions.records import cut_fields, strip_trailing_cr
+    from quarry.sources.text import read_lines
+    lines = read_lines(spark, path, recursive).withColumn("line_id", F.monotonically_increasing_id())
+    cut = evaluate_once(lines, ["line_id", "file_name"],
+                        [cut_fields(strip_trailing_cr("line"), delims).alias("fields")])
+    good = keep_arity(cut, len(names))
+    rows = good.select("line_id", "file_name", *[_field("fields", i).alias(n) for i, n in enumerate(names)])
+    bad = cut.where(F.size("fields") != len(names)).select(
+        "line_id", "file_name",
+        F.format_string(f"expected {len(names)} fields, found %d", F.size("fields")).alias("reason"))
+    return Parsed(rows, bad)
+
+
+def read_mixed_records(spark, path: str, sep: str = "::", min_fields: int = MIXED_MIN_FIELDS,
+                       recursive: bool = False) -> Parsed:
+    """Text files of '::'-separated dump lines, parsed as by :func:`parse_mixed_records`."""
+    from quarry.sources.text import read_lines
+    lines = read_lines(spark, path, recursive).withColumn("line_id", F.monotonically_increasing_id())
+    return parse_mixed_records(lines, sep, min_fields)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.records import strip_trailing_cr
@@ -64,6 +64,20 @@ def word_list_entries(word_lists: DataFrame) -> DataFrame:
             .distinct())
 
 
+def read_word_file(spark: SparkSession, path: str, comment: str | None = ";") -> DataFrame:
+    """Distinct entries (column ``word``) of a word-list text file, one entry per line.
+
+    Empty lines are skipped, and so are lines starting with ``comment`` when one is given
+    (pass ``None`` for stop lists, where ``;`` is a valid entry).  Entries are kept exactly
+    as written.  A missing file fails the read.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(strip_trailing_cr("value").alias("word"))
+    keep = F.col("word") != ""
+    if comment:
+        keep = keep & ~F.col("word").startswith(comment)
+    return lines.where(keep).distinct()
+
+
 def lexicon(word_lists: DataFrame) -> DataFrame:
     """Distinct (word, polarity) pairs of the positive and negative lexicons."""
     entries = word_list_entries(word_lists.where(F.col("list_name").isin(*LEXICON_LISTS)))
@@ -99,3 +113,12 @@ def pos_dictionary(entries: DataFrame) -> DataFrame:
 
 def _class(chars: str) -> str:
     return "".join("\\" + c if not c.isalnum() else c for c in chars)
+
+
+def decode_pos_tags(tags) -> Column:
+    """One (code, name) struct per tag character of a tag string, unknown codes dropped;
+    use with ``inline`` to get one row per tag."""
+    names = F.create_map(*[x for code, name in POS_TAGS for x in (F.lit(code), F.lit(name))])
+    chars = F.split(F.col(tags) if isinstance(tags, str) else tags, "")
+    pairs = F.transform(chars, lambda c: F.struct(c.alias("code"), F.try_element_at(names, c).alias("name")))
+    return F.filter(pairs, lambda p: p["name"].isNotNull())
