@@ -85,3 +85,16 @@ def half_up(c, scale: int = 0) -> Column:
 def two_decimals(c) -> Column:
     """Text of a number rounded half-up to exactly two digits after the point."""
     return F.format_string("%.2f", F.round(_col(c), 2))
+
+
+def plain_number(c) -> Column:
+    """Text of a double in plain decimal notation (``9.0``, ``36000.5``, ``12345678.0``).
+
+    Spark's own text form switches to an exponent from 1e7 on; those values are written out
+    in full instead, with trailing zeros after the point dropped (one kept).
+    """
+    c = _col(c)
+    text = c.cast("string")
+    full = F.regexp_replace(F.regexp_replace(c.try_cast("decimal(38,9)").cast("string"), "0+$", ""),
+                            "\\.$", ".0")
+    return F.when(text.contains("E"), F.coalesce(full, text)).otherwise(text)

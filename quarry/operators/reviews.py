@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.records import last_token, split_categories, two_decimals
+from quarry.functions.records import last_token, plain_number, split_categories, two_decimals
 from quarry.operators.ranking import rank_all, top_k
 
 
@@ -107,7 +107,7 @@ def rating_summary(reviews: DataFrame) -> DataFrame:
     agg = valid(reviews).groupBy("business_id").agg(
         F.sum("stars").alias("total"), F.count(F.lit(1)).alias("n"))
     agg = agg.withColumn("avg_rating", F.col("total") / F.col("n"))
-    report = F.concat_ws("\t", F.col("total").cast("string"), F.col("n").cast("string"),
+    report = F.concat_ws("\t", plain_number("total"), F.col("n").cast("string"),
                          two_decimals("avg_rating"))
     return agg.select("business_id", "total", "n", "avg_rating", report.alias("report"))
 

@@ -110,3 +110,9 @@ def test_substring_place_filter_is_case_sensitive(spark):
     df = spark.createDataFrame([("b1", "1 Main St SUNNYVALE, CA 94085"), ("b2", "2 Elm St Albany, ny 12201")],
                                "business_id string, full_address string")
     assert [r.business_id for r in rv.businesses_in_place(df, "NY").collect()] == ["b1"]
+
+
+def test_plain_number_text(spark):
+    df = spark.createDataFrame([(9.0,), (36000.5,), (12345678.0,), (1.5e7,), (0.5,)], "x double")
+    assert [r.t for r in df.select(rec.plain_number("x").alias("t")).collect()] == [
+        "9.0", "36000.5", "12345678.0", "15000000.0", "0.5"]
