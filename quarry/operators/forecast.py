@@ -249,3 +249,11 @@ def predict_all(tuned: list[Tuned], rows: DataFrame, group_col: str = "city") ->
 def whole_count(prediction: Column) -> Column:
     """A prediction rounded half-up to a whole, non-negative count."""
     return F.greatest(F.round(prediction), F.lit(0.0)).cast("int")
+
+
+def mean_absolute_error(scored: DataFrame, by: list[str], label: str = "label",
+                        prediction: str = "prediction", rounded: bool = True) -> DataFrame:
+    """Mean absolute error per ``by`` group, of predictions rounded half-up to whole,
+    non-negative counts (or of the raw predictions with ``rounded=False``)."""
+    pred = whole_count(F.col(prediction)) if rounded else F.col(prediction)
+    return scored.groupBy(*by).agg(F.avg(F.abs(pred - F.col(label))).alias("mae"))

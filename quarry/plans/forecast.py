@@ -169,8 +169,7 @@ def forecast_training_mae(spark: SparkSession, base_dir: str) -> DataFrame:
     """In-sample mean absolute error of rounded predictions per city and family."""
     train, _, tuned = _tuned_predictions(spark, base_dir)
     scored = ops.predict_all(tuned, train)
-    err = F.abs(ops.whole_count(F.col("prediction")) - F.col("label"))
-    return (scored.groupBy("city", "model").agg(F.avg(err).alias("mae"))
+    return (ops.mean_absolute_error(scored, ["city", "model"])
             .select("city", "model", F.lit("train").alias("split"), "mae"))
 
 
