@@ -26,6 +26,24 @@ DEFAULT_CONF = {
 }
 
 
+def cluster_conf(total_cores: int, partition_bytes: str = "256m") -> dict:
+    """Settings for a large cluster with ``total_cores`` executor cores.
+
+    Shuffles start with three partitions per core and adaptive execution coalesces them to
+    about ``partition_bytes`` each, so one setting serves small and very large stages; scans
+    split files into pieces of the same size; a shuffle partition five times the median and
+    over 512 MB is split by the skew-join rule.
+    """
+    return {
+        "spark.sql.shuffle.partitions": str(max(200, 3 * total_cores)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": partition_bytes,
+        "spark.sql.files.maxPartitionBytes": partition_bytes,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "quarry",
                   shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with quarry's defaults applied."""
