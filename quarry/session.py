@@ -40,7 +40,6 @@ def cluster_conf(total_cores: int, partition_bytes: str = "256m") -> dict:
         "spark.sql.files.maxPartitionBytes": partition_bytes,
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
-        "spark.sql.autoBroadcastJoinThreshold": "64m",
     }
 
 
