@@ -173,7 +173,7 @@ def forecast_training_mae(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("city", "model", F.lit("train").alias("split"), "mae"))
 
 
-# --- DuckDB reference SQL -----------------------------------------------------------------
+# --- The same results in DuckDB SQL ------------------------------------------------------
 
 _COLS = ", ".join(f"c.{c}" for c in _CLIMATE_COLUMNS)
 _PANEL = (f"(SELECT {_COLS}, l.total_cases FROM climate_train AS c JOIN case_counts AS l "

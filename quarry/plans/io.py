@@ -31,7 +31,7 @@ def ingest_zip_corpus(spark: SparkSession, base_dir: str, out_dir: str | None =
     return lines.select("archive_id", "member", "line_no", "line")
 
 
-def write_key_values_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def write_word_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the whitespace word count of the book corpus as ``word<TAB>n`` lines into a new
     folder (failing if it exists) and return the written lines read back."""
     dst = out_dir or work_dir(spark, "word-counts")

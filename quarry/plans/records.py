@@ -44,7 +44,7 @@ def join_reviews_businesses(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.join_reviews(_records(spark, base_dir), "Palo")
 
 
-# --- DuckDB reference SQL -----------------------------------------------------------------
+# --- The same results in DuckDB SQL ------------------------------------------------------
 
 _PARTS = "string_split(line, '::')"
 _KEEP = ("(SELECT line_id, CASE WHEN p IS NULL OR p = 0 THEN [] ELSE parts[1:len(parts) - p + 1] END "

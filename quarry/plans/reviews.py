@@ -138,7 +138,7 @@ def category_review_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.category_review_counts(_reviews(spark, base_dir), _businesses(spark, base_dir))
 
 
-# --- DuckDB reference SQL -----------------------------------------------------------------
+# --- The same results in DuckDB SQL ------------------------------------------------------
 
 _CUT = r"list_filter(string_split(regexp_replace(line, '\r$', ''), '^'), lambda s: s <> '')"
 _DECIMAL = r"'^\s*([0-9]+(\.[0-9]+)?)\s*$'"

@@ -77,7 +77,7 @@ def stream_topic_filter(spark: SparkSession, base_dir: str, out_dir: str | None
     return spark.read.parquet(f"{root}/out")
 
 
-# --- DuckDB reference SQL -----------------------------------------------------------------
+# --- The same results in DuckDB SQL ------------------------------------------------------
 
 _LEX = ("(SELECT DISTINCT line AS word, list_name AS polarity FROM word_lists WHERE list_name IN "
         "('positive', 'negative') AND line <> '' AND NOT starts_with(line, ';'))")

@@ -1,4 +1,4 @@
-"""Property tests: Column expressions agree with plain-Python reference implementations on
+"""Property tests: Column expressions agree with plain-Python implementations on
 random strings built from the characters that matter (separators, white space, punctuation,
 digits, accented letters)."""
 
