@@ -16,11 +16,12 @@ from dataclasses import dataclass, field
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.glm import SqrtPoissonRegression
 from quarry.sources.csv import CLIMATE_MEASURES, WEEK_KEYS
 
 SECONDS_PER_DAY = 86_400
@@ -119,10 +120,10 @@ def peak_weeks(counts: DataFrame) -> DataFrame:
 
 # --- models -------------------------------------------------------------------------------
 
-def poisson_sqrt_glm(**params) -> GeneralizedLinearRegression:
-    """Poisson regression with a square-root link (mean = square of the linear predictor)."""
-    return GeneralizedLinearRegression(family="poisson", link="sqrt", fitIntercept=True,
-                                       featuresCol="pvec", labelCol="label", **params)
+def poisson_sqrt_glm(**params) -> SqrtPoissonRegression:
+    """Poisson regression with a square-root link (mean = square of the linear predictor),
+    with an intercept, fitted by safeguarded Newton steps (see ``quarry.operators.glm``)."""
+    return SqrtPoissonRegression(featuresCol="pca", labelCol="label", **params)
 
 
 def regression_forest(seed: int = SEED, **params) -> RandomForestRegressor:
