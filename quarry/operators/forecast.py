@@ -21,7 +21,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.glm import SqrtPoissonRegression
+from quarry.operators.glm import SqrtPoissonRegression, fit_many
 from quarry.sources.csv import CLIMATE_MEASURES, WEEK_KEYS
 
 SECONDS_PER_DAY = 86_400
@@ -203,32 +203,61 @@ def tune(train: DataFrame, family: str, folds: int = 5, seed: int = SEED,
     return Tuned(group, family, plain, metrics, model)
 
 
+def tune_glm_all_groups(train: DataFrame, group_col: str = "city", folds: int = 5,
+                        seed: int = SEED, grid: dict | None = None) -> list[Tuned]:
+    """Tune the square-root Poisson model for every group in one batched fit.
+
+    All (group, held-out fold, grid point) models and the per-group refits are fitted
+    together, one distributed job per Newton round (``quarry.operators.glm.fit_many``), so
+    the number of jobs does not grow with the number of groups.
+    """
+    estimator = poisson_sqrt_glm()
+    _, plain = _grid(estimator, grid or GLM_GRID)
+    data = train.withColumn("fold", fold_column(WEEK_KEYS, folds, seed))
+    fits = fit_many(data, group_col, plain, folds)
+    groups = sorted({g for g, _ in fits.models})
+    tuned = []
+    for g in groups:
+        maes = [fits.heldout_mae.get((g, p), float("inf")) for p in range(len(plain))]
+        best = min(range(len(maes)), key=lambda i: (maes[i], i))
+        tuned.append(Tuned(g, "glm", plain, maes, fits.models[(g, best)]))
+    return tuned
+
+
 def tune_per_group(train: DataFrame, families: list[str], group_col: str = "city",
                    folds: int = 5, seed: int = SEED, grids: dict | None = None,
                    concurrency: int = 8) -> list[Tuned]:
     """Tune every family separately for every group of ``train``.
 
-    Group keys are collected (one row per group); each group's rows are laid out stably,
-    cached for its fits and released afterwards.
+    The regression family is tuned for all groups in one batched fit.  Forests are tuned per
+    group with Spark ML's cross-validation, groups in parallel from a driver thread pool:
+    one group's weekly history is small (bounded by its time span), so each group is held in
+    one cached partition and every fit runs as single-task jobs.
     """
-    groups = [r[0] for r in train.select(group_col).distinct().orderBy(group_col).collect()]
-    # One group's weekly history is small (bounded by its time span), so each group is held
-    # in one cached partition and every fit runs as single-task jobs; (group, family) pairs
-    # are tuned concurrently.
+    grids = grids or {}
+    tree_families = [f for f in families if f != "glm"]
+    groups = ([r[0] for r in train.select(group_col).distinct().orderBy(group_col).collect()]
+              if tree_families else [])
     parts = {g: stable_layout(train.where(F.col(group_col) == g), partitions=1).persist()
              for g in groups}
-    tasks = [(g, fam) for g in groups for fam in families]
+    tasks = [(g, fam) for g in groups for fam in tree_families]
 
     def run(task):
         g, fam = task
-        return tune(parts[g], fam, folds, seed, (grids or {}).get(fam), group=g)
+        return tune(parts[g], fam, folds, seed, grids.get(fam), group=g)
 
     try:
-        with ThreadPoolExecutor(max_workers=max(1, min(concurrency, len(tasks)))) as pool:
-            return list(pool.map(run, tasks))
+        with ThreadPoolExecutor(max_workers=max(1, min(concurrency, len(tasks) or 1))) as pool:
+            pending = pool.map(run, tasks)
+            glm = (tune_glm_all_groups(train, group_col, folds, seed, grids.get("glm"))
+                   if "glm" in families else [])
+            trees = list(pending)
     finally:
         for part in parts.values():
             part.unpersist()
+    by_key = {(t.group, t.family): t for t in glm + trees}
+    ordered_groups = sorted({t.group for t in glm + trees})
+    return [by_key[(g, f)] for g in ordered_groups for f in families if (g, f) in by_key]
 
 
 def predict_group(tuned: Tuned, rows: DataFrame, group_col: str = "city") -> DataFrame:

@@ -153,3 +153,176 @@ class SqrtPoissonRegressionModel(Model, _Params):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         eta = self.linear_predictor()
         return dataset.withColumn(self.getPredictionCol(), eta * eta)
+
+
+# --- many models at once ------------------------------------------------------------------
+
+class ManyFits:
+    """Result of :func:`fit_many`: per model key, the fitted model and its held-out MAE."""
+
+    def __init__(self, models: dict, heldout_mae: dict):
+        self.models = models
+        self.heldout_mae = heldout_mae
+
+
+def _moments_by(data: DataFrame, keys: list[str], k: int) -> dict:
+    sums = (["count(1)", "sum(y)"] + [f"sum(x[{j}])" for j in range(k)]
+            + [f"sum(x[{i}] * x[{j}])" for i in range(k) for j in range(i, k)])
+    out = {}
+    for row in data.groupBy(*keys).agg(*[F.expr(s) for s in sums]).collect():
+        out[tuple(row[:len(keys)])] = np.array([float(v) for v in row[len(keys):]])
+    return out
+
+
+def _standardization(m: np.ndarray, k: int):
+    n = m[0]
+    mean = m[2:2 + k] / n
+    cross = np.zeros((k, k))
+    vals = iter(m[2 + k:])
+    for i in range(k):
+        for j in range(i, k):
+            cross[i, j] = cross[j, i] = next(vals)
+    cov = cross / n - np.outer(mean, mean)
+    scale = np.sqrt(np.clip(np.diag(cov), 0.0, None))
+    scale[scale == 0] = 1.0
+    return n, m[1] / n, mean, scale
+
+
+def fit_many(data: DataFrame, group_col: str, grid: list[dict], folds: int,
+             features: str = "pca", label: str = "label", fold_col: str = "fold",
+             broadcast_limit: int = 200_000) -> ManyFits:
+    """Fit the square-root Poisson model for every group, grid point and held-out fold at once.
+
+    For each group g, grid point p (``maxIter``, ``regParam``) and fold f, model (g, f, p) is
+    fitted on the group's rows outside fold f, and model (g, -1, p) on all its rows.  Every
+    Newton round is one distributed job: rows meet the table of current coefficients
+    (broadcast after a size check; joined on the group, skipping the held-out fold) and a
+    ``groupBy`` over models sums each model's objective, gradient and Hessian terms.  The
+    driver then takes a (safeguarded) Newton step for every model.  Standardization uses each
+    model's own training rows, from per-(group, fold) moments combined on the driver.
+
+    Returns the refitted models per (group, grid index) and the mean held-out MAE per
+    (group, grid index) over the folds.
+    """
+    from quarry.operators.joins import broadcast_if_small
+    spark = data.sparkSession
+    rows = data.select(F.col(group_col).alias("g"), F.col(fold_col).alias("f"),
+                       F.col(features).alias("x"), F.col(label).cast("double").alias("y"))
+    k = rows.select(F.size("x")).first()[0]
+    by_fold = _moments_by(rows, ["g", "f"], k)
+    groups = sorted({g for g, _ in by_fold})
+    specs = []
+    for g in groups:
+        total = sum(v for (gg, _), v in by_fold.items() if gg == g)
+        for out in [-1, *range(folds)]:
+            m = total - by_fold.get((g, out), 0.0) if out >= 0 else total
+            if m[0] <= 0:
+                continue
+            n, mean_y, mean, scale = _standardization(m, k)
+            for p, point in enumerate(grid):
+                specs.append({"g": g, "out": out, "p": p, "n": n, "mean": mean, "scale": scale,
+                              "lam": float(point["regParam"]), "max_iter": int(point["maxIter"]),
+                              "beta": np.r_[np.sqrt(max(mean_y, 0.1)), np.zeros(k)]})
+    names = [f"s{j}" for j in range(k + 1)]
+    per_row = ("inline(array(struct(eta <= 0 AND y > 0 AS bad, "
+               "CASE WHEN y > 0 THEN 2 * y * ln(eta) ELSE 0 END - eta * eta AS ll, "
+               "CASE WHEN y > 0 THEN 2 * y / eta ELSE 0 END - 2 * eta AS slope, "
+               "CASE WHEN y > 0 THEN 2 * y / (eta * eta) ELSE 0 END + 2 AS curve)))")
+    sums = (["count_if(bad)", "sum(ll)"] + [f"sum(slope * {a})" for a in names]
+            + [f"sum(curve * {names[i]} * {names[j]})" for i in range(k + 1) for j in range(i, k + 1)])
+    coef_schema = ("model int, g string, out int, "
+                   + ", ".join(f"b{j} double" for j in range(k + 1)) + ", "
+                   + ", ".join(f"m{j} double, c{j} double" for j in range(k)))
+    std = ["1.0D AS s0"] + [f"(x[{j}] - m{j}) / c{j} AS s{j + 1}" for j in range(k)]
+    eta = " + ".join(f"b{j} * s{j}" for j in range(k + 1))
+
+    def coef_table(ids, betas):
+        recs = []
+        for i, b in zip(ids, betas):
+            sp = specs[i]
+            recs.append((i, sp["g"], sp["out"], *[float(v) for v in b],
+                         *[float(v) for j in range(k) for v in (sp["mean"][j], sp["scale"][j])]))
+        return broadcast_if_small(spark.createDataFrame(recs, coef_schema), broadcast_limit)
+
+    def evaluate(ids, betas):
+        coefs = coef_table(ids, betas)
+        joined = rows.join(coefs, (rows.g == coefs.g) & (rows.f != coefs.out)).select("model", "x", "y", *[
+            c for j in range(k + 1) for c in (f"b{j}",)], *[c for j in range(k) for c in (f"m{j}", f"c{j}")])
+        standardized = joined.selectExpr("model", "y", *[f"b{j}" for j in range(k + 1)], *std)
+        with_eta = standardized.selectExpr("model", "y", f"{eta} AS eta", *names)
+        terms = with_eta.selectExpr("model", *names, per_row)
+        out = {}
+        for row in terms.groupBy("model").agg(*[F.expr(s) for s in sums]).collect():
+            i = row[0]
+            sp = specs[i]
+            if row[1]:
+                out[i] = None
+                continue
+            pen = np.diag([0.0] + [sp["lam"]] * k)
+            b = betas[ids.index(i)]
+            objective = float(row[2]) / sp["n"] - 0.5 * float(b @ pen @ b)
+            grad = np.array(row[3:4 + k], dtype=float) / sp["n"] - pen @ b
+            hess = np.zeros((k + 1, k + 1))
+            vals = iter(row[4 + k:])
+            for a in range(k + 1):
+                for c in range(a, k + 1):
+                    hess[a, c] = hess[c, a] = float(next(vals)) / sp["n"]
+            out[i] = (objective, grad, hess + pen)
+        return out
+
+    ids = list(range(len(specs)))
+    state = evaluate(ids, [sp["beta"] for sp in specs])
+    for i in ids:
+        specs[i].update(state=state.get(i), iters=0, step=1.0, halvings=0, done=state.get(i) is None)
+    while True:
+        active = [i for i in ids if not specs[i]["done"]]
+        if not active:
+            break
+        candidates = []
+        for i in active:
+            sp = specs[i]
+            direction = np.linalg.solve(sp["state"][2], sp["state"][1])
+            candidates.append(sp["beta"] + sp["step"] * direction)
+        trial = evaluate(active, candidates)
+        for i, cand in zip(active, candidates):
+            sp = specs[i]
+            objective = sp["state"][0]
+            t = trial.get(i)
+            if t is not None and t[0] >= objective - SLACK * (1.0 + abs(objective)):
+                gain = t[0] - objective
+                sp.update(beta=cand, state=t, iters=sp["iters"] + 1, step=1.0, halvings=0)
+                if sp["iters"] >= sp["max_iter"] or abs(gain) <= 1e-8 * (1.0 + abs(t[0])):
+                    sp["done"] = True
+            else:
+                sp["step"] /= 2.0
+                sp["halvings"] += 1
+                if sp["halvings"] >= MAX_HALVINGS:
+                    sp["done"] = True
+
+    models = {}
+    for sp in specs:
+        raw = sp["beta"][1:] / sp["scale"]
+        model = SqrtPoissonRegressionModel(intercept=float(sp["beta"][0] - np.dot(raw, sp["mean"])),
+                                           coefficients=[float(c) for c in raw], iterations=sp["iters"],
+                                           objective=float(sp["state"][0]) if sp["state"] else float("nan"))
+        model._set(featuresCol=features)
+        models[(sp["g"], sp["out"], sp["p"])] = model
+
+    # Held-out error: each CV model scores the rows of its own held-out fold.
+    held = [(i, sp) for i, sp in enumerate(specs) if sp["out"] >= 0]
+    lin = []
+    for i, sp in held:
+        m = models[(sp["g"], sp["out"], sp["p"])]
+        lin.append((i, sp["g"], sp["out"], float(m.intercept), *[float(c) for c in m.coefficients]))
+    lin_schema = "model int, g string, out int, a double, " + ", ".join(f"w{j} double" for j in range(k))
+    scorers = broadcast_if_small(spark.createDataFrame(lin, lin_schema), broadcast_limit)
+    pred = "a + " + " + ".join(f"w{j} * x[{j}]" for j in range(k))
+    scored = (rows.join(scorers, (rows.g == scorers.g) & (rows.f == scorers.out))
+              .selectExpr("model", "y", f"pow({pred}, 2) AS p")
+              .groupBy("model").agg(F.expr("avg(abs(p - y))").alias("mae")))
+    fold_mae = {r["model"]: float(r["mae"]) for r in scored.collect()}
+    heldout = {}
+    for i, sp in held:
+        heldout.setdefault((sp["g"], sp["p"]), []).append(fold_mae.get(i, float("nan")))
+    cv = {key: float(np.mean(v)) for key, v in heldout.items()}
+    return ManyFits({(g, p): models[(g, -1, p)] for (g, out, p) in models if out == -1}, cv)

@@ -68,3 +68,18 @@ def test_more_penalty_never_raises_the_optimum(spark):
     objectives = [SqrtPoissonRegression(maxIter=100, regParam=lam).fit(train).objective
                   for lam in (0.0, 0.4, 0.8)]
     assert objectives[0] >= objectives[1] >= objectives[2]
+
+
+def test_batched_fits_equal_single_fits(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.operators import forecast as ops
+    from quarry.operators.glm import fit_many
+    train, _ = plans.model_frames(spark, scale_dir("sf0.01"))
+    data = train.withColumn("fold", ops.fold_column(ops.WEEK_KEYS, 5, ops.SEED))
+    grid = [{"maxIter": 10, "regParam": 0.6}, {"maxIter": 10, "regParam": 0.0}]
+    fits = fit_many(data, "city", grid, 5)
+    for (city, p), model in fits.models.items():
+        single = SqrtPoissonRegression(**grid[p]).fit(train.where(F.col("city") == city))
+        assert np.allclose(model.coefficients, single.coefficients, rtol=1e-6, atol=1e-12)
+        assert abs(model.intercept - single.intercept) <= 1e-6 * (1 + abs(single.intercept))
