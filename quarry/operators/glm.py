@@ -33,6 +33,20 @@ class _Params(HasFeaturesCol, HasLabelCol, HasPredictionCol):
     pass
 
 
+def _root_start(n: float, mean: np.ndarray, scale: np.ndarray, cov: np.ndarray,
+                root_sums: np.ndarray, lam: float) -> np.ndarray:
+    """Starting coefficients: ridge least squares of sqrt(y) on the standardized features
+    (eta estimates sqrt of the mean), from the moment sums alone."""
+    k = len(mean)
+    gram = np.zeros((k + 1, k + 1))
+    gram[0, 0] = 1.0
+    gram[1:, 1:] = cov / np.outer(scale, scale)
+    rhs = np.zeros(k + 1)
+    rhs[0] = root_sums[0] / n
+    rhs[1:] = (root_sums[1:] / n - mean * root_sums[0] / n) / scale
+    return np.linalg.solve(gram + np.diag([0.0] + [lam] * k), rhs)
+
+
 class SqrtPoissonRegression(Estimator, _Params, HasMaxIter, HasRegParam, HasTol):
     """Estimator for the square-root-link Poisson model; features are an array column."""
 
@@ -47,14 +61,23 @@ class SqrtPoissonRegression(Estimator, _Params, HasMaxIter, HasRegParam, HasTol)
 
     def _fit(self, dataset: DataFrame) -> "SqrtPoissonRegressionModel":
         feats, label = self.getFeaturesCol(), self.getLabelCol()
-        lam, max_iter, tol = self.getRegParam(), self.getMaxIter(), self.getTol()
-        data = dataset.select(F.col(feats).alias("x"), F.col(label).cast("double").alias("y"))
+        # Every Newton step scans the rows again: keep just the features and label cached.
+        data = dataset.select(F.col(feats).alias("x"), F.col(label).cast("double").alias("y")).persist()
+        try:
+            return self._fit_cached(data)
+        finally:
+            data.unpersist()
+
+    def _fit_cached(self, data: DataFrame) -> "SqrtPoissonRegressionModel":
+        feats, lam, max_iter, tol = self.getFeaturesCol(), self.getRegParam(), self.getMaxIter(), self.getTol()
         k = data.select(F.size("x")).first()[0]
         x = [F.col("x")[j] for j in range(k)]
 
         # One pass: count, label sum, feature sums and cross products.
+        root = F.sqrt(F.greatest(F.col("y"), F.lit(0.0)))
         moments = data.agg(F.count(F.lit(1)), F.sum("y"), *[F.sum(c) for c in x],
-                           *[F.sum(x[i] * x[j]) for i in range(k) for j in range(i, k)]).first()
+                           *[F.sum(x[i] * x[j]) for i in range(k) for j in range(i, k)],
+                           F.sum(root), *[F.sum(root * c) for c in x]).first()
         n = float(moments[0])
         mean_y = float(moments[1]) / n
         sums = np.array(moments[2:2 + k], dtype=float)
@@ -63,10 +86,12 @@ class SqrtPoissonRegression(Estimator, _Params, HasMaxIter, HasRegParam, HasTol)
         for i in range(k):
             for j in range(i, k):
                 cross[i, j] = cross[j, i] = float(next(it))
+        root_sums = np.array([float(v) for v in it])
         mean = sums / n
         cov = cross / n - np.outer(mean, mean)
         scale = np.sqrt(np.clip(np.diag(cov), 0.0, None))
         scale[scale == 0] = 1.0
+        start = _root_start(n, mean, scale, cov, root_sums, lam)
 
         std = [F.lit(1.0)] + [(x[j] - float(mean[j])) / float(scale[j]) for j in range(k)]
         base = data.select("y", *[c.alias(f"s{j}") for j, c in enumerate(std)])
@@ -100,9 +125,12 @@ class SqrtPoissonRegression(Estimator, _Params, HasMaxIter, HasRegParam, HasTol)
                     hess[i, j] = hess[j, i] = float(next(vals)) / n
             return objective, grad, hess + pen
 
-        beta = np.zeros(k + 1)
-        beta[0] = np.sqrt(max(mean_y, 0.1))
+        beta = start
         state = evaluate(beta)
+        if state is None:
+            beta = np.zeros(k + 1)
+            beta[0] = np.sqrt(max(mean_y, 0.1))
+            state = evaluate(beta)
         iterations = 0
         for iterations in range(1, max_iter + 1):
             objective, grad, hess = state
@@ -167,7 +195,8 @@ class ManyFits:
 
 def _moments_by(data: DataFrame, keys: list[str], k: int) -> dict:
     sums = (["count(1)", "sum(y)"] + [f"sum(x[{j}])" for j in range(k)]
-            + [f"sum(x[{i}] * x[{j}])" for i in range(k) for j in range(i, k)])
+            + [f"sum(x[{i}] * x[{j}])" for i in range(k) for j in range(i, k)]
+            + ["sum(sqrt(greatest(y, 0D)))"] + [f"sum(sqrt(greatest(y, 0D)) * x[{j}])" for j in range(k)])
     out = {}
     for row in data.groupBy(*keys).agg(*[F.expr(s) for s in sums]).collect():
         out[tuple(row[:len(keys)])] = np.array([float(v) for v in row[len(keys):]])
@@ -182,10 +211,11 @@ def _standardization(m: np.ndarray, k: int):
     for i in range(k):
         for j in range(i, k):
             cross[i, j] = cross[j, i] = next(vals)
+    root_sums = np.array(list(vals))
     cov = cross / n - np.outer(mean, mean)
     scale = np.sqrt(np.clip(np.diag(cov), 0.0, None))
     scale[scale == 0] = 1.0
-    return n, m[1] / n, mean, scale
+    return n, m[1] / n, mean, scale, cov, root_sums
 
 
 def fit_many(data: DataFrame, group_col: str, grid: list[dict], folds: int,
@@ -204,10 +234,18 @@ def fit_many(data: DataFrame, group_col: str, grid: list[dict], folds: int,
     Returns the refitted models per (group, grid index) and the mean held-out MAE per
     (group, grid index) over the folds.
     """
-    from quarry.operators.joins import broadcast_if_small
-    spark = data.sparkSession
     rows = data.select(F.col(group_col).alias("g"), F.col(fold_col).alias("f"),
-                       F.col(features).alias("x"), F.col(label).cast("double").alias("y"))
+                       F.col(features).alias("x"), F.col(label).cast("double").alias("y")).persist()
+    try:
+        return _fit_many_cached(rows, grid, folds, features, broadcast_limit)
+    finally:
+        rows.unpersist()
+
+
+def _fit_many_cached(rows: DataFrame, grid: list[dict], folds: int, features: str,
+                     broadcast_limit: int) -> ManyFits:
+    from quarry.operators.joins import broadcast_if_small
+    spark = rows.sparkSession
     k = rows.select(F.size("x")).first()[0]
     by_fold = _moments_by(rows, ["g", "f"], k)
     groups = sorted({g for g, _ in by_fold})
@@ -218,11 +256,13 @@ def fit_many(data: DataFrame, group_col: str, grid: list[dict], folds: int,
             m = total - by_fold.get((g, out), 0.0) if out >= 0 else total
             if m[0] <= 0:
                 continue
-            n, mean_y, mean, scale = _standardization(m, k)
+            n, mean_y, mean, scale, cov, root_sums = _standardization(m, k)
             for p, point in enumerate(grid):
+                lam = float(point["regParam"])
                 specs.append({"g": g, "out": out, "p": p, "n": n, "mean": mean, "scale": scale,
-                              "lam": float(point["regParam"]), "max_iter": int(point["maxIter"]),
-                              "beta": np.r_[np.sqrt(max(mean_y, 0.1)), np.zeros(k)]})
+                              "lam": lam, "max_iter": int(point["maxIter"]),
+                              "beta": _root_start(n, mean, scale, cov, root_sums, lam),
+                              "flat": np.r_[np.sqrt(max(mean_y, 0.1)), np.zeros(k)]})
     names = [f"s{j}" for j in range(k + 1)]
     per_row = ("inline(array(struct(eta <= 0 AND y > 0 AS bad, "
                "CASE WHEN y > 0 THEN 2 * y * ln(eta) ELSE 0 END - eta * eta AS ll, "
@@ -272,6 +312,11 @@ def fit_many(data: DataFrame, group_col: str, grid: list[dict], folds: int,
 
     ids = list(range(len(specs)))
     state = evaluate(ids, [sp["beta"] for sp in specs])
+    retry = [i for i in ids if state.get(i) is None]
+    if retry:
+        for i in retry:
+            specs[i]["beta"] = specs[i]["flat"]
+        state.update(evaluate(retry, [specs[i]["beta"] for i in retry]))
     for i in ids:
         specs[i].update(state=state.get(i), iters=0, step=1.0, halvings=0, done=state.get(i) is None)
     while True:
