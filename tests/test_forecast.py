@@ -59,6 +59,10 @@ def test_forest_is_repeatable_and_in_label_range(spark):
     train, _ = plans.model_frames(spark, BASE)
     lo, hi = train.agg(F.min("label"), F.max("label")).first()
     assert all(lo <= r.prediction <= hi for r in a)
+    model = ops.regression_forest(maxDepth=20, maxBins=32).fit(ops.stable_layout(train))
+    rows = model.transform(train).select("prediction", "label").collect()
+    labels = [r.label for r in rows]
+    assert _mae([r.prediction for r in rows], labels) < _mae([np.mean(labels)] * len(labels), labels)
 
 
 def test_split_is_stable_and_near_80_percent(spark):
