@@ -124,8 +124,9 @@ def approx_distinct_reviewers(reviews: DataFrame, rsd: float = 0.02) -> DataFram
         F.approx_count_distinct("user_id", rsd).cast("bigint").alias("users"))
 
 
-def approx_rating_median(reviews: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median readable rating per business (rank error at most n/accuracy)."""
+def approx_rating_median(reviews: DataFrame, accuracy: int = 1_000) -> DataFrame:
+    """Approximate median readable rating per business (rank error at most n/accuracy; the
+    default keeps it at 0.1% of a business's reviews with small per-group buffers)."""
     return valid(reviews).groupBy("business_id").agg(
         F.percentile_approx("stars", 0.5, accuracy).alias("median"))
 
