@@ -53,18 +53,37 @@ def _partitions(spark) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-# Each vertex's edges are spread over this many salted partitions, so a vertex adjacent to a
+# A hot vertex's edges are spread over this many salted partitions, so a vertex adjacent to a
 # large share of all edges is handled by that many tasks instead of one.
 SALTS = 8
 
 
-def _salt(other_end: str) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(other_end)), F.lit(SALTS)).cast("int").alias("salt")
+def _hot_vertices(edge_counts: DataFrame, id_col: str, count_col: str, partitions: int) -> list:
+    """Vertices whose edges alone exceed one partition's fair share (total / partitions).
+
+    Fewer than ``partitions`` vertices can exceed that share, so the list is bounded by the
+    partition count and is held as a literal set.
+    """
+    total = edge_counts.agg(F.sum(count_col)).first()[0] or 0
+    threshold = max(1, total // max(1, partitions))
+    return [r[0] for r in edge_counts.where(F.col(count_col) > threshold).select(id_col).collect()]
+
+
+def _salt(end: str, other_end: str, hot: list) -> F.Column:
+    """Salt of an edge: a hash of its far end for edges of hot vertices, else 0."""
+    spread = F.pmod(F.xxhash64(F.col(other_end)), F.lit(SALTS)).cast("int")
+    if not hot:
+        return F.lit(0).alias("salt")
+    return F.when(F.col(end).isin(*hot), spread).otherwise(F.lit(0)).alias("salt")
 
 
-def _with_salts(df: DataFrame) -> DataFrame:
-    """Replicate each vertex-state row once per salt, to meet its salted edges."""
-    return df.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+def _with_salts(df: DataFrame, id_col: str, hot: list) -> DataFrame:
+    """Give each vertex-state row the salts of its edges: all salts for a hot vertex (one
+    copy each), salt 0 for every other vertex."""
+    if not hot:
+        return df.withColumn("salt", F.lit(0))
+    salts = F.when(F.col(id_col).isin(*hot), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    return df.withColumn("salt", F.explode(salts))
 
 
 def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
@@ -72,16 +91,17 @@ def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> D
     is spread evenly over all vertices, so ranks sum to 1.
 
     The weighted edges are hash-partitioned by (source, salt) once and cached, so rounds
-    never shuffle the edges again: each round shuffles only the vertex ranks (replicated
-    once per salt, to meet the edges) and the map-side combined contributions (to their
+    never shuffle the edges again: each round shuffles only the vertex ranks (a hot
+    vertex's rank once per salt, to meet its spread edges) and the map-side combined contributions (to their
     destinations), then stores the new ranks as a table in the shared checkpoint folder.
     """
     spark = edges.sparkSession
     root = work_dir(spark, "pagerank")
     edges = edges.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
+    hot = _hot_vertices(out_deg, "src", "out", _partitions(spark))
     weighted = (edges.join(out_deg, "src")
-                .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"), _salt("dst"))
+                .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"), _salt("src", "dst", hot))
                 .repartition(_partitions(spark), "src", "salt")
                 .persist(StorageLevel.MEMORY_AND_DISK))
     verts = (vertices(edges).join(out_deg.withColumnRenamed("src", "id"), "id", "left")
@@ -97,7 +117,7 @@ def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> D
     dangling_mass = (stats["d"] or 0) / n
     base = (1.0 - damping) / n
     for i in range(iterations):
-        contrib = (weighted.join(_with_salts(ranks.select(F.col("id").alias("src"), "rank")),
+        contrib = (weighted.join(_with_salts(ranks.select(F.col("id").alias("src"), "rank"), "src", hot),
                                  ["src", "salt"])
                    .groupBy(F.col("dst").alias("id"))
                    .agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
@@ -124,16 +144,17 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     Min-label propagation over undirected edges, semi-naively: each round only vertices whose
     label changed in the previous round send their label to their neighbours, and every
     vertex keeps the minimum of its label and the labels it receives.  The undirected edges
-    are partitioned by (first end, salt) and cached once, so a vertex with a huge number of
-    neighbours is spread over several tasks; each round's labels are stored as a
+    are partitioned by (first end, salt) and cached once, where only a vertex with a huge
+    number of neighbours gets several salts, so its edges are spread over several tasks; each round's labels are stored as a
     table in the shared checkpoint folder.  Raises :class:`NotConverged` if labels still
     change after ``max_rounds`` rounds.
     """
     spark = edges.sparkSession
     root = work_dir(spark, "components")
-    undirected = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-                  .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-                  .withColumn("salt", _salt("b"))
+    pairs = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+             .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))))
+    hot = _hot_vertices(pairs.groupBy("a").agg(F.count(F.lit(1)).alias("n")), "a", "n", _partitions(spark))
+    undirected = (pairs.withColumn("salt", _salt("a", "b", hot))
                   .repartition(_partitions(spark), "a", "salt")
                   .persist(StorageLevel.MEMORY_AND_DISK))
     labels, _ = _materialize(
@@ -142,7 +163,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     try:
         for i in range(max_rounds):
             frontier = labels.where("changed").select(F.col("id").alias("a"), F.col("label").alias("msg"))
-            messages = undirected.join(_with_salts(frontier), ["a", "salt"]).select(
+            messages = undirected.join(_with_salts(frontier, "a", hot), ["a", "salt"]).select(
                 F.col("b").alias("id"), "msg")
             candidates = (labels.select("id", F.col("label").alias("own"),
                                         F.lit(None).cast("bigint").alias("msg"))
