@@ -42,9 +42,10 @@ def read_lines(spark: SparkSession, root: str, recursive: bool = True) -> DataFr
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     df = reader.text(root)
-    # The metadata path is a URI; keep what follows the root folder's path.
+    # The metadata path is a percent-encoded URI ('+' stays literal, so it is protected from
+    # form decoding); keep what follows the root folder's path.
     root_path = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", root).rstrip("/") + "/"
-    path = F.url_decode(F.col("_metadata.file_path"))
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     rel = path.substr(F.instr(path, root_path) + len(root_path), F.length(path))
     return df.select(rel.alias("file_name"), strip_trailing_cr("value").alias("line"))
 

@@ -144,3 +144,12 @@ def test_single_byte_dictionary_file(spark, scratch):
 def test_word_lists_table_round_trip(spark):
     entries = table(spark, scale_dir("sf0.01"), "word_lists")
     assert entries.count() > 0
+
+
+def test_line_reader_keeps_unusual_file_names(spark, scratch):
+    root = os.path.join(scratch, "names")
+    os.makedirs(os.path.join(root, "sub dir"))
+    name = "a+b c%20é.txt"
+    with open(os.path.join(root, "sub dir", name), "w") as fh:
+        fh.write("x\n")
+    assert [(r.file_name, r.line) for r in read_lines(spark, root).collect()] == [(f"sub dir/{name}", "x")]
