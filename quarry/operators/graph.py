@@ -1,9 +1,9 @@
 """Graph analytics on an edge DataFrame (``src``, ``dst``): degrees, PageRank, components.
 
-Iterative algorithms run as repeated joins and aggregations.  Every round's vertex state is
-written as a table into the shared checkpoint folder and read back, which keeps the plan
-from growing with the number of rounds and lets a lost executor's work be recomputed from
-the last round instead of from the input.  Aggregations by destination are combined map-side, so a
+Iterative algorithms run as repeated joins and aggregations.  Every few rounds the vertex
+state is written as a table into the shared checkpoint folder and read back (the rounds in
+between stay cached), which keeps the plan from growing with the number of rounds and lets
+a lost executor's work be recomputed from the last table instead of from the input.  Aggregations by destination are combined map-side, so a
 vertex that everybody follows costs one partial row per task.
 """
 
@@ -49,6 +49,26 @@ def _materialize(df: DataFrame, folder: str, **metrics) -> tuple[DataFrame, dict
     return df.sparkSession.read.parquet(folder), values
 
 
+def _keep(df: DataFrame, folder: str, write: bool, previous: DataFrame | None, **metrics) -> tuple[DataFrame, dict]:
+    """A round's state: written as a table every few rounds (cutting lineage, surviving lost
+    executors), otherwise cached; metrics are observed by the same job either way."""
+    if write:
+        out = _materialize(df, folder, **metrics)
+    else:
+        observation = Observation()
+        cached = df.observe(observation, *[c.alias(k) for k, c in metrics.items()]).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        cached.count()
+        out = (cached, observation.get)
+    if previous is not None and previous.is_cached:
+        previous.unpersist()
+    return out
+
+
+# Rounds between tables written to the shared folder; the rounds in between stay cached.
+WRITE_EVERY = 3
+
+
 def _partitions(spark) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -93,7 +113,8 @@ def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> D
     The weighted edges are hash-partitioned by (source, salt) once and cached, so rounds
     never shuffle the edges again: each round shuffles only the vertex ranks (a hot
     vertex's rank once per salt, to meet its spread edges) and the map-side combined contributions (to their
-    destinations), then stores the new ranks as a table in the shared checkpoint folder.
+    destinations); every few rounds the ranks are stored as a table in the shared
+    checkpoint folder.
     """
     spark = edges.sparkSession
     root = work_dir(spark, "pagerank")
@@ -121,12 +142,13 @@ def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> D
                                  ["src", "salt"])
                    .groupBy(F.col("dst").alias("id"))
                    .agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
-        ranks, stats = _materialize(
+        write = (i + 1) % WRITE_EVERY == 0 or i == iterations - 1
+        ranks, stats = _keep(
             verts.join(contrib, "id", "left").select(
                 "id", "dangling",
                 (F.lit(base) + F.lit(damping) *
                  (F.coalesce("c", F.lit(0.0)) + F.lit(dangling_mass / n))).alias("rank")),
-            f"{root}/ranks-{i}",
+            f"{root}/ranks-{i}", write, ranks,
             d=F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))))
         dangling_mass = stats["d"] or 0.0
     weighted.unpersist()
@@ -145,9 +167,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     label changed in the previous round send their label to their neighbours, and every
     vertex keeps the minimum of its label and the labels it receives.  The undirected edges
     are partitioned by (first end, salt) and cached once, where only a vertex with a huge
-    number of neighbours gets several salts, so its edges are spread over several tasks; each round's labels are stored as a
-    table in the shared checkpoint folder.  Raises :class:`NotConverged` if labels still
-    change after ``max_rounds`` rounds.
+    number of neighbours gets several salts, so its edges are spread over several tasks.
+    Every few rounds the labels are stored as a table in the shared checkpoint folder.
+    Raises :class:`NotConverged` if labels still change after ``max_rounds`` rounds.
     """
     spark = edges.sparkSession
     root = work_dir(spark, "components")
@@ -169,10 +191,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
                                         F.lit(None).cast("bigint").alias("msg"))
                           .unionByName(messages.select("id", F.lit(None).cast("bigint").alias("own"), "msg")))
             merged = candidates.groupBy("id").agg(F.min("own").alias("own"), F.min("msg").alias("msg"))
-            labels, stats = _materialize(
+            labels, stats = _keep(
                 merged.select("id", F.least("own", F.coalesce("msg", "own")).alias("label"),
                               F.coalesce(F.col("msg") < F.col("own"), F.lit(False)).alias("changed")),
-                f"{root}/labels-{i}",
+                f"{root}/labels-{i}", (i + 1) % WRITE_EVERY == 0, labels,
                 changed=F.sum(F.when(F.col("changed"), F.lit(1)).otherwise(F.lit(0))))
             if not stats["changed"]:
                 return labels.select("id", F.col("label").alias("component"))
