@@ -244,7 +244,6 @@ def fit_many(data: DataFrame, group_col: str, grid: list[dict], folds: int,
 
 def _fit_many_cached(rows: DataFrame, grid: list[dict], folds: int, features: str,
                      broadcast_limit: int) -> ManyFits:
-    from quarry.operators.joins import broadcast_if_small
     spark = rows.sparkSession
     k = rows.select(F.size("x")).first()[0]
     by_fold = _moments_by(rows, ["g", "f"], k)
@@ -282,7 +281,9 @@ def _fit_many_cached(rows: DataFrame, grid: list[dict], folds: int, features: st
             sp = specs[i]
             recs.append((i, sp["g"], sp["out"], *[float(v) for v in b],
                          *[float(v) for j in range(k) for v in (sp["mean"][j], sp["scale"][j])]))
-        return broadcast_if_small(spark.createDataFrame(recs, coef_schema), broadcast_limit)
+        table = spark.createDataFrame(recs, coef_schema)
+        # The driver built the table, so its size is known without a count.
+        return F.broadcast(table) if len(recs) <= broadcast_limit else table
 
     def evaluate(ids, betas):
         coefs = coef_table(ids, betas)
@@ -360,7 +361,8 @@ def _fit_many_cached(rows: DataFrame, grid: list[dict], folds: int, features: st
         m = models[(sp["g"], sp["out"], sp["p"])]
         lin.append((i, sp["g"], sp["out"], float(m.intercept), *[float(c) for c in m.coefficients]))
     lin_schema = "model int, g string, out int, a double, " + ", ".join(f"w{j} double" for j in range(k))
-    scorers = broadcast_if_small(spark.createDataFrame(lin, lin_schema), broadcast_limit)
+    scorers = spark.createDataFrame(lin, lin_schema)
+    scorers = F.broadcast(scorers) if len(lin) <= broadcast_limit else scorers
     pred = "a + " + " + ".join(f"w{j} * x[{j}]" for j in range(k))
     scored = (rows.join(scorers, (rows.g == scorers.g) & (rows.f == scorers.out))
               .selectExpr("model", "y", f"pow({pred}, 2) AS p")
