@@ -32,7 +32,7 @@ POS_TAG_CHARS = "".join(code for code, _ in POS_TAGS)
 LEXICON_LISTS = ("positive", "negative")
 
 
-def read_lines(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
+def read_lines(spark: SparkSession, root: str, recursive: bool = False) -> DataFrame:
     """One row per line of every text file under ``root``: file_name (relative to root), line.
 
     Lines end at a line feed only; one carriage return before it is dropped, and empty lines

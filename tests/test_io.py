@@ -107,7 +107,7 @@ def test_recursive_line_reader(spark, scratch):
         fh.write("one\r\n\ntwo\n")
     with open(os.path.join(root, "shelf", "inner", "deep.txt"), "w", newline="") as fh:
         fh.write("mid\rline\n")
-    got = sorted((r.file_name, r.line) for r in read_lines(spark, root).collect())
+    got = sorted((r.file_name, r.line) for r in read_lines(spark, root, recursive=True).collect())
     assert got == [("shelf/inner/deep.txt", "mid\rline"), ("top.txt", ""), ("top.txt", "one"), ("top.txt", "two")]
 
 
@@ -152,4 +152,4 @@ def test_line_reader_keeps_unusual_file_names(spark, scratch):
     name = "a+b c%20é.txt"
     with open(os.path.join(root, "sub dir", name), "w") as fh:
         fh.write("x\n")
-    assert [(r.file_name, r.line) for r in read_lines(spark, root).collect()] == [(f"sub dir/{name}", "x")]
+    assert [(r.file_name, r.line) for r in read_lines(spark, root, recursive=True).collect()] == [(f"sub dir/{name}", "x")]

@@ -71,3 +71,11 @@ def test_small_operators(spark):
     assert toks.select(filter_tokens(F.col("t"), 1, drop_numbers=True)).first()[0] == ["ab", "abcde", "1e5x"]
     tags = spark.createDataFrame([("NtQ",)], "tags string").select(F.inline(decode_pos_tags("tags")))
     assert [(r.code, r.name) for r in tags.collect()] == [("N", "noun"), ("t", "verb_transitive")]
+
+
+def test_read_edge_file(spark, scratch):
+    from quarry.sources.edges import read_edge_file
+    _write(os.path.join(scratch, "e", "edges.txt"), "# FromNodeId\tToNodeId\n1\t2\n 3   4 \nbad\n\n")
+    parsed = read_edge_file(spark, os.path.join(scratch, "e"))
+    assert sorted((r.src, r.dst) for r in parsed.rows.collect()) == [(1, 2), (3, 4)]
+    assert parsed.rejected.count() == 1
