@@ -267,12 +267,40 @@ def predict_group(tuned: Tuned, rows: DataFrame, group_col: str = "city") -> Dat
             .withColumn("model", F.lit(tuned.family)))
 
 
+def predict_glm_groups(tuned: list[Tuned], rows: DataFrame, group_col: str = "city",
+                       features: str = "pca") -> DataFrame:
+    """Score every row with its group's regression model in one pass: the per-group
+    coefficients form a small table (one row per group, built on the driver) that is
+    broadcast and joined on the group."""
+    models = [t for t in tuned if t.family == "glm"]
+    k = len(models[0].model.coefficients)
+    table = rows.sparkSession.createDataFrame(
+        [(t.group, float(t.model.intercept), *[float(c) for c in t.model.coefficients]) for t in models],
+        f"{group_col} string, _a double, " + ", ".join(f"_w{j} double" for j in range(k)))
+    eta = F.col("_a")
+    for j in range(k):
+        eta = eta + F.col(f"_w{j}") * F.col(features)[j]
+    scored = rows.join(F.broadcast(table), group_col).withColumn("prediction", eta * eta)
+    return scored.drop("_a", *[f"_w{j}" for j in range(k)]).withColumn("model", F.lit("glm"))
+
+
 def predict_all(tuned: list[Tuned], rows: DataFrame, group_col: str = "city") -> DataFrame:
-    """Every row scored by its own group's model of each family, combined by union."""
-    out = None
-    for t in tuned:
-        scored = predict_group(t, rows, group_col)
-        out = scored if out is None else out.unionByName(scored)
+    """Every row scored by its own group's model of each family, combined by union.
+
+    Regression models score all groups in one joined pass.  Tree models are applied group by
+    group to rows that are sorted by group and cached, so each group's branch reads only the
+    cached batches holding that group (batch-level pruning on min/max statistics).
+    """
+    parts = []
+    if any(t.family == "glm" for t in tuned):
+        parts.append(predict_glm_groups(tuned, rows, group_col))
+    others = [t for t in tuned if t.family != "glm"]
+    if others:
+        by_group = rows.orderBy(group_col).persist()
+        parts.extend(predict_group(t, by_group, group_col) for t in others)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
     return out
 
 

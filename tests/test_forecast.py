@@ -109,3 +109,13 @@ def test_full_pipeline_shapes(spark, frames):
     expected = test.where(F.col("city").isin(*cities)).count()
     assert per_family == {"glm": expected, "forest": expected}
     assert scored.where("n < 0 or n is null").count() == 0
+
+
+def test_joined_regression_scoring_equals_per_model_transform(spark, frames):
+    train, test = frames
+    tuned = ops.tune_per_group(train, ["glm"], grids={"glm": {"maxIter": [6], "regParam": [0.5]}})
+    joined = {(r.city, r.year, r.weekofyear, tuple(r.pca)): r.prediction
+              for r in ops.predict_glm_groups(tuned, test).collect()}
+    for t in tuned:
+        for r in t.model.transform(test.where(F.col("city") == t.group)).collect():
+            assert abs(joined[(r.city, r.year, r.weekofyear, tuple(r.pca))] - r.prediction) <= 1e-9 * (1 + r.prediction)
