@@ -102,3 +102,22 @@ def test_scores_ignore_case_and_null_text(spark, lexicon):
     df = spark.createDataFrame([(1, "GOOD good, BAD"), (2, None), (3, "")], "id long, text string")
     got = {r.id: (r.score, r.sentiment) for r in sent.score_messages(df, ["good"], ["bad"]).collect()}
     assert got == {1: (1, "positive"), 2: (0, "neutral"), 3: (0, "neutral")}
+
+
+def test_watermark_windows_resume_without_repeats(spark, scratch, posts, lexicon):
+    src = os.path.join(scratch, "in")
+    pos, neg = lexicon
+    _stage(posts, src, 0)
+    _stage(posts, src, 1)
+    jobs.finished_windows(_stream(spark, src), pos, neg, "quorvex", f"{scratch}/out", f"{scratch}/ck")
+    first = spark.read.parquet(f"{scratch}/out").count()
+    _stage(posts, src, 2)
+    jobs.finished_windows(_stream(spark, src), pos, neg, "quorvex", f"{scratch}/out", f"{scratch}/ck")
+    rows = spark.read.parquet(f"{scratch}/out").collect()
+    starts = [r.window_start for r in rows]
+    assert len(starts) == len(set(starts)) >= first
+    scored = sent.score_messages(sent.on_topic(table(spark, BASE, "posts"), "quorvex"), pos, neg)
+    full = {r.window_start: r for r in sent.windowed_sentiment(scored, "10 minutes").collect()}
+    for r in rows:
+        assert r.total <= full[r.window_start].total
+        assert r.total == r.positive + r.negative + r.neutral
