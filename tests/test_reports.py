@@ -52,3 +52,25 @@ def test_cogroup_written_grouped_and_sorted(spark, scratch):
     assert keys == sorted(keys)
     assert sorted((w["business_id"], w["value"]) for w in written) == sorted(
         (r.business_id, r.value) for r in rows)
+
+
+def test_grouped_writer_splits_a_hot_key_and_keeps_order(spark, scratch):
+    from quarry.sources.sinks import write_grouped
+    # Made-up rows: key "hot" holds most of them.
+    rows = [("hot", f"v{i:05d}") for i in range(3000)] + [(f"k{i:03d}", "x") for i in range(300)]
+    df = spark.createDataFrame(rows, "business_id string, value string").repartition(8)
+    out = os.path.join(scratch, "grouped")
+    # Tiny inputs are coalesced into one partition at run time; keep the range partitions
+    # here so the split of the hot key is visible.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        write_grouped(df, out, "business_id")
+    finally:
+        spark.conf.set(key, before)
+    files = sorted(glob.glob(os.path.join(out, "part-*")))
+    per_file = [[json.loads(line)["business_id"] for line in _lines(out, os.path.basename(f))] for f in files]
+    keys = [k for chunk in per_file for k in chunk]
+    assert keys == sorted(keys) and len(keys) == len(rows)
+    assert sum(1 for chunk in per_file if "hot" in chunk) > 1
