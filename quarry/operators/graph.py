@@ -156,48 +156,51 @@ def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> D
     return ranks.select("id", "rank")
 
 
-class NotConverged(RuntimeError):
-    """Raised when component labels still change after the allowed number of rounds."""
+def _star_round(links: DataFrame) -> DataFrame:
+    """One large-star and one small-star step over links from a larger to a smaller vertex.
 
-
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+    The large star points every larger neighbour of a vertex at the smallest vertex it
+    touches; the small star does the same for the vertex and its smaller neighbours.  Both
+    keep connectivity.  Minima are combined map-side, and the joins back to the links can be
+    split at run time, so a vertex adjacent to a large share of all links is no bottleneck.
+    """
+    both = links.select(F.inline(F.array(
+        F.struct(F.col("hi").alias("a"), F.col("lo").alias("b")),
+        F.struct(F.col("lo").alias("a"), F.col("hi").alias("b")))))
+    nearest = both.groupBy("a").agg(F.min(F.least("a", "b")).alias("m"))
+    large = (both.where("b > a").join(nearest, "a")
+             .select(F.col("b").alias("hi"), F.col("m").alias("lo")).distinct())
+    smallest = large.groupBy("hi").agg(F.min("lo").alias("m"))
+    return (large.join(smallest, "hi")
+            .select(F.inline(F.array(F.struct(F.col("hi"), F.col("m").alias("lo")),
+                                     F.struct(F.col("lo").alias("hi"), F.col("m").alias("lo")))))
+            .where("hi > lo").distinct())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Weakly connected components, each labelled by its smallest vertex id.
 
-    Min-label propagation over undirected edges, semi-naively: each round only vertices whose
-    label changed in the previous round send their label to their neighbours, and every
-    vertex keeps the minimum of its label and the labels it receives.  The undirected edges
-    are partitioned by (first end, salt) and cached once, where only a vertex with a huge
-    number of neighbours gets several salts, so its edges are spread over several tasks.
-    Every few rounds the labels are stored as a table in the shared checkpoint folder.
-    Raises :class:`NotConverged` if labels still change after ``max_rounds`` rounds.
+    Alternating star contractions shrink every component to a star around its smallest
+    vertex; the number of rounds grows with the logarithm of the component's size, not with
+    its diameter, so long chains need few rounds.  Each round's links are written as a table
+    in the shared checkpoint folder, which cuts the lineage and survives lost executors.
+    Edges with a null end are ignored; a vertex with only a self-loop is its own component.
     """
     spark = edges.sparkSession
     root = work_dir(spark, "components")
-    pairs = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-             .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))))
-    hot = _hot_vertices(pairs.groupBy("a").agg(F.count(F.lit(1)).alias("n")), "a", "n", _partitions(spark))
-    undirected = (pairs.withColumn("salt", _salt("a", "b", hot))
-                  .repartition(_partitions(spark), "a", "salt")
-                  .persist(StorageLevel.MEMORY_AND_DISK))
-    labels, _ = _materialize(
-        vertices(edges).select("id", F.col("id").alias("label"), F.lit(True).alias("changed")),
-        f"{root}/labels-init")
-    try:
-        for i in range(max_rounds):
-            frontier = labels.where("changed").select(F.col("id").alias("a"), F.col("label").alias("msg"))
-            messages = undirected.join(_with_salts(frontier, "a", hot), ["a", "salt"]).select(
-                F.col("b").alias("id"), "msg")
-            candidates = (labels.select("id", F.col("label").alias("own"),
-                                        F.lit(None).cast("bigint").alias("msg"))
-                          .unionByName(messages.select("id", F.lit(None).cast("bigint").alias("own"), "msg")))
-            merged = candidates.groupBy("id").agg(F.min("own").alias("own"), F.min("msg").alias("msg"))
-            labels, stats = _keep(
-                merged.select("id", F.least("own", F.coalesce("msg", "own")).alias("label"),
-                              F.coalesce(F.col("msg") < F.col("own"), F.lit(False)).alias("changed")),
-                f"{root}/labels-{i}", (i + 1) % WRITE_EVERY == 0, labels,
-                changed=F.sum(F.when(F.col("changed"), F.lit(1)).otherwise(F.lit(0))))
-            if not stats["changed"]:
-                return labels.select("id", F.col("label").alias("component"))
-    finally:
-        undirected.unpersist()
-    raise NotConverged(f"component labels still changing after {max_rounds} rounds")
+    edges = edges.select("src", "dst").where("src IS NOT NULL AND dst IS NOT NULL")
+    links, _ = _materialize(
+        edges.where("src <> dst").select(F.greatest("src", "dst").alias("hi"),
+                                         F.least("src", "dst").alias("lo")).distinct(),
+        f"{root}/links")
+    state, step = None, 0
+    while True:
+        # The same links twice in a row: every component is a star.
+        seen = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
+        if seen == state or not seen[0]:
+            break
+        state = seen
+        links, _ = _materialize(_star_round(links), f"{root}/links-{step}")
+        step += 1
+    return vertices(edges).join(links.withColumnRenamed("hi", "id"), "id", "left").select(
+        "id", F.coalesce("lo", "id").alias("component"))

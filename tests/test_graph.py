@@ -64,10 +64,21 @@ def test_components_small_graph(spark):
     assert got == brute_components(SMALL)
 
 
-def test_components_raise_when_not_converged(spark):
-    chain = [(i + 1, i) for i in range(1, 12)]
-    with pytest.raises(g.NotConverged):
-        g.connected_components(edge_frame(spark, chain), max_rounds=2)
+def test_components_of_a_long_chain(spark, monkeypatch):
+    rounds = []
+    step = g._star_round
+    monkeypatch.setattr(g, "_star_round", lambda links: rounds.append(1) or step(links))
+    chain = [(i + 1, i) for i in range(5000)]
+    got = g.connected_components(edge_frame(spark, chain)).groupBy("component").count().collect()
+    assert [tuple(r) for r in got] == [(0, 5001)]
+    assert len(rounds) <= 24
+
+
+def test_components_with_self_loops_nulls_and_no_edges(spark):
+    rows = [(1, 1), (None, 2), (3, None), (5, 4), (5, 4)]
+    got = {r.id: r.component for r in g.connected_components(edge_frame(spark, rows)).collect()}
+    assert got == {1: 1, 4: 4, 5: 4}
+    assert g.connected_components(edge_frame(spark, [])).count() == 0
 
 
 def test_degrees_law(spark):
