@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import compression, lines, repetition, simhash
+from quarry.llm import compression, decontamination, lines, repetition, secrets, simhash
 from quarry.session import table
 
 HELD_OUT = "coalesce(crc32(cast(cast(doc_id AS string) AS binary)) % 4 = 2, false)"
@@ -39,3 +39,27 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def repetition_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Repetition measures of every document and whether it passes the rules."""
     return repetition.repetition_rules(table(spark, base_dir, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every occurrence of a benchmark passage in the documents, up to a tenth of it edited."""
+    return decontamination.find_passages(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
+
+
+def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credentials in every document: counts per pattern, a digest of the pattern matches, and
+    all spans as text (kind:start:end), learned ones included."""
+    docs = table(spark, base_dir, "documents")
+    network = secrets.train(secrets.labelled_findings(docs))
+
+    def text(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    fixed = F.filter("spans", lambda s: s["kind"] != "learned")
+    return secrets.find_secrets(docs, network).select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(text(fixed).cast("binary"), 256).alias("base_sha256"),
+        text(F.col("spans")).alias("spans"))
