@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import compression, decontamination, lines, repetition, secrets, simhash
-from quarry.session import table
+from quarry.llm import compression, decontamination, lines, mixing, repetition, secrets, simhash, warc
+from quarry.session import table, work_dir
 
 HELD_OUT = "coalesce(crc32(cast(cast(doc_id AS string) AS binary)) % 4 = 2, false)"
 ACCEPTED_SCORE = 0.7
+# Wanted shares of the training tokens by language.
+LANGUAGE_TARGETS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
 
 
 def simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,3 +65,23 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(text(fixed).cast("binary"), 256).alias("base_sha256"),
         text(F.col("spans")).alias("spans"))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages as WARC archives, equal payloads once, and list what the archives hold."""
+    folder = work_dir(spark, "warc")
+    warc.write_archives(table(spark, base_dir, "pages"), folder)
+
+    def page(column):
+        return F.regexp_extract(column, r"^page:(-?\d+)$", 1).try_cast("bigint")
+
+    return warc.read_archives(spark, folder).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page("refers_to").alias("refers_to"))
+
+
+def language_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often to use each document so that the languages reach their shares of the tokens."""
+    docs = table(spark, base_dir, "documents")
+    labelled = docs.select("doc_id", "text", F.col("lang").alias("domain"))
+    return mixing.mixing_rates(docs, labelled, LANGUAGE_TARGETS).drop("text_hash")

@@ -28,8 +28,9 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_length: int
     lines = F.split(F.coalesce(F.col("text"), F.lit("")), "\n", -1)
     keys = F.transform(F.split(F.translate(F.coalesce(F.col("text"), F.lit("")), UPPER, LOWER), "\n", -1),
                        lambda line: F.btrim(line, F.lit(BLANKS)))
-    identity = [F.col("doc_id").alias("__id"), F.xxhash64("text").alias("__text")]
-    found = (docs.select(*identity, F.posexplode(keys).alias("__at", "key"))
+    # Hashing each text before its lines are spread out keeps it to once per text.
+    found = (docs.select(F.col("doc_id").alias("__id"), F.xxhash64("text").alias("__text"), keys.alias("keys"))
+             .select("__id", "__text", F.posexplode("keys").alias("__at", "key"))
              .where(F.length("key") >= min_length)
              .select("__id", "__text", "__at", F.xxhash64("key").alias("h1"),
                      F.xxhash64(F.lit(1), "key").alias("h2")))
