@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import compression, decontamination, lines, mixing, repetition, secrets, simhash, warc
+from quarry.llm import compression, decontamination, lines, mixing, repeats, repetition, secrets, simhash, warc
 from quarry.session import table, work_dir
 
 HELD_OUT = "coalesce(crc32(cast(cast(doc_id AS string) AS binary)) % 4 = 2, false)"
@@ -85,3 +85,9 @@ def language_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = table(spark, base_dir, "documents")
     labelled = docs.select("doc_id", "text", F.col("lang").alias("domain"))
     return mixing.mixing_rates(docs, labelled, LANGUAGE_TARGETS).drop("text_hash")
+
+
+def repeated_strings_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Byte counts and a digest of every document after removing 100-byte strings seen earlier."""
+    return repeats.remove_repeats(table(spark, base_dir, "documents"), length=100).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
