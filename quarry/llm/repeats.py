@@ -28,7 +28,7 @@ RUNS = "anchor bigint, content bigint, doc_id bigint, start int, windows int"
 PIECES = "anchor bigint, doc_id bigint, start int, piece binary"
 PLACES = "doc_id bigint, start int, windows int"
 CLEANED = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 16  # small enough for the merge to stay in a processor's cache
 SEED = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -79,21 +79,21 @@ def refine_interleave(text: np.ndarray, sizes: np.ndarray, length: int) -> tuple
     the current order through the stable sort by the two bytes before each suffix, which
     sorts the suffixes two bytes further to the left, and splits intervals that differ there.
     """
+    kind = np.int32 if len(text) < 1 << 31 else np.int64
     ends = np.cumsum(sizes)
-    begins = ends - sizes
-    at = np.arange(len(text))
-    one = at - 1
-    one[begins] = ends - 1
+    at = np.arange(len(text), dtype=kind)
+    one = at - kind(1)
+    one[ends - sizes] = ends - 1
     two = one[one]
     before = (text[two].astype(np.uint16) << np.uint16(8)) | text[one]
-    order, interval = at, np.zeros(len(text), dtype=np.int64)
+    order, interval = at, np.zeros(len(text), dtype=kind)
     for _ in range(length // 2):
         pair = before[order]
         move = np.argsort(pair, kind="stable")
         pair, interval, order = pair[move], interval[move], two[order[move]]
         new = np.ones(len(text), dtype=bool)
         new[1:] = (pair[1:] != pair[:-1]) | (interval[1:] != interval[:-1])
-        interval = np.cumsum(new)
+        interval = np.cumsum(new, dtype=kind)
     return order, interval
 
 
