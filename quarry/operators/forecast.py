@@ -18,7 +18,7 @@ from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window, Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.glm import SqrtPoissonRegression, fit_many
@@ -155,9 +155,20 @@ def stable_layout(df: DataFrame, partitions: int = 4) -> DataFrame:
     return df.repartition(partitions, *WEEK_KEYS).sortWithinPartitions(*order)
 
 
-def fold_column(keys: list[str], folds: int, seed: int) -> Column:
-    """Fold number in [0, folds) from the key hash: repeatable and layout independent."""
-    return (key_bucket(keys + ["week_start_epoch"], seed, 1_000_003) % folds).cast("int")
+def with_folds(df: DataFrame, folds: int, seed: int, group_col: str = "city") -> DataFrame:
+    """``df`` with ``fold``: each group's weeks dealt out in turn, in the order of their key hash.
+
+    Repeatable and independent of the layout, and every fold of a group has weeks as long as
+    the group has that many.  A group of fewer weeks than ``folds`` has one fold per week; the
+    only week of a group is in two folds, so it is judged by a model trained on itself.
+    """
+    week = WEEK_KEYS + ["week_start_epoch"]
+    group = Window.partitionBy(group_col)
+    placed = df.withColumn("place", F.dense_rank().over(group.orderBy(key_bucket(week, seed, 1_000_003), *week)) - 1)
+    counted = placed.withColumn("last_place", F.max("place").over(group))
+    return counted.withColumn("fold", F.explode(
+        F.when(F.col("last_place") == 0, F.array(F.lit(0), F.lit(1)))
+        .otherwise(F.array(F.col("place") % folds)))).drop("place", "last_place")
 
 
 @dataclass
@@ -190,7 +201,8 @@ def tune(train: DataFrame, family: str, folds: int = 5, seed: int = SEED,
     make, default_grid = FAMILIES[family]
     estimator = make()
     maps, plain = _grid(estimator, grid or default_grid)
-    data = train.withColumn("fold", fold_column(WEEK_KEYS, folds, seed))
+    data = with_folds(train, folds, seed)
+    folds = data.agg(F.max("fold")).first()[0] + 1
     cv = CrossValidator(estimator=estimator, estimatorParamMaps=maps,
                         evaluator=RegressionEvaluator(metricName="mae", labelCol="label"),
                         numFolds=folds, foldCol="fold", parallelism=parallelism, seed=seed)
@@ -213,7 +225,7 @@ def tune_glm_all_groups(train: DataFrame, group_col: str = "city", folds: int =
     """
     estimator = poisson_sqrt_glm()
     _, plain = _grid(estimator, grid or GLM_GRID)
-    data = train.withColumn("fold", fold_column(WEEK_KEYS, folds, seed))
+    data = with_folds(train, folds, seed, group_col)
     fits = fit_many(data, group_col, plain, folds)
     groups = sorted({g for g, _ in fits.models})
     tuned = []

@@ -253,7 +253,7 @@ def _fit_many_cached(rows: DataFrame, grid: list[dict], folds: int, features: st
         total = sum(v for (gg, _), v in by_fold.items() if gg == g)
         for out in [-1, *range(folds)]:
             m = total - by_fold.get((g, out), 0.0) if out >= 0 else total
-            if m[0] <= 0:
+            if m[0] <= 0 or (out >= 0 and (g, out) not in by_fold):
                 continue
             n, mean_y, mean, scale, cov, root_sums = _standardization(m, k)
             for p, point in enumerate(grid):

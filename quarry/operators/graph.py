@@ -10,7 +10,7 @@ vertex that everybody follows costs one partial row per task.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import top_k
@@ -38,28 +38,26 @@ def vertices(edges: DataFrame) -> DataFrame:
 
 
 def _materialize(df: DataFrame, folder: str, **metrics) -> tuple[DataFrame, dict]:
-    """Write a round's state as a Parquet table in the shared folder and read it back: one
-    job, a cut lineage, and state that survives the loss of any executor.  ``metrics``
-    (name to aggregate Column) are computed by the same job while it writes."""
-    if metrics:
-        observation = Observation()
-        df = df.observe(observation, *[c.alias(k) for k, c in metrics.items()])
+    """Write a round's state as a Parquet table in the shared folder and read it back, which
+    cuts the lineage and survives the loss of any executor.  ``metrics`` (name to aggregate
+    Column) are computed from the stored table, so retried tasks never count twice."""
     df.write.mode("errorifexists").parquet(folder)
-    values = observation.get if metrics else {}
-    return df.sparkSession.read.parquet(folder), values
+    stored = df.sparkSession.read.parquet(folder)
+    return stored, _measure(stored, metrics)
+
+
+def _measure(df: DataFrame, metrics: dict) -> dict:
+    return df.agg(*[c.alias(k) for k, c in metrics.items()]).first().asDict() if metrics else {}
 
 
 def _keep(df: DataFrame, folder: str, write: bool, previous: DataFrame | None, **metrics) -> tuple[DataFrame, dict]:
-    """A round's state: written as a table every few rounds (cutting lineage, surviving lost
-    executors), otherwise cached; metrics are observed by the same job either way."""
+    """A round's state: written as a table every few rounds, otherwise cached by the job that
+    computes its metrics."""
     if write:
         out = _materialize(df, folder, **metrics)
     else:
-        observation = Observation()
-        cached = df.observe(observation, *[c.alias(k) for k, c in metrics.items()]).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        cached.count()
-        out = (cached, observation.get)
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = (cached, _measure(cached, metrics))
     if previous is not None and previous.is_cached:
         previous.unpersist()
     return out
@@ -73,36 +71,33 @@ def _partitions(spark) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-# A hot vertex's edges are spread over this many salted partitions, so a vertex adjacent to a
-# large share of all edges is handled by that many tasks instead of one.
-SALTS = 8
-
-
-def _hot_vertices(edge_counts: DataFrame, id_col: str, count_col: str, partitions: int) -> list:
-    """Vertices whose edges alone exceed one partition's fair share (total / partitions).
+def _hot_vertices(edge_counts: DataFrame, id_col: str, count_col: str, partitions: int) -> tuple[list, int]:
+    """(vertices whose edges alone exceed one partition's fair share, parts to split each into).
 
-    Fewer than ``partitions`` vertices can exceed that share, so the list is bounded by the
-    partition count and is held as a literal set.
+    The parts follow the largest vertex: as many as it has fair shares.  Fewer than
+    ``partitions`` vertices can exceed a share, so the list is bounded by the partition count
+    and is held as a literal set.
     """
-    total = edge_counts.agg(F.sum(count_col)).first()[0] or 0
-    threshold = max(1, total // max(1, partitions))
-    return [r[0] for r in edge_counts.where(F.col(count_col) > threshold).select(id_col).collect()]
+    total, largest = edge_counts.agg(F.sum(count_col), F.max(count_col)).first()
+    share = max(1, (total or 0) // max(1, partitions))
+    hot = [r[0] for r in edge_counts.where(F.col(count_col) > share).select(id_col).collect()]
+    return hot, -(-(largest or 0) // share)
 
 
-def _salt(end: str, other_end: str, hot: list) -> F.Column:
+def _salt(end: str, other_end: str, hot: list, parts: int) -> F.Column:
     """Salt of an edge: a hash of its far end for edges of hot vertices, else 0."""
-    spread = F.pmod(F.xxhash64(F.col(other_end)), F.lit(SALTS)).cast("int")
+    spread = F.pmod(F.xxhash64(F.col(other_end)), F.lit(max(1, parts))).cast("int")
     if not hot:
         return F.lit(0).alias("salt")
     return F.when(F.col(end).isin(*hot), spread).otherwise(F.lit(0)).alias("salt")
 
 
-def _with_salts(df: DataFrame, id_col: str, hot: list) -> DataFrame:
+def _with_salts(df: DataFrame, id_col: str, hot: list, parts: int) -> DataFrame:
     """Give each vertex-state row the salts of its edges: all salts for a hot vertex (one
     copy each), salt 0 for every other vertex."""
     if not hot:
         return df.withColumn("salt", F.lit(0))
-    salts = F.when(F.col(id_col).isin(*hot), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    salts = F.when(F.col(id_col).isin(*hot), F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
     return df.withColumn("salt", F.explode(salts))
 
 
@@ -120,9 +115,9 @@ def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> D
     root = work_dir(spark, "pagerank")
     edges = edges.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    hot = _hot_vertices(out_deg, "src", "out", _partitions(spark))
+    hot, parts = _hot_vertices(out_deg, "src", "out", _partitions(spark))
     weighted = (edges.join(out_deg, "src")
-                .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"), _salt("src", "dst", hot))
+                .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"), _salt("src", "dst", hot, parts))
                 .repartition(_partitions(spark), "src", "salt")
                 .persist(StorageLevel.MEMORY_AND_DISK))
     verts = (vertices(edges).join(out_deg.withColumnRenamed("src", "id"), "id", "left")
@@ -138,7 +133,7 @@ def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> D
     dangling_mass = (stats["d"] or 0) / n
     base = (1.0 - damping) / n
     for i in range(iterations):
-        contrib = (weighted.join(_with_salts(ranks.select(F.col("id").alias("src"), "rank"), "src", hot),
+        contrib = (weighted.join(_with_salts(ranks.select(F.col("id").alias("src"), "rank"), "src", hot, parts),
                                  ["src", "salt"])
                    .groupBy(F.col("dst").alias("id"))
                    .agg(F.sum(F.col("rank") * F.col("w")).alias("c")))

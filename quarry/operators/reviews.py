@@ -118,10 +118,11 @@ def top_reviewers(reviews: DataFrame, k: int = 10) -> DataFrame:
     return top_k(counts, k, [F.desc("n"), F.asc("user_id")])
 
 
-def approx_distinct_reviewers(reviews: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct users per business (HyperLogLog++, relative standard error rsd)."""
+def approx_distinct_reviewers(reviews: DataFrame, log2_buckets: int = 12) -> DataFrame:
+    """Estimated distinct users per business (HyperLogLog sketch; exact for a few users, and
+    within a few percent for many)."""
     return reviews.groupBy("business_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("users"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log2_buckets)).cast("bigint").alias("users"))
 
 
 def approx_rating_median(reviews: DataFrame, accuracy: int = 1_000) -> DataFrame:

@@ -21,7 +21,8 @@ def _lexicon(spark, base_dir):
 
 
 def _posts_stream(spark, base_dir) -> DataFrame:
-    return jobs.read_posts_stream(spark, base_dir, glob="posts.parquet")
+    # As a pattern, the path works for a single file and for a folder of part files alike.
+    return jobs.read_posts_stream(spark, f"{base_dir}/posts.parque[t]")
 
 
 def score_posts(spark: SparkSession, base_dir: str) -> DataFrame:

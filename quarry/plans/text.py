@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import text as ops
 from quarry.session import table
+from quarry.sources.sinks import write_key_values, write_lines
 from quarry.sources.text import lexicon, stop_words, word_list_entries
 
 
@@ -170,10 +171,17 @@ LEXICON_HITS_SQL = (
     f"JOIN ({_LEXICON_SQL}) AS l ON t.token = l.word")
 
 
-def sentiment_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Positive and negative lexicon hits over all cleaned tokens."""
+def sentiment_totals(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Positive and negative lexicon hits over all cleaned tokens.
+
+    With ``out_dir``, also written there as text, one tab-separated polarity and count per
+    line; the folder must not exist yet.
+    """
     lex = lexicon(_word_lists(spark, base_dir))
-    return ops.sentiment_totals(_book_lines(spark, base_dir), lex)
+    totals = ops.sentiment_totals(_book_lines(spark, base_dir), lex)
+    if out_dir:
+        write_key_values(totals, out_dir, "polarity", "n")
+    return totals
 
 
 SENTIMENT_TOTALS_SQL = (
@@ -194,11 +202,18 @@ SENTIMENT_BY_FILE_SQL = (
 
 # --- part of speech -----------------------------------------------------------------------
 
-def pos_by_length(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Part-of-speech tag distribution per token length over dictionary words of 5+ letters."""
+def pos_by_length(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Part-of-speech tag distribution per token length over dictionary words of 5+ letters.
+
+    With ``out_dir``, the report is also written there, one formatted line per length; the
+    folder must not exist yet.
+    """
     from quarry.sources.text import pos_dictionary
     dictionary = pos_dictionary(table(spark, base_dir, "pos_entries"))
-    return ops.pos_by_length(_book_lines(spark, base_dir), dictionary)
+    profile = ops.pos_by_length(_book_lines(spark, base_dir), dictionary)
+    if out_dir:
+        write_lines(ops.pos_report(profile), out_dir)
+    return profile
 
 
 _POS_COLUMNS = [("N", "noun"), ("p", "plural"), ("h", "noun_phrase"), ("V", "verb_participle"),

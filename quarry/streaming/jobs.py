@@ -19,13 +19,10 @@ WINDOW_SCHEMA = ("window_end timestamp, total bigint, positive bigint, negative
                  "neutral bigint, window_start timestamp")
 
 
-def read_posts_stream(spark: SparkSession, folder: str, glob: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Messages arriving as Parquet files in ``folder`` (optionally only files matching
-    ``glob``), read as a stream in file arrival order."""
+def read_posts_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Messages arriving as Parquet files in ``folder`` (a folder, or a pattern of files and
+    folders), read as a stream in file arrival order."""
     reader = spark.readStream.schema(POSTS_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

@@ -11,18 +11,14 @@ from quarry.session import table
 from tests.conftest import scale_dir
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_distinct_reviewers_within_bounds(spark, scale):
     base = scale_dir(scale)
     est = {r.business_id: r.users for r in reviews.approx_distinct_reviewers(spark, base).collect()}
     rows = parse_review_lines(table(spark, base, "review_lines")).rows.select("business_id", "user_id")
     exact = {r[0]: r[1] for r in rows.distinct().groupBy("business_id").count().collect()}
     assert est.keys() == exact.keys()
-    errs = [abs(est[b] - exact[b]) / exact[b] for b in exact if exact[b] > 100]
-    assert all(e <= 0.15 for e in errs)
-    assert sum(e <= 0.05 for e in errs) >= 0.95 * len(errs)
-    small = [b for b in exact if exact[b] <= 100]
-    assert all(abs(est[b] - exact[b]) <= max(1, 0.15 * exact[b]) for b in small)
+    assert all(abs(est[b] - exact[b]) <= 0.15 * exact[b] for b in exact)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

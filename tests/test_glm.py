@@ -5,7 +5,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
+from quarry.operators import forecast as ops
 from quarry.operators.glm import SqrtPoissonRegression
 from quarry.plans import forecast as plans
 from tests.conftest import scale_dir
@@ -71,15 +74,29 @@ def test_more_penalty_never_raises_the_optimum(spark):
 
 
 def test_batched_fits_equal_single_fits(spark):
-    from pyspark.sql import functions as F
-
-    from quarry.operators import forecast as ops
     from quarry.operators.glm import fit_many
     train, _ = plans.model_frames(spark, scale_dir("sf0.01"))
-    data = train.withColumn("fold", ops.fold_column(ops.WEEK_KEYS, 5, ops.SEED))
+    data = ops.with_folds(train, 5, ops.SEED)
     grid = [{"maxIter": 10, "regParam": 0.6}, {"maxIter": 10, "regParam": 0.0}]
     fits = fit_many(data, "city", grid, 5)
     for (city, p), model in fits.models.items():
         single = SqrtPoissonRegression(**grid[p]).fit(train.where(F.col("city") == city))
         assert np.allclose(model.coefficients, single.coefficients, rtol=1e-6, atol=1e-12)
         assert abs(model.intercept - single.intercept) <= 1e-6 * (1 + abs(single.intercept))
+
+
+def test_short_histories_are_tuned(spark):
+    train, _ = plans.model_frames(spark, scale_dir("sf0.01"))
+    cities = [r[0] for r in train.select("city").distinct().orderBy("city").collect()]
+    ranked = train.withColumn("n", F.row_number().over(Window.partitionBy("city").orderBy("week_start_epoch")))
+    for weeks in (8, 2, 1):
+        short = ranked.where((F.col("city") != cities[0]) | (F.col("n") <= weeks)).drop("n")
+        folds = {r[0]: r[1] for r in ops.with_folds(short, 5, ops.SEED).groupBy("city").agg(
+            F.count_distinct("fold")).collect()}
+        assert folds[cities[0]] == min(5, max(2, weeks)) and folds[cities[1]] == 5
+        grid = {"maxIter": [8], "regParam": [0.1, 0.3]}
+        tuned = ops.tune_glm_all_groups(short, grid=grid)
+        assert [t.group for t in tuned] == cities
+        assert all(np.isfinite(t.cv_mae).all() for t in tuned)
+        one = ops.tune(short.where(F.col("city") == cities[0]), "forest", grid={"maxDepth": [2], "maxBins": [8]})
+        assert np.isfinite(one.cv_mae).all()

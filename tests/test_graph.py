@@ -117,7 +117,7 @@ def test_hot_vertices_are_salted_and_results_unchanged(spark):
     # A made-up star: vertex 1 follows and is followed by many others.
     star = [(1, i) for i in range(2, 400)] + [(i, 1) for i in range(2, 200)] + [(500, 501), (501, 502)]
     edges = edge_frame(spark, star)
-    assert g._hot_vertices(edges.groupBy("src").agg(g.F.count(g.F.lit(1)).alias("n")), "src", "n", 8) == [1]
+    assert g._hot_vertices(edges.groupBy("src").agg(g.F.count(g.F.lit(1)).alias("n")), "src", "n", 8) == ([1], 6)
     got = {r.id: r.rank for r in g.pagerank(edges).collect()}
     want = brute_pagerank(star)
     assert max(abs(got[k] - want[k]) for k in want) < 1e-12
