@@ -10,6 +10,10 @@ Windows of ``length`` bytes are compared in three steps:
    Their Burrows-Wheeler transforms are merged by refining the interleave of their suffixes
    two bytes per round; places that no round tells apart form the repeated intervals.
 
+An anchor can stand in a large share of all documents, each time in other surroundings.  The
+windows of such a crowded anchor are compared one by one instead, by 128-bit hashes, so they
+spread over many tasks and none of them is held in memory.
+
 Texts are only moved to meet the places found in them, and are compressed on the way.
 """
 
@@ -25,10 +29,11 @@ from pyspark.sql import functions as F
 from quarry.session import work_dir
 
 RUNS = "anchor bigint, content bigint, doc_id bigint, start int, windows int"
-PIECES = "anchor bigint, doc_id bigint, start int, piece binary"
+PIECES = "anchor bigint, doc_id bigint, start int, piece binary, single boolean"
 PLACES = "doc_id bigint, start int, windows int"
 CLEANED = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
 BATCH_BYTES = 1 << 16  # small enough for the merge to stay in a processor's cache
+CROWDED = 20_000  # runs of one anchor beyond which its windows are compared one by one
 SEED = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -119,7 +124,7 @@ def repeated_places(pieces: list[bytes], length: int) -> list[tuple[int, int, in
 
 def _batches(rows: list[tuple], schema: str):
     """One record batch of rows in the order of a schema string; nothing for no rows."""
-    kinds = {"bigint": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+    kinds = {"bigint": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "boolean": pa.bool_()}
     fields = [f.split() for f in schema.split(", ")]
     if rows:
         yield pa.record_batch([pa.array(c, kinds[k]) for c, (_, k) in zip(zip(*rows), fields)],
@@ -168,25 +173,45 @@ def _with_places(docs: DataFrame, places: DataFrame, how: str) -> DataFrame:
     return _packed(docs).join(lists, F.col("doc_id").eqNullSafe(F.col("place_id")), how).select("doc_id", "packed", "places")
 
 
+def _single_windows(doc_id: int, start: int, piece: bytes, length: int) -> list[tuple]:
+    """One row per window of a run, holding a hash of the window instead of its bytes."""
+    hashes = [xxhash.xxh3_128_digest(piece[i:i + length]) for i in range(len(piece) - length + 1)]
+    return [(int.from_bytes(h[:8], "little", signed=True), doc_id, start + i, h, True) for i, h in enumerate(hashes)]
+
+
 def partly_repeated(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """Places of repeated windows among ``runs`` (doc_id, anchor, start, windows)."""
+    """Places of repeated windows among ``runs`` (doc_id, anchor, start, windows, crowded)."""
 
     def cut(batches):
         opener = zstandard.ZstdDecompressor()
         for doc_id, packed, places in _rows(batches):
-            text = opener.decompress(packed)
-            yield from _batches([(p["anchor"], doc_id, p["start"], text[p["start"]:p["start"] + p["windows"] + length - 1])
-                                 for p in places], PIECES)
+            text, rows = opener.decompress(packed), []
+            for p in places:
+                piece = text[p["start"]:p["start"] + p["windows"] + length - 1]
+                rows += (_single_windows(doc_id, p["start"], piece, length) if p["crowded"]
+                         else [(p["anchor"], doc_id, p["start"], piece, False)])
+            yield from _batches(rows, PIECES)
 
     def merge(batches):
-        held, size, last = [], 0, None
+        held, size, last, seen, again = [], 0, None, set(), []
         for row in _rows(batches):
             # Windows are equal only under one anchor, so a batch may end wherever an anchor does.
-            if row[0] != last and size >= BATCH_BYTES:
-                yield from _batches(places(held), PLACES)
-                held, size = [], 0
-            held.append(row)
-            size, last = size + len(row[3]), row[0]
+            if row[0] != last:
+                last, seen = row[0], set()
+                if size >= BATCH_BYTES:
+                    yield from _batches(places(held), PLACES)
+                    held, size = [], 0
+            if not row[4]:
+                held.append(row)
+                size += len(row[3])
+            elif row[3] in seen:
+                again.append((row[1], row[2], 1))
+                if len(again) == 10_000:
+                    yield from _batches(again, PLACES)
+                    again = []
+            else:
+                seen.add(row[3])
+        yield from _batches(again, PLACES)
         if held:
             yield from _batches(places(held), PLACES)
 
@@ -197,7 +222,7 @@ def partly_repeated(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     return (pieces.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start").mapInArrow(merge, PLACES))
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, gram: int = 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, gram: int = 20, crowded: int = CROWDED) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for every row of ``docs`` (doc_id, text).
 
     Removes each byte covered by a string of ``length`` bytes that also starts earlier: in a
@@ -208,7 +233,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, gram: int = 20) -> DataFr
     A null text is empty.  Rows that repeat doc_id and text are one document and are treated
     alike; rows that share only the doc_id are cut wherever one of them repeats something.
     A null doc_id comes before all others.  Other columns are ignored; an empty table gives
-    an empty result.
+    an empty result.  ``crowded`` only changes how the work spreads, never the result.
     """
     if length % 2 or not 0 < gram <= length:
         raise ValueError("length must be even and not shorter than gram")
@@ -219,9 +244,10 @@ def remove_repeats(docs: DataFrame, length: int = 100, gram: int = 20) -> DataFr
     same_content = Window.partitionBy("anchor", "content").orderBy("doc_id", "start")
     judged = (find_runs(docs, length, gram)
               .withColumns({"copy": F.rank().over(same_content) > 1,
-                            "mixed": F.min("content").over(same_anchor) != F.max("content").over(same_anchor)})
+                            "mixed": F.min("content").over(same_anchor) != F.max("content").over(same_anchor),
+                            "crowded": F.count(F.lit(1)).over(same_anchor) > crowded})
               .where("copy OR mixed"))
-    judged.select("anchor", "doc_id", "start", "windows", "copy").write.parquet(f"{root}/runs")
+    judged.select("anchor", "doc_id", "start", "windows", "copy", "crowded").write.parquet(f"{root}/runs")
     runs = spark.read.parquet(f"{root}/runs")
     partly_repeated(docs, runs.where("NOT copy").drop("copy"), length).write.parquet(f"{root}/places")
     places = runs.where("copy").select("doc_id", "start", "windows").unionByName(spark.read.parquet(f"{root}/places"))
