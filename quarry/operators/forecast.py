@@ -118,6 +118,27 @@ def peak_weeks(counts: DataFrame) -> DataFrame:
                       F.col("best.total_cases").cast("int").alias("peak_cases"))
 
 
+def lag_correlations(weeks: DataFrame, counts: DataFrame, measures: list[str] = CLIMATE_MEASURES,
+                     max_lag: int = 12) -> DataFrame:
+    """(city, measure, lag_weeks, pairs, correlation) of weekly measures with later case counts.
+
+    Repeated weeks count once.  Missing, NaN and infinite measures form no pair.  The
+    correlation is null where either side is constant.
+    """
+    weeks = weeks.select(*WEEK_KEYS, "week_start_date", *measures).distinct()
+    later = (weeks.join(counts, WEEK_KEYS).where("total_cases IS NOT NULL")
+             .select("city", "week_start_date", F.col("total_cases").cast("double").alias("cases"),
+                     F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag_weeks")))
+    earlier = later.select("city", "cases", "lag_weeks", F.date_sub("week_start_date", F.col("lag_weeks") * 7)
+                           .alias("week_start_date"))
+    pairs = (earlier.join(weeks.drop("year", "weekofyear"), ["city", "week_start_date"])
+             .unpivot(["city", "lag_weeks", "cases"], measures, "measure", "value")
+             .where(F.abs("value") < float("inf")))  # also drops null and NaN
+    varied = (F.min("value") < F.max("value")) & (F.min("cases") < F.max("cases"))
+    return pairs.groupBy("city", "measure", "lag_weeks").agg(
+        F.count(F.lit(1)).alias("pairs"), F.when(varied, F.corr("value", "cases")).alias("correlation"))
+
+
 # --- models -------------------------------------------------------------------------------
 
 def poisson_sqrt_glm(**params) -> SqrtPoissonRegression:

@@ -10,7 +10,7 @@ vertex that everybody follows costs one partial row per task.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import top_k
@@ -199,3 +199,45 @@ def connected_components(edges: DataFrame) -> DataFrame:
         step += 1
     return vertices(edges).join(links.withColumnRenamed("hi", "id"), "id", "left").select(
         "id", F.coalesce("lo", "id").alias("component"))
+
+
+def suggest_follows(edges: DataFrame, k: int = 10) -> DataFrame:
+    """(id, rank, suggested, shared): the k accounts most followed by those whom ``id`` follows.
+
+    ``edges`` are distinct and without self-loops.  Ties go to the smaller id.  Paths are
+    counted before the shuffle, and each task keeps k candidates per user.
+    """
+    first = edges.select(F.col("src").alias("id"), F.col("dst").alias("via"))
+    second = edges.select(F.col("src").alias("via"), F.col("dst").alias("suggested"))
+    shared = (first.join(second, "via").where("id <> suggested")
+              .groupBy("id", "suggested").agg(F.count(F.lit(1)).alias("shared")))
+    followed = edges.select(F.col("src").alias("id"), F.col("dst").alias("suggested"))
+    order = Window.partitionBy("id").orderBy(F.desc("shared"), F.asc("suggested"))
+    return (shared.join(followed, ["id", "suggested"], "left_anti").withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= k).select("id", "rank", "suggested", "shared"))
+
+
+def triangles(edges: DataFrame) -> DataFrame:
+    """(id, neighbours, triangles, clustering) of every vertex, directions ignored.
+
+    Every link points from the vertex with fewer neighbours to the one with more, and pairs
+    are only formed among the links leaving a vertex.  A vertex linked to everybody thus
+    forms few pairs, and the total stays below the number of links times its square root.
+    """
+    root = work_dir(edges.sparkSession, "triangles")
+    links, _ = _materialize(edges.where("src <> dst").select(
+        F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct(), f"{root}/links")
+    counts, _ = _materialize(links.select(F.explode(F.array("a", "b")).alias("id"))
+                             .groupBy("id").agg(F.count(F.lit(1)).alias("neighbours")), f"{root}/neighbours")
+    ends = [counts.select(F.col("id").alias(c), F.struct("neighbours", "id").alias(f"{c}_size")) for c in "ab"]
+    upward, _ = _materialize(links.join(ends[0], "a").join(ends[1], "b").select(
+        F.least("a_size", "b_size").alias("low"), F.greatest("a_size", "b_size").alias("high")), f"{root}/upward")
+    pairs = (upward.select("low", F.col("high").alias("x")).join(upward.select("low", F.col("high").alias("y")), "low")
+             .where("x < y"))
+    closed = pairs.join(upward.select(F.col("low").alias("x"), F.col("high").alias("y")), ["x", "y"])
+    found = (closed.select(F.explode(F.array("low.id", "x.id", "y.id")).alias("id"))
+             .groupBy("id").agg(F.count(F.lit(1)).alias("triangles")))
+    possible = F.col("neighbours") * (F.col("neighbours") - 1) / 2
+    return counts.join(found, "id", "left").select(
+        "id", "neighbours", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles"),
+        F.when(F.col("neighbours") > 1, F.coalesce("triangles", F.lit(0)) / possible).alias("clustering"))

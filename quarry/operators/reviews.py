@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.records import last_token, plain_number, split_categories, two_decimals
+from quarry.functions.records import (last_token, parse_rating, plain_number, split_categories, strip_trailing_cr,
+                                      two_decimals)
 from quarry.operators.ranking import rank_all, top_k
+from quarry.sources.delimited import Parsed, caret_fields, evaluate_once
 
 
 def valid(reviews: DataFrame) -> DataFrame:
@@ -162,3 +164,50 @@ def category_review_counts(reviews: DataFrame, businesses: DataFrame) -> DataFra
     cats = (businesses.select("business_id", F.explode(split_categories("categories")).alias("category"))
             .distinct())
     return _rollup(_per_business(reviews), cats, "category")
+
+
+def rating_histogram(reviews: DataFrame) -> DataFrame:
+    """Readable ratings per business and half star (each rating counts at the half star at or below it)."""
+    half_star = F.col("stars") - F.col("stars") % F.lit(0.5)
+    return valid(reviews).groupBy("business_id", half_star.alias("half_star")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def catalog_lines(lines: DataFrame) -> Parsed:
+    """Businesses whose id and address are given; categories may be empty or left out, and
+    nothing but empty fields may follow them.  Other lines are set aside with a reason."""
+    cut = evaluate_once(lines, ["line_id"], [F.split(strip_trailing_cr("line"), r"\^").alias("f")])
+    extra = F.exists(F.slice("f", 4, F.greatest(F.size("f") - 3, F.lit(0))), lambda x: x != "")
+    checked = evaluate_once(cut, ["line_id"], [
+        F.get("f", F.lit(0)).alias("business_id"), F.get("f", F.lit(1)).alias("full_address"),
+        F.coalesce(F.get("f", F.lit(2)), F.lit("")).alias("categories"),
+        F.when(F.get("f", F.lit(0)) == "", "no business id")
+        .when(F.coalesce(F.get("f", F.lit(1)), F.lit("")) == "", "no address")
+        .when(extra, "text after the categories").alias("reason")])
+    return Parsed(checked.where("reason IS NULL").drop("reason"),
+                  checked.where("reason IS NOT NULL").select("line_id", "reason"))
+
+
+def rated_lines(lines: DataFrame) -> Parsed:
+    """Review lines of four fields with a readable rating: (line_id, fields, business_id, stars)."""
+    cut = evaluate_once(caret_fields(lines), ["line_id", "fields"], [
+        F.get("fields", F.lit(2)).alias("business_id"), parse_rating(F.get("fields", F.lit(3))).alias("stars")])
+    four = F.size("fields") == 4
+    good = four & F.col("stars").isNotNull()
+    reason = F.when(four, "unreadable rating").otherwise(
+        F.format_string("expected 4 fields, found %d", F.size("fields")))
+    return Parsed(cut.where(good), cut.where(~good).select("line_id", reason.alias("reason")))
+
+
+def business_catalog(businesses: DataFrame, rated: DataFrame) -> DataFrame:
+    """One row per business id: its latest address and categories, and its distinct reviews.
+
+    Repeated review lines are dropped by all their fields, so a business with very many
+    reviews spreads over all tasks, and its counts are combined before they meet again.
+    """
+    latest = businesses.groupBy("business_id").agg(
+        F.max_by(F.struct("full_address", "categories"), "line_id").alias("last"))
+    ratings = (rated.select("fields", "business_id", "stars").distinct()
+               .groupBy("business_id").agg(F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("avg_rating")))
+    return latest.join(ratings, "business_id", "left").select(
+        "business_id", "last.full_address", F.array_distinct(split_categories("last.categories")).alias("categories"),
+        F.coalesce("reviews", F.lit(0)).cast("bigint").alias("reviews"), "avg_rating")

@@ -9,7 +9,7 @@ vocabulary, and the side table is broadcast only after a size check.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import text as tok
@@ -69,6 +69,27 @@ def top_words(df: DataFrame, text_col: str = "line", k: int = 20, tokenizer="cle
     return top_k(counts, k, [F.desc("n"), F.asc("word")])
 
 
+def top_words_by(df: DataFrame, group: str, text_col: str = "line", k: int = 20, tokenizer="clean") -> DataFrame:
+    """The k most frequent tokens of every ``group``, by count descending, then word ascending.
+
+    Each task keeps k words per group before the shuffle, so a group with a huge vocabulary
+    does not land in one task.
+    """
+    order = Window.partitionBy(group).orderBy(F.desc("n"), F.asc("word"))
+    ranked = word_count(df, text_col, tokenizer, by=(group,)).withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select(group, "rank", "word", "n")
+
+
+def word_index(df: DataFrame, doc_col: str, text_col: str = "line", tokenizer="clean") -> DataFrame:
+    """(word, ``doc_col``, n, files, weight): where every word occurs, how often, in how many
+    documents, and its relevance n * ln(documents / files)."""
+    total = df.select(doc_col).distinct().count()
+    counts = word_count(df, text_col, tokenizer, by=(doc_col,))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    return counts.join(spread, "word").select(
+        "word", doc_col, "n", "files", (F.col("n") * F.log(F.lit(float(total)) / F.col("files"))).alias("weight"))
+
+
 def word_frequencies(df: DataFrame, text_col: str = "line", tokenizer="words") -> DataFrame:
     """The whole vocabulary ranked by count descending, then word descending."""
     counts = word_count(df, text_col, tokenizer)

@@ -24,6 +24,8 @@ JOBS = {
     "sentiment_by_file": text.sentiment_by_file,
     "pos_by_length": text.pos_by_length,
     "pos_report_lines": text.pos_report_lines,
+    "search_index": text.search_index,
+    "top_words_per_file": text.top_words_per_file,
     # reviews and businesses
     "review_rows": reviews.review_rows,
     "business_rows": reviews.business_rows,
@@ -45,6 +47,8 @@ JOBS = {
     "approx_rating_median": reviews.approx_rating_median,
     "mean_rating_by_postal_code": reviews.mean_rating_by_postal_code,
     "category_review_counts": reviews.category_review_counts,
+    "publish_business_catalog": reviews.publish_business_catalog,
+    "review_rating_histogram": reviews.review_rating_histogram,
     # mixed records
     "mixed_record_fields": records.mixed_record_fields,
     "rejected_mixed_records": records.rejected_mixed_records,
@@ -59,6 +63,7 @@ JOBS = {
     "pca_features": forecast.pca_features,
     "split_train_test": forecast.split_train_test,
     "peak_week_per_city": forecast.peak_week_per_city,
+    "climate_lag_correlation": forecast.climate_lag_correlation,
     "fit_poisson_glm": forecast.fit_poisson_glm,
     "fit_forest": forecast.fit_forest,
     "tune_glm_cv": forecast.tune_glm_cv,
@@ -74,6 +79,7 @@ JOBS = {
     "windowed_sentiment_watermark": streams.windowed_sentiment_watermark,
     "stream_sentiment_totals": streams.stream_sentiment_totals,
     "stream_topic_filter": streams.stream_topic_filter,
+    "sentiment_by_user": streams.sentiment_by_user,
     # graph
     "read_edges": graph.read_edges,
     "rejected_edge_lines": graph.rejected_edge_lines,
@@ -81,6 +87,8 @@ JOBS = {
     "top_followed": graph.top_followed,
     "pagerank": graph.pagerank,
     "connected_components": graph.connected_components,
+    "triangle_counts": graph.triangle_counts,
+    "recommend_follows": graph.recommend_follows,
     # ingestion and output
     "ingest_bz2_corpus": io.ingest_bz2_corpus,
     "ingest_zip_corpus": io.ingest_zip_corpus,

@@ -82,6 +82,11 @@ def peak_week_per_city(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.peak_weeks(table(spark, base_dir, "case_counts"))
 
 
+def climate_lag_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per city, how each measure goes with the case counts of 0 to 12 weeks later."""
+    return ops.lag_correlations(table(spark, base_dir, "climate_train"), table(spark, base_dir, "case_counts"))
+
+
 def _predictions(model, test: DataFrame) -> DataFrame:
     return model.transform(test).select(*WEEK_KEYS, F.col("prediction").cast("double"))
 
@@ -202,3 +207,11 @@ PEAK_WEEKS_SQL = (
     "SELECT city, year, CAST(sum(total_cases) AS BIGINT) AS total, "
     "CAST(arg_max(weekofyear, total_cases * 1000 - weekofyear) AS INTEGER) AS peak_weekofyear, "
     "CAST(max(total_cases) AS INTEGER) AS peak_cases FROM case_counts GROUP BY city, year")
+LAG_CORRELATIONS_SQL = (
+    "WITH w AS (SELECT DISTINCT * FROM climate_train), c AS (SELECT city, week_start_date, total_cases FROM w "
+    "JOIN case_counts USING (city, year, weekofyear)), v AS (SELECT city, week_start_date, unnest(["
+    + ", ".join(f"'{m}'" for m in CLIMATE_MEASURES) + "]) AS measure, unnest([" + ", ".join(CLIMATE_MEASURES)
+    + "]) AS value FROM w) SELECT c.city, measure, CAST(lag AS INTEGER) AS lag_weeks, count(*) AS pairs, "
+    "CASE WHEN min(value) < max(value) AND min(total_cases) < max(total_cases) THEN corr(value, total_cases) END "
+    "AS correlation FROM c, range(13) AS r(lag), v WHERE v.city = c.city AND isfinite(value) "
+    "AND v.week_start_date = c.week_start_date - CAST(7 * lag AS INTEGER) GROUP BY 1, 2, 3")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import reviews as ops
-from quarry.session import table
+from quarry.session import table, work_dir
 from quarry.sources.delimited import caret_fields, parse_business_lines, parse_review_lines
 from quarry.sources.sinks import write_key_values, write_lines
 
@@ -138,6 +138,30 @@ def category_review_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.category_review_counts(_reviews(spark, base_dir), _businesses(spark, base_dir))
 
 
+def review_rating_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readable ratings of every business per half star."""
+    return ops.rating_histogram(_reviews(spark, base_dir))
+
+
+def publish_business_catalog(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One clean record per business with its latest address, categories and rating summary.
+
+    Writes three tables into a new folder: ``catalog``, ``rejected_lines`` (table, line_id,
+    reason) and ``unknown_businesses`` (line_id of readable reviews without a business).
+    """
+    root = out_dir or work_dir(spark, "business-catalog")
+    businesses = ops.catalog_lines(table(spark, base_dir, "business_lines"))
+    rated = ops.rated_lines(table(spark, base_dir, "review_lines"))
+    ops.business_catalog(businesses.rows, rated.rows).write.mode("errorifexists").parquet(f"{root}/catalog")
+    catalog = spark.read.parquet(f"{root}/catalog")
+    rejected = ops.union_all(*[part.select(F.lit(name).alias("table"), "line_id", "reason") for name, part in (
+        ("business_lines", businesses.rejected), ("review_lines", rated.rejected))])
+    rejected.write.mode("errorifexists").parquet(f"{root}/rejected_lines")
+    (rated.rows.join(catalog.select("business_id"), "business_id", "left_anti").select("line_id")
+     .write.mode("errorifexists").parquet(f"{root}/unknown_businesses"))
+    return catalog
+
+
 # --- The same results in DuckDB SQL ------------------------------------------------------
 
 _CUT = r"list_filter(string_split(regexp_replace(line, '\r$', ''), '^'), lambda s: s <> '')"
@@ -208,3 +232,16 @@ REJECTED_REVIEW_LINES_SQL = (
 REJECTED_BUSINESS_LINES_SQL = (
     f"SELECT line_id, printf('expected 3 fields, found %d', len(f)) AS reason "
     f"FROM (SELECT line_id, {_CUT} AS f FROM business_lines) WHERE len(f) <> 3")
+RATING_HISTOGRAM_SQL = (f"SELECT business_id, floor(stars * 2) / 2 AS half_star, count(*) AS n "
+                        f"FROM {_VALID} GROUP BY 1, 2")
+_LATEST_BUSINESSES = (
+    r"(SELECT f[1] AS business_id, arg_max(f[2], line_id) AS full_address, arg_max(coalesce(f[3], ''), line_id) "
+    r"AS categories FROM (SELECT line_id, string_split(regexp_replace(line, '\r$', ''), '^') AS f FROM business_lines) "
+    r"WHERE f[1] <> '' AND coalesce(f[2], '') <> '' AND len(list_filter(f[4:], lambda s: s <> '')) = 0 GROUP BY 1)")
+BUSINESS_CATALOG_SQL = (
+    f"SELECT b.business_id, full_address, list_filter(c, lambda s, i: s <> '' AND list_position(c, s) = i) "
+    f"AS categories, coalesce(n, 0) AS reviews, avg_rating FROM (SELECT *, list_transform(string_split(categories, "
+    f"', '), lambda s: regexp_replace(s, '^\\s+|\\s+$', '', 'g')) AS c FROM {_LATEST_BUSINESSES}) AS b LEFT JOIN "
+    f"(SELECT f[3] AS business_id, count(*) AS n, avg({_RATING}) AS avg_rating FROM "
+    f"(SELECT DISTINCT {_CUT} AS f FROM review_lines) WHERE len(f) = 4 AND {_RATING} IS NOT NULL GROUP BY 1) AS r "
+    f"ON b.business_id = r.business_id")

@@ -71,6 +71,15 @@ def stream_sentiment_totals(spark: SparkSession, base_dir: str, out_dir: str | N
     return spark.read.parquet(f"{root}/out")
 
 
+def sentiment_by_user(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Running totals of on-topic messages per user and sentiment over the whole stream."""
+    root = out_dir or work_dir(spark, "user-sentiment")
+    pos, neg = _lexicon(spark, base_dir)
+    jobs.running_totals(_posts_stream(spark, base_dir), pos, neg, TOPIC,
+                        f"{root}/out", f"{root}/checkpoint", by=("user_name",))
+    return spark.read.parquet(f"{root}/out")
+
+
 def stream_topic_filter(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """On-topic messages appended from the stream to a table, columns unchanged."""
     root = out_dir or work_dir(spark, "topic-filter")
@@ -106,5 +115,6 @@ SLIDING_WINDOW_COUNTS_SQL = (
     f"(SELECT *, unnest([time_bucket(INTERVAL 10 MINUTE, ts) - INTERVAL (10 * k) MINUTE "
     f"FOR k IN range(6)]) AS w FROM {_LABELLED}) GROUP BY w")
 TOPIC_SENTIMENT_TOTALS_SQL = f"SELECT sentiment, count(*) AS n FROM {_TOPIC} GROUP BY sentiment"
+USER_SENTIMENT_SQL = f"SELECT user_name, sentiment, count(*) AS n FROM {_TOPIC} GROUP BY user_name, sentiment"
 TOPIC_MESSAGES_SQL = (f"SELECT message_id, ts, user_name, lang, text FROM posts "
                       f"WHERE contains(lower(text), '{TOPIC}')")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import text as ops
-from quarry.session import table
+from quarry.session import table, work_dir
 from quarry.sources.sinks import write_key_values, write_lines
 from quarry.sources.text import lexicon, stop_words, word_list_entries
 
@@ -120,6 +120,35 @@ TOP_WORDS_SQL = (
     f"FROM ({_count_sql(_CLEAN)}) AS c ORDER BY n DESC, word LIMIT 20")
 
 
+def top_words_per_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 most frequent cleaned tokens of every book file with their rank."""
+    return ops.top_words_by(_book_lines(spark, base_dir), "file_name", "line", 20, "clean")
+
+
+_FILE_COUNTS = (f"(SELECT file_name, word, count(*) AS n FROM "
+                f"(SELECT file_name, unnest({_CLEAN}) AS word FROM book_lines) GROUP BY file_name, word)")
+TOP_WORDS_PER_FILE_SQL = (
+    f"SELECT file_name, CAST(row_number() OVER (PARTITION BY file_name ORDER BY n DESC, word) AS INTEGER) AS rank, "
+    f"word, n FROM {_FILE_COUNTS} QUALIFY rank <= 20")
+
+
+def search_index(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The word index of the book corpus, stored sorted by word.
+
+    A filter on ``word`` reads only the files and row groups whose range holds it; order the
+    result by ``weight`` descending to list the most relevant books first.
+    """
+    path = f"{out_dir or work_dir(spark, 'word-index')}/index"
+    index = ops.word_index(_book_lines(spark, base_dir), "file_name")
+    index.orderBy("word", "file_name").write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+WORD_INDEX_SQL = (
+    f"SELECT word, file_name, n, files, n * ln(CAST((SELECT count(DISTINCT file_name) FROM book_lines) AS DOUBLE) "
+    f"/ files) AS weight FROM (SELECT *, count(*) OVER (PARTITION BY word) AS files FROM {_FILE_COUNTS})")
+
+
 def word_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole apostrophe-word vocabulary ranked by count, ties by word descending."""
     return ops.word_frequencies(_book_lines(spark, base_dir), "line", "words")

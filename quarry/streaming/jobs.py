@@ -80,10 +80,12 @@ def _overwrite_table(path: str):
 
 
 def running_totals(stream: DataFrame, positive: list[str], negative: list[str], keyword: str,
-                   out_path: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
-    """Running count of on-topic messages per sentiment; each batch replaces the table."""
+                   out_path: str, checkpoint: str, trigger_once: bool = True,
+                   by: tuple[str, ...] = ()) -> StreamingQuery:
+    """Running count of on-topic messages per sentiment (and per ``by`` group); each batch
+    replaces the table."""
     scored = sent.score_messages(sent.on_topic(stream, keyword), positive, negative)
-    totals = sent.sentiment_totals(scored)
+    totals = sent.sentiment_totals(scored, by)
     writer = (totals.writeStream.outputMode("complete").foreachBatch(_overwrite_table(out_path))
               .option("checkpointLocation", checkpoint))
     return _run(writer, trigger_once)

@@ -33,16 +33,15 @@ def on_topic(df: DataFrame, keyword: str, text_col: str = "text") -> DataFrame:
     return df.where(F.lower(F.col(text_col)).contains(keyword.lower()))
 
 
-def _hits(tokens: Column, entries: list[str]) -> Column:
-    if not entries:
-        return F.lit(0)
-    return F.size(F.filter(tokens, lambda t: t.isin(*entries)))
+def score(text: Column, positive: list[str], negative: list[str]) -> Column:
+    """Positive minus negative lexicon hits among the cleaned tokens (0 for null text).
 
+    Tokens are cut once and added up in one pass over them.
+    """
+    def add(total, token):
+        return total + token.isin(positive).cast("int") - token.isin(negative).cast("int")
 
-def score(text: Column, positive: list[str], negative: list[str]) -> Column:
-    """Positive minus negative lexicon hits among the cleaned tokens (0 for null text)."""
-    tokens = F.coalesce(tokens_clean(text), F.array().cast("array<string>"))
-    return (_hits(tokens, positive) - _hits(tokens, negative)).cast("int")
+    return F.coalesce(F.aggregate(tokens_clean(text), F.lit(0), add), F.lit(0))
 
 
 def sentiment(score_col: Column) -> Column:
@@ -78,6 +77,6 @@ def windowed_sentiment(scored: DataFrame, length: str = "10 minutes", slide: str
                     "total", *SENTIMENTS))
 
 
-def sentiment_totals(scored: DataFrame) -> DataFrame:
-    """Messages per sentiment value."""
-    return scored.groupBy("sentiment").agg(F.count(F.lit(1)).alias("n"))
+def sentiment_totals(scored: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Messages per sentiment value (and per ``by`` group)."""
+    return scored.groupBy(*by, "sentiment").agg(F.count(F.lit(1)).alias("n"))
