@@ -83,6 +83,8 @@ def refine_interleave(text: np.ndarray, sizes: np.ndarray, length: int) -> tuple
     as a ring), and suffixes with equal beginnings share an interval number.  One round puts
     the current order through the stable sort by the two bytes before each suffix, which
     sorts the suffixes two bytes further to the left, and splits intervals that differ there.
+    A suffix alone in its interval repeats nothing, nor does any that continues into it, so it
+    is dropped: what comes back are the repeated intervals.
     """
     kind = np.int32 if len(text) < 1 << 31 else np.int64
     ends = np.cumsum(sizes)
@@ -96,9 +98,10 @@ def refine_interleave(text: np.ndarray, sizes: np.ndarray, length: int) -> tuple
         pair = before[order]
         move = np.argsort(pair, kind="stable")
         pair, interval, order = pair[move], interval[move], two[order[move]]
-        new = np.ones(len(text), dtype=bool)
-        new[1:] = (pair[1:] != pair[:-1]) | (interval[1:] != interval[:-1])
-        interval = np.cumsum(new, dtype=kind)
+        new = np.ones(len(order) + 1, dtype=bool)
+        new[1:-1] = (pair[1:] != pair[:-1]) | (interval[1:] != interval[:-1])
+        shared = ~(new[:-1] & new[1:])
+        order, interval = order[shared], np.cumsum(new[:-1], dtype=kind)[shared]
     return order, interval
 
 
@@ -113,6 +116,8 @@ def repeated_places(pieces: list[bytes], length: int) -> list[tuple[int, int, in
     owner = np.repeat(np.arange(len(pieces)), sizes)
     whole = order - begins[owner[order]] <= sizes[owner[order]] - length  # windows, not rings
     order, interval = order[whole], interval[whole]
+    if not len(order):
+        return []
     heads = np.flatnonzero(np.diff(interval, prepend=-1))
     first = np.repeat(np.minimum.reduceat(order, heads), np.diff(heads, append=len(order)))
     repeats = np.sort(order[order != first])
