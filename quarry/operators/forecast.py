@@ -170,8 +170,12 @@ def labelled(df: DataFrame, label: str = "total_cases") -> DataFrame:
     return df.withColumn("label", F.col(label).cast("double"))
 
 
-def stable_layout(df: DataFrame, partitions: int = 4) -> DataFrame:
-    """Fix the partitioning and row order by content, so seeded fits repeat exactly."""
+def stable_layout(df: DataFrame, partitions: int | None = None, partition_rows: int = 50_000) -> DataFrame:
+    """Fix the partitioning and row order by content, so seeded fits repeat exactly.
+
+    The number of partitions follows the number of rows (four at least) unless it is given.
+    """
+    partitions = partitions or max(4, -(-df.count() // partition_rows))
     order = [*WEEK_KEYS, "week_start_epoch", "label"]
     return df.repartition(partitions, *WEEK_KEYS).sortWithinPartitions(*order)
 

@@ -1,9 +1,9 @@
 """Compressed corpus ingestion: bz2, plain text and zip archives held as binary rows.
 
 Decoding runs in ``mapInPandas`` tasks (Python's ``bz2`` and ``zipfile``), one archive at a
-time, so archives are decoded in parallel across executors.  Each archive is checked
-completely before any of its lines is emitted (a damaged file is rejected whole), and lines
-leave the task in bounded batches.  Member names inside archives are data only: nothing is
+time, so archives are decoded in parallel across executors.  Lines leave the task in bounded
+batches while the archive is decoded; if it turns out to be damaged, a row with the reason
+follows, and all lines of that archive are dropped afterwards (it is rejected whole).  Member names inside archives are data only: nothing is
 read from or written to a path named inside an archive.
 
 For bz2 files that sit in a file system rather than in a table, ``spark.read.text`` over
@@ -53,11 +53,8 @@ def _bz2_chunks(data: bytes) -> Iterator[bytes]:
                 raise DamagedArchive(f"bz2 data is damaged: {exc}") from None
             if out:
                 yield out
-        rest = dec.unused_data
-        if rest:
-            view = memoryview(bytes(rest) + bytes(view[pos:]))
-            pos = 0
-        if pos >= len(view) and not rest:
+        pos -= len(dec.unused_data)
+        if pos >= len(view):
             return
 
 
@@ -84,11 +81,6 @@ def _text_lines(chunks: Iterator[bytes]) -> Iterator[str]:
         yield pending
 
 
-def _check(lines: Iterator[str]) -> None:
-    for _ in lines:
-        pass
-
-
 def _batched(rows: Iterator[dict], columns: list[str]) -> Iterator[pd.DataFrame]:
     batch = []
     for row in rows:
@@ -108,13 +100,11 @@ def _decode_text_files(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
             for aid, path, content in zip(frame["archive_id"], frame["path"], frame["content"]):
                 chunks = _bz2_chunks if path.endswith(".bz2") else _plain_chunks
                 try:
-                    _check(_text_lines(chunks(content)))
+                    for no, line in enumerate(_text_lines(chunks(content)), start=1):
+                        yield {"archive_id": aid, "path": path, "line_no": no, "line": line, "reason": None}
                 except DamagedArchive as exc:
                     yield {"archive_id": aid, "path": path, "line_no": None, "line": None,
                            "reason": str(exc)}
-                    continue
-                for no, line in enumerate(_text_lines(chunks(content)), start=1):
-                    yield {"archive_id": aid, "path": path, "line_no": no, "line": line, "reason": None}
 
     yield from _batched(rows(), columns)
 
@@ -134,18 +124,14 @@ def _unpack_zips(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for aid, content in zip(frame["archive_id"], frame["content"]):
                 try:
                     with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                        for info in members(zf):
-                            _check(member_lines(zf, info))
+                        for member_no, info in enumerate(members(zf), start=1):
+                            for no, line in enumerate(member_lines(zf, info), start=1):
+                                yield {"archive_id": aid, "member_no": member_no, "member": info.filename,
+                                       "line_no": no, "line": line, "reason": None}
                 except (DamagedArchive, zipfile.BadZipFile, OSError, EOFError,
                         NotImplementedError, RuntimeError) as exc:
                     yield {"archive_id": aid, "member_no": None, "member": None, "line_no": None, "line": None,
                            "reason": f"unreadable zip archive: {exc}"}
-                    continue
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    for member_no, info in enumerate(members(zf), start=1):
-                        for no, line in enumerate(member_lines(zf, info), start=1):
-                            yield {"archive_id": aid, "member_no": member_no, "member": info.filename,
-                                   "line_no": no, "line": line, "reason": None}
 
     yield from _batched(rows(), columns)
 
@@ -157,33 +143,46 @@ class Decoded(NamedTuple):
     rejected: DataFrame
 
 
-def decode_text_archives(archives: DataFrame) -> Parsed:
+def _whole_archives(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(lines of the archives that decoded completely, one row per archive that did not)."""
+    damaged = decoded.where("reason IS NOT NULL")
+    lines = decoded.where("reason IS NULL").drop("reason")
+    return lines.join(damaged.select("archive_id"), "archive_id", "left_anti"), damaged
+
+
+def _stored(decoded: DataFrame, folder: str | None) -> DataFrame:
+    """``decoded`` written to ``folder`` and read back, so that archives are decoded only once."""
+    if folder is None:
+        return decoded
+    decoded.write.mode("errorifexists").parquet(folder)
+    return decoded.sparkSession.read.parquet(folder)
+
+
+def decode_text_archives(archives: DataFrame, folder: str | None = None) -> Parsed:
     """Lines of ``.bz2`` and ``.txt`` archives: (archive_id, path, line_no, line).
 
     ``.zip`` archives are left to :func:`unpack_zip_archives`; any other suffix is rejected,
     as is a file that does not decode completely.  Rejections: (archive_id, path, reason).
+    With ``folder``, the decoded lines are kept there and serve both results.
     """
     path = F.col("path")
     known = path.endswith(".bz2") | path.endswith(".txt")
-    decoded = (archives.where(known).select("archive_id", "path", "content")
-               .mapInPandas(_decode_text_files, BZ2_SCHEMA))
-    lines = decoded.where(F.col("reason").isNull()).select("archive_id", "path", "line_no", "line")
+    decoded = _stored(archives.where(known).select("archive_id", "path", "content")
+                      .mapInPandas(_decode_text_files, BZ2_SCHEMA), folder)
+    lines, damaged = _whole_archives(decoded)
     unknown = archives.where(~known & ~path.endswith(".zip")).select(
         "archive_id", "path", F.lit("unknown format").alias("reason"))
-    damaged = decoded.where(F.col("reason").isNotNull()).select("archive_id", "path", "reason")
-    return Parsed(lines, unknown.unionByName(damaged))
+    return Parsed(lines, unknown.unionByName(damaged.select("archive_id", "path", "reason")))
 
 
-def unpack_zip_archives(archives: DataFrame) -> Parsed:
+def unpack_zip_archives(archives: DataFrame, folder: str | None = None) -> Parsed:
     """Lines of every file member of the ``.zip`` archives:
     (archive_id, member_no, member, line_no, line), member_no counting file members from 1
-    in archive order; unreadable archives are rejected whole."""
+    in archive order; unreadable archives are rejected whole.  With ``folder``, the unpacked
+    lines are kept there and serve both results."""
     zips = archives.where(F.col("path").endswith(".zip")).select("archive_id", "content")
-    unpacked = zips.mapInPandas(_unpack_zips, ZIP_SCHEMA)
-    lines = unpacked.where(F.col("reason").isNull()).select(
-        "archive_id", "member_no", "member", "line_no", "line")
-    rejected = unpacked.where(F.col("reason").isNotNull()).select("archive_id", "reason")
-    return Parsed(lines, rejected)
+    lines, damaged = _whole_archives(_stored(zips.mapInPandas(_unpack_zips, ZIP_SCHEMA), folder))
+    return Parsed(lines, damaged.select("archive_id", "reason"))
 
 
 def store_text(lines: DataFrame, dst: str, keys: list[str]) -> str:
@@ -200,10 +199,11 @@ def ingest_bz2(spark: SparkSession, archives: DataFrame, dst: str) -> Decoded:
     """Decode bz2 and plain-text archives into ``dst``.
 
     Writes ``dst/lines`` (Parquet with archive_id, path, line_no, line), ``dst/text`` (plain
-    text per archive) and ``dst/rejected`` (JSON list of rejected files with a reason).
+    text per archive) and ``dst/rejected`` (JSON list of rejected files with a reason);
+    ``dst/decoded`` holds what decoding gave, damaged files included.
     The input is only read.
     """
-    parsed = decode_text_archives(archives)
+    parsed = decode_text_archives(archives, f"{dst}/decoded")
     parsed.rows.write.mode("errorifexists").parquet(f"{dst}/lines")
     stored = spark.read.parquet(f"{dst}/lines")
     store_text(stored, f"{dst}/text", ["archive_id"])
@@ -214,7 +214,7 @@ def ingest_bz2(spark: SparkSession, archives: DataFrame, dst: str) -> Decoded:
 def ingest_zip(spark: SparkSession, archives: DataFrame, dst: str) -> Decoded:
     """Unpack zip archives into ``dst``: ``lines`` (Parquet), ``text`` (one folder per archive
     and member number) and ``rejected`` (JSON).  Member names are stored as a column only."""
-    parsed = unpack_zip_archives(archives)
+    parsed = unpack_zip_archives(archives, f"{dst}/decoded")
     parsed.rows.write.mode("errorifexists").parquet(f"{dst}/lines")
     stored = spark.read.parquet(f"{dst}/lines")
     store_text(stored, f"{dst}/text", ["archive_id", "member_no"])
