@@ -74,6 +74,7 @@ JOBS = {
     "forecast_training_mae": forecast.forecast_training_mae,
     # message stream
     "score_posts": streams.score_posts,
+    "learned_post_sentiment": streams.learned_post_sentiment,
     "windowed_sentiment_sliding": streams.windowed_sentiment_sliding,
     "stream_keyword_sentiment_windows": streams.stream_keyword_sentiment_windows,
     "windowed_sentiment_watermark": streams.windowed_sentiment_watermark,

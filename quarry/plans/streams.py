@@ -8,8 +8,12 @@ table read back as a batch DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quarry.functions.records import plain_decimal
+from quarry.operators.learned import label_texts, learn_sentiment
 from quarry.session import table, work_dir
+from quarry.sources.delimited import parse_mixed_records
 from quarry.streaming import jobs
 from quarry.streaming import sentiment as sent
 
@@ -32,6 +36,20 @@ def score_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.select("message_id", "ts", "score", "sentiment")
 
 
+def learned_post_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every message labelled by a model learned from review texts and their star ratings.
+
+    Reviews of four stars or more are positive examples, those of two or less negative ones.
+    """
+    fields = parse_mixed_records(table(spark, base_dir, "mixed_records")).rows.select("fields")
+    stars = plain_decimal(F.get("fields", F.lit(20)))
+    rated = (fields.where(F.get("fields", F.lit(22)) == "review")
+             .select(F.get("fields", F.lit(12)).alias("text"),
+                     F.when(stars >= 4, 1).when(stars <= 2, 0).alias("label")).where("label IS NOT NULL"))
+    return label_texts(table(spark, base_dir, "posts"), learn_sentiment(rated)).select(
+        "message_id", "ts", "probability", "sentiment")
+
+
 def windowed_sentiment_sliding(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sentiment counts of all messages over one-hour windows starting every 10 minutes."""
     pos, neg = _lexicon(spark, base_dir)
