@@ -135,8 +135,10 @@ def lag_correlations(weeks: DataFrame, counts: DataFrame, measures: list[str] =
              .unpivot(["city", "lag_weeks", "cases"], measures, "measure", "value")
              .where(F.abs("value") < float("inf")))  # also drops null and NaN
     varied = (F.min("value") < F.max("value")) & (F.min("cases") < F.max("cases"))
+    # Spark's own correlation fails on constant values, as it divides by their deviation of zero.
+    correlation = F.try_divide(F.covar_pop("value", "cases"), F.stddev_pop("value") * F.stddev_pop("cases"))
     return pairs.groupBy("city", "measure", "lag_weeks").agg(
-        F.count(F.lit(1)).alias("pairs"), F.when(varied, F.corr("value", "cases")).alias("correlation"))
+        F.count(F.lit(1)).alias("pairs"), F.when(varied, correlation).alias("correlation"))
 
 
 # --- models -------------------------------------------------------------------------------
