@@ -91,12 +91,13 @@ def _dictionary(texts: list[bytes], shared: set[bytes]) -> bytes:
     return b"\n".join(snippets)
 
 
-def train(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> QualityModel:
+def train(docs: DataFrame, labels: DataFrame, per_class: int = 3000, text_bytes: int = 32_768) -> QualityModel:
     """Fit a model on ``docs`` (doc_id, text) whose ``labels`` (doc_id, quality) are 0 or 1.
 
     ``per_class`` bounds the sample: that many labelled documents of each class, chosen by a
-    hash of doc_id over the whole label table.  A third of them fills the dictionaries and
-    the rest calibrates.  Labels other than 0 and 1 and null ids are ignored, and a document
+    hash of doc_id over the whole label table.  A longer text than ``text_bytes`` gives a part of
+    that size, from a place that its doc_id decides.  A third of the sample fills the
+    dictionaries and the rest calibrates.  Labels other than 0 and 1 and null ids are ignored, and a document
     labelled twice counts with its smaller label.  Without usable texts of both classes every
     text scores the share of good labels (0.5 without labels).
     """
@@ -107,10 +108,12 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> QualityM
     for label in (0, 1):
         part = known.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
         picked = part if picked is None else picked.unionByName(part)
+    places = F.greatest(F.lit(1), F.length("text") - text_bytes + 1)
+    part = F.substring("text", (1 + F.pmod(F.xxhash64("doc_id"), places)).cast("int"), F.lit(text_bytes))
     # At most 2 * per_class ids: safe to broadcast.
     rows = (docs.select("doc_id", F.col("text").cast("binary").alias("text"))
             .join(F.broadcast(picked), "doc_id").where("text IS NOT NULL AND length(text) > 0")
-            .select("quality", "text", F.xxhash64("doc_id").alias("place")).collect())
+            .select("quality", part.alias("text"), F.xxhash64("doc_id").alias("place")).collect())
     rows.sort(key=lambda r: (r["place"], bytes(r["text"])))
     by_class = {c: [bytes(r["text"]) for r in rows if r["quality"] == c] for c in (0, 1)}
     total = sum(shares.values())

@@ -47,15 +47,16 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """(doc_id, fingerprint as a signed bigint) for every row; a null text has no words."""
+    """(doc_id, fingerprint as a signed bigint, text_hash) for every row; a null text has no words."""
 
     def run(batches):
         for batch in batches:
             prints = np.array([fingerprint(t or b"", shingle_words) for t in batch.column(1).to_pylist()], dtype="<u8")
-            yield pa.record_batch([batch.column(0), pa.array(prints.view("<i8"))], names=["doc_id", "fingerprint"])
+            yield pa.record_batch([batch.column(0), pa.array(prints.view("<i8")), batch.column(2)],
+                                  names=["doc_id", "fingerprint", "text_hash"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).mapInArrow(
-        run, "doc_id bigint, fingerprint bigint")
+    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"), F.xxhash64("text")).mapInArrow(
+        run, "doc_id bigint, fingerprint bigint, text_hash bigint")
 
 
 def _index(prints: DataFrame, max_bits: int, bit: int) -> DataFrame:
@@ -93,11 +94,11 @@ def close_pairs(prints: DataFrame, max_bits: int = 4) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """(doc_id, fingerprint, component_id) for every row of ``docs`` (doc_id, text).
+    """(doc_id, fingerprint, component_id, text_hash) for every row of ``docs`` (doc_id, text).
 
     ``fingerprint`` is 16 lower-case hex digits; ``component_id`` is the smallest doc_id of
-    the row's group.  Empty and null texts share fingerprint zero and are linked like any
-    other.  Repeated rows come back repeated.  Rows without a doc_id are grouped with the
+    the row's group; ``text_hash`` (``xxhash64``) tells texts with the same doc_id apart.
+    Empty and null texts share fingerprint zero and are linked like any other.  Repeated rows come back repeated.  Rows without a doc_id are grouped with the
     documents of the same fingerprint, and have no group if there are none.  Columns other
     than doc_id and text are ignored; an empty table gives an empty result.
     """
@@ -115,14 +116,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     labels = distinct.join(groups, "first_id", "left").select(
         "fingerprint", F.coalesce("component", "first_id").alias("component_id"))
     return rows.join(labels, "fingerprint").select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id", "text_hash")
 
 
 def keep_first(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest doc_id.
 
-    Columns are unchanged.  Rows without a doc_id are kept, as they cannot be told apart.
+    Columns are unchanged.  Different texts under one doc_id are judged one by one, and repeated
+    rows of a document that stays all stay.  Rows without a doc_id are kept, as they cannot be
+    told apart.
     """
     groups = near_duplicates(docs.select("doc_id", "text"), shingle_words, max_bits)
-    repeats = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("__repeat")).distinct()
-    return docs.join(repeats, docs["doc_id"] == repeats["__repeat"], "left_anti")
+    repeats = groups.where("doc_id <> component_id").select(
+        F.col("doc_id").alias("__repeat"), F.col("text_hash").alias("__text"))
+    return docs.join(repeats, (docs["doc_id"] == repeats["__repeat"])
+                     & (F.xxhash64(docs["text"]) == repeats["__text"]), "left_anti")
