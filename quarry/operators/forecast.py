@@ -327,16 +327,12 @@ def predict_all(tuned: list[Tuned], rows: DataFrame, group_col: str = "city") ->
     """Every row scored by its own group's model of each family, combined by union.
 
     Regression models score all groups in one joined pass.  Tree models are applied group by
-    group to rows that are sorted by group and cached, so each group's branch reads only the
-    cached batches holding that group (batch-level pruning on min/max statistics).
+    group, each to a scan of ``rows`` that is filtered to its group.
     """
     parts = []
     if any(t.family == "glm" for t in tuned):
         parts.append(predict_glm_groups(tuned, rows, group_col))
-    others = [t for t in tuned if t.family != "glm"]
-    if others:
-        by_group = rows.orderBy(group_col).persist()
-        parts.extend(predict_group(t, by_group, group_col) for t in others)
+    parts.extend(predict_group(t, rows, group_col) for t in tuned if t.family != "glm")
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part, allowMissingColumns=True)

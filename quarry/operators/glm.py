@@ -4,8 +4,8 @@ Model: mean = eta ** 2 with eta = intercept + x . beta.  Per row the log-likelih
 2 y log(eta) - eta ** 2: concave on eta > 0 for a positive count (whose log term keeps eta
 positive) and concave everywhere for a zero count, so the penalized objective is concave in
 beta on a convex region and Newton's method converges in few steps.  Each evaluation is one
-aggregation over the distributed rows (objective, gradient and Hessian sums); the driver
-then solves a (k+1) x (k+1) system.  A step is halved until eta stays positive on every row with a
+aggregation over the distributed rows (objective, gradient and Hessian sums), for all models
+of a call together; the driver then solves a (k+1) x (k+1) system per model.  A step is halved until eta stays positive on every row with a
 positive count and the objective does not fall, so the fit never diverges (plain iteratively reweighted least
 squares can, for this link).
 
@@ -15,18 +15,27 @@ intercept unpenalized, against the mean log-likelihood per row.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 import numpy as np
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param.shared import (HasFeaturesCol, HasLabelCol, HasMaxIter, HasPredictionCol,
                                      HasRegParam, HasTol)
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_HALVINGS = 12
 # Relative slack when comparing objectives: distributed sums are added in varying order, so
 # equal objectives can differ in the last bits.
 SLACK = 1e-9
+BROADCAST_BYTES = 64 << 20
+
+# Terms of one row, computed once behind a one-row generator and then summed.
+_TERMS = ("inline(array(struct(eta <= 0 AND y > 0 AS bad, "
+          "CASE WHEN y > 0 THEN 2 * y * ln(eta) ELSE 0 END - eta * eta AS ll, "
+          "CASE WHEN y > 0 THEN 2 * y / eta ELSE 0 END - 2 * eta AS slope, "
+          "CASE WHEN y > 0 THEN 2 * y / (eta * eta) ELSE 0 END + 2 AS curve)))")
 
 
 class _Params(HasFeaturesCol, HasLabelCol, HasPredictionCol):
@@ -60,103 +69,12 @@ class SqrtPoissonRegression(Estimator, _Params, HasMaxIter, HasRegParam, HasTol)
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "SqrtPoissonRegressionModel":
-        feats, label = self.getFeaturesCol(), self.getLabelCol()
-        # Every Newton step scans the rows again: keep just the features and label cached.
-        data = dataset.select(F.col(feats).alias("x"), F.col(label).cast("double").alias("y")).persist()
-        try:
-            return self._fit_cached(data)
-        finally:
-            data.unpersist()
-
-    def _fit_cached(self, data: DataFrame) -> "SqrtPoissonRegressionModel":
-        feats, lam, max_iter, tol = self.getFeaturesCol(), self.getRegParam(), self.getMaxIter(), self.getTol()
-        k = data.select(F.size("x")).first()[0]
-        x = [F.col("x")[j] for j in range(k)]
-
-        # One pass: count, label sum, feature sums and cross products.
-        root = F.sqrt(F.greatest(F.col("y"), F.lit(0.0)))
-        moments = data.agg(F.count(F.lit(1)), F.sum("y"), *[F.sum(c) for c in x],
-                           *[F.sum(x[i] * x[j]) for i in range(k) for j in range(i, k)],
-                           F.sum(root), *[F.sum(root * c) for c in x]).first()
-        n = float(moments[0])
-        mean_y = float(moments[1]) / n
-        sums = np.array(moments[2:2 + k], dtype=float)
-        cross = np.zeros((k, k))
-        it = iter(moments[2 + k:])
-        for i in range(k):
-            for j in range(i, k):
-                cross[i, j] = cross[j, i] = float(next(it))
-        root_sums = np.array([float(v) for v in it])
-        mean = sums / n
-        cov = cross / n - np.outer(mean, mean)
-        scale = np.sqrt(np.clip(np.diag(cov), 0.0, None))
-        scale[scale == 0] = 1.0
-        start = _root_start(n, mean, scale, cov, root_sums, lam)
-
-        std = [F.lit(1.0)] + [(x[j] - float(mean[j])) / float(scale[j]) for j in range(k)]
-        base = data.select("y", *[c.alias(f"s{j}") for j, c in enumerate(std)])
-        pen = np.diag([0.0] + [lam] * k)
-        names = [f"s{j}" for j in range(k + 1)]
-        # Per-row terms are computed once (behind a one-row generator) and then summed; the
-        # sums are SQL text so an evaluation costs one parse, not hundreds of Column objects.
-        per_row = ("inline(array(struct(eta <= 0 AND y > 0 AS bad, "
-                   "CASE WHEN y > 0 THEN 2 * y * ln(eta) ELSE 0 END - eta * eta AS ll, "
-                   "CASE WHEN y > 0 THEN 2 * y / eta ELSE 0 END - 2 * eta AS slope, "
-                   "CASE WHEN y > 0 THEN 2 * y / (eta * eta) ELSE 0 END + 2 AS curve)))")
-        sums = (["count_if(bad)", "sum(ll)"] + [f"sum(slope * {a})" for a in names]
-                + [f"sum(curve * {names[i]} * {names[j]})" for i in range(k + 1) for j in range(i, k + 1)])
-        evaluations = [0]
-
-        def evaluate(beta):
-            """Penalized mean log-likelihood, its gradient and its negated Hessian at beta,
-            in one aggregation; None when a row with a positive count has eta <= 0."""
-            evaluations[0] += 1
-            eta = " + ".join(f"({float(b)!r}) * {a}" for b, a in zip(beta, names))
-            rows = base.selectExpr("y", f"{eta} AS eta", *names).selectExpr(*names, per_row)
-            row = rows.selectExpr(*sums).first()
-            if row[0]:
-                return None
-            objective = float(row[1]) / n - 0.5 * float(beta @ pen @ beta)
-            grad = np.array(row[2:3 + k], dtype=float) / n - pen @ beta
-            hess = np.zeros((k + 1, k + 1))
-            vals = iter(row[3 + k:])
-            for i in range(k + 1):
-                for j in range(i, k + 1):
-                    hess[i, j] = hess[j, i] = float(next(vals)) / n
-            return objective, grad, hess + pen
-
-        beta = start
-        state = evaluate(beta)
-        if state is None:
-            beta = np.zeros(k + 1)
-            beta[0] = np.sqrt(max(mean_y, 0.1))
-            state = evaluate(beta)
-        iterations = 0
-        for iterations in range(1, max_iter + 1):
-            objective, grad, hess = state
-            direction = np.linalg.solve(hess, grad)
-            step, accepted = 1.0, None
-            for _ in range(MAX_HALVINGS):
-                candidate = beta + step * direction
-                trial = evaluate(candidate)
-                if trial is not None and trial[0] >= objective - SLACK * (1.0 + abs(objective)):
-                    accepted = trial
-                    break
-                step /= 2.0
-            if accepted is None:
-                break
-            beta, state = candidate, accepted
-            if abs(accepted[0] - objective) <= tol * (1.0 + abs(objective)):
-                break
-        objective = state[0]
-
-        raw = beta[1:] / scale
-        intercept = float(beta[0] - np.dot(raw, mean))
-        model = SqrtPoissonRegressionModel(intercept=intercept, coefficients=[float(c) for c in raw],
-                                           iterations=iterations, objective=float(objective))
-        model.evaluations = evaluations[0]
-        model._set(featuresCol=feats, predictionCol=self.getPredictionCol())
-        return model
+        features = self.getFeaturesCol()
+        rows = dataset.select(F.lit("all").alias("g"), F.lit(0).alias("f"), F.col(features).alias("x"),
+                              F.col(self.getLabelCol()).cast("double").alias("y"))
+        point = {"maxIter": self.getMaxIter(), "regParam": self.getRegParam()}
+        model = _fit_rows(rows, [point], 0, features, self.getTol()).models["all", 0]
+        return model._set(predictionCol=self.getPredictionCol())
 
 
 class SqrtPoissonRegressionModel(Model, _Params):
@@ -183,193 +101,192 @@ class SqrtPoissonRegressionModel(Model, _Params):
         return dataset.withColumn(self.getPredictionCol(), eta * eta)
 
 
-# --- many models at once ------------------------------------------------------------------
-
+@dataclass
 class ManyFits:
-    """Result of :func:`fit_many`: per model key, the fitted model and its held-out MAE."""
-
-    def __init__(self, models: dict, heldout_mae: dict):
-        self.models = models
-        self.heldout_mae = heldout_mae
-
-
-def _moments_by(data: DataFrame, keys: list[str], k: int) -> dict:
+    """Fitted models and mean held-out errors, both by (group, index of the grid point)."""
+
+    models: dict
+    heldout_mae: dict
+
+
+@dataclass
+class _Fit:
+    """One model on its way: the rows it learns from, its penalty and its Newton state."""
+
+    group: str
+    out: int            # fold left out, -1 for none
+    penalty: float
+    n: float
+    mean: np.ndarray
+    scale: np.ndarray
+    beta: np.ndarray
+    flat: np.ndarray    # coefficients of a constant, for a start that no row rules out
+    state: tuple | None = None
+    path: list = field(default_factory=list)  # (coefficients, objective) at the start and after each step
+    step: float = 1.0
+    halvings: int = 0
+    done: bool = False
+
+    def judge(self, row) -> tuple | None:
+        """Penalized mean log-likelihood, its gradient and its negated Hessian from the sums of
+        one evaluation; None when a row with a positive count has eta <= 0."""
+        if row is None or row[1]:
+            return None
+        beta, size = self.candidate, len(self.beta)
+        ridge = np.diag([0.0] + [self.penalty] * (size - 1))
+        slopes, curves = np.array(row[3:3 + size], dtype=float), np.array(row[3 + size:], dtype=float)
+        hessian = np.zeros((size, size))
+        hessian[np.triu_indices(size)] = curves / self.n
+        hessian = hessian + np.triu(hessian, 1).T + ridge
+        return float(row[2]) / self.n - 0.5 * float(beta @ ridge @ beta), slopes / self.n - ridge @ beta, hessian
+
+    @property
+    def candidate(self) -> np.ndarray:
+        """The coefficients to evaluate next: one (shortened) Newton step on, or the start."""
+        if self.state is None:
+            return self.beta
+        return self.beta + self.step * np.linalg.solve(self.state[2], self.state[1])
+
+    def advance(self, row, max_iter: int, tol: float) -> None:
+        """Take the step if the evaluation at ``candidate`` allows it, else halve it."""
+        trial, objective = self.judge(row), self.state[0]
+        if trial is None or trial[0] < objective - SLACK * (1.0 + abs(objective)):
+            self.step, self.halvings = self.step / 2, self.halvings + 1
+            self.done = self.halvings >= MAX_HALVINGS
+            return
+        self.beta, self.state, self.step, self.halvings = self.candidate, trial, 1.0, 0
+        self.path.append((self.beta, trial[0]))
+        self.done = len(self.path) > max_iter or abs(trial[0] - objective) <= tol * (1.0 + abs(objective))
+
+    def model(self, max_iter: int, features: str) -> SqrtPoissonRegressionModel:
+        """The model after at most ``max_iter`` steps, for features as they come."""
+        steps = min(max_iter, len(self.path) - 1)
+        beta, objective = self.path[steps]
+        raw = beta[1:] / self.scale
+        model = SqrtPoissonRegressionModel(intercept=float(beta[0] - raw @ self.mean), coefficients=raw.tolist(),
+                                           iterations=steps, objective=float(objective))
+        return model._set(featuresCol=features)
+
+
+def _table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """Rows of numbers per model, sent to every task if they are small and shuffled otherwise."""
+    table = spark.createDataFrame(rows, schema)
+    return F.broadcast(table) if 8 * len(rows) * len(table.columns) <= BROADCAST_BYTES else table
+
+
+def _moments(rows: DataFrame, k: int) -> dict:
+    """Per (group, fold): count, sums of y, x, x * x, sqrt(y) and sqrt(y) * x."""
+    root = "sqrt(greatest(y, 0D))"
     sums = (["count(1)", "sum(y)"] + [f"sum(x[{j}])" for j in range(k)]
             + [f"sum(x[{i}] * x[{j}])" for i in range(k) for j in range(i, k)]
-            + ["sum(sqrt(greatest(y, 0D)))"] + [f"sum(sqrt(greatest(y, 0D)) * x[{j}])" for j in range(k)])
-    out = {}
-    for row in data.groupBy(*keys).agg(*[F.expr(s) for s in sums]).collect():
-        out[tuple(row[:len(keys)])] = np.array([float(v) for v in row[len(keys):]])
-    return out
+            + [f"sum({root})"] + [f"sum({root} * x[{j}])" for j in range(k)])
+    return {(row[0], row[1]): np.array(row[2:], dtype=float)
+            for row in rows.groupBy("g", "f").agg(*map(F.expr, sums)).collect()}
 
 
-def _standardization(m: np.ndarray, k: int):
-    n = m[0]
-    mean = m[2:2 + k] / n
+def _start(group: str, out: int, penalty: float, m: np.ndarray, k: int) -> _Fit:
+    """A fit at its starting point, standardized by the moments ``m`` of its own rows."""
+    n, mean = m[0], m[2:2 + k] / m[0]
     cross = np.zeros((k, k))
-    vals = iter(m[2 + k:])
-    for i in range(k):
-        for j in range(i, k):
-            cross[i, j] = cross[j, i] = next(vals)
-    root_sums = np.array(list(vals))
-    cov = cross / n - np.outer(mean, mean)
+    cross[np.triu_indices(k)] = m[2 + k:-(k + 1)]
+    cov = (cross + np.triu(cross, 1).T) / n - np.outer(mean, mean)
     scale = np.sqrt(np.clip(np.diag(cov), 0.0, None))
     scale[scale == 0] = 1.0
-    return n, m[1] / n, mean, scale, cov, root_sums
+    return _Fit(group, out, penalty, n, mean, scale, _root_start(n, mean, scale, cov, m[-(k + 1):], penalty),
+                np.r_[np.sqrt(max(m[1] / n, 0.1)), np.zeros(k)])
 
 
 def fit_many(data: DataFrame, group_col: str, grid: list[dict], folds: int,
-             features: str = "pca", label: str = "label", fold_col: str = "fold",
-             broadcast_limit: int = 200_000) -> ManyFits:
+             features: str = "pca", label: str = "label", fold_col: str = "fold") -> ManyFits:
     """Fit the square-root Poisson model for every group, grid point and held-out fold at once.
 
-    For each group g, grid point p (``maxIter``, ``regParam``) and fold f, model (g, f, p) is
-    fitted on the group's rows outside fold f, and model (g, -1, p) on all its rows.  Every
-    Newton round is one distributed job: rows meet the table of current coefficients
-    (broadcast after a size check; joined on the group, skipping the held-out fold) and a
-    ``groupBy`` over models sums each model's objective, gradient and Hessian terms.  The
-    driver then takes a (safeguarded) Newton step for every model.  Standardization uses each
-    model's own training rows, from per-(group, fold) moments combined on the driver.
+    For each group, grid point (``maxIter``, ``regParam``) and fold, one model learns from the
+    group's rows outside the fold, and one from all its rows.  Grid points that differ only in
+    ``maxIter`` stop at different steps of the same fit.  Every Newton round is one distributed
+    job: rows meet the current coefficients of their group's models, and each model's
+    objective, gradient and Hessian terms are summed.  Small results per model reach the
+    driver, so this suits thousands of groups, not millions.
 
-    Returns the refitted models per (group, grid index) and the mean held-out MAE per
-    (group, grid index) over the folds.
+    Returns the models learned from all rows and the held-out errors averaged over the folds
+    that have rows.
     """
     rows = data.select(F.col(group_col).alias("g"), F.col(fold_col).alias("f"),
-                       F.col(features).alias("x"), F.col(label).cast("double").alias("y")).persist()
+                       F.col(features).alias("x"), F.col(label).cast("double").alias("y"))
+    return _fit_rows(rows, grid, folds, features, tol=1e-8)
+
+
+def _fit_rows(rows: DataFrame, grid: list[dict], folds: int, features: str, tol: float) -> ManyFits:
+    """:func:`fit_many` on rows (g, f, x, y), which are cached: every step scans them again."""
+    rows = rows.persist()
     try:
-        return _fit_many_cached(rows, grid, folds, features, broadcast_limit)
+        k = rows.select(F.size("x")).first()[0]
+        by_fold = _moments(rows, k)
+        totals: dict = {}
+        for (group, _), m in by_fold.items():
+            totals[group] = totals.get(group, 0.0) + m
+        steps: dict[float, int] = {}
+        for point in grid:
+            steps[point["regParam"]] = max(point["maxIter"], steps.get(point["regParam"], 0))
+        fits = []
+        for group in sorted(totals):
+            for out in [-1, *(f for f in range(folds) if (group, f) in by_fold)]:
+                m = totals[group] - by_fold[group, out] if out >= 0 else totals[group]
+                if m[0] > 0:
+                    fits += [_start(group, out, penalty, m, k) for penalty in steps]
+        _climb(rows, fits, steps, tol, k)
+        models = {(fit.group, fit.out, p): fit.model(point["maxIter"], features)
+                  for fit in fits for p, point in enumerate(grid) if point["regParam"] == fit.penalty}
+        return ManyFits({(g, p): m for (g, out, p), m in models.items() if out == -1},
+                        _heldout_errors(rows, {key: m for key, m in models.items() if key[1] >= 0}, k))
     finally:
         rows.unpersist()
 
 
-def _fit_many_cached(rows: DataFrame, grid: list[dict], folds: int, features: str,
-                     broadcast_limit: int) -> ManyFits:
-    spark = rows.sparkSession
-    k = rows.select(F.size("x")).first()[0]
-    by_fold = _moments_by(rows, ["g", "f"], k)
-    groups = sorted({g for g, _ in by_fold})
-    specs = []
-    for g in groups:
-        total = sum(v for (gg, _), v in by_fold.items() if gg == g)
-        for out in [-1, *range(folds)]:
-            m = total - by_fold.get((g, out), 0.0) if out >= 0 else total
-            if m[0] <= 0 or (out >= 0 and (g, out) not in by_fold):
-                continue
-            n, mean_y, mean, scale, cov, root_sums = _standardization(m, k)
-            for p, point in enumerate(grid):
-                lam = float(point["regParam"])
-                specs.append({"g": g, "out": out, "p": p, "n": n, "mean": mean, "scale": scale,
-                              "lam": lam, "max_iter": int(point["maxIter"]),
-                              "beta": _root_start(n, mean, scale, cov, root_sums, lam),
-                              "flat": np.r_[np.sqrt(max(mean_y, 0.1)), np.zeros(k)]})
+def _climb(rows: DataFrame, fits: list[_Fit], steps: dict[float, int], tol: float, k: int) -> None:
+    """Newton steps for all fits together until each is done."""
     names = [f"s{j}" for j in range(k + 1)]
-    per_row = ("inline(array(struct(eta <= 0 AND y > 0 AS bad, "
-               "CASE WHEN y > 0 THEN 2 * y * ln(eta) ELSE 0 END - eta * eta AS ll, "
-               "CASE WHEN y > 0 THEN 2 * y / eta ELSE 0 END - 2 * eta AS slope, "
-               "CASE WHEN y > 0 THEN 2 * y / (eta * eta) ELSE 0 END + 2 AS curve)))")
+    schema = ("model int, g string, out int, " + ", ".join(f"b{j} double" for j in range(k + 1)) + ", "
+              + ", ".join(f"m{j} double, c{j} double" for j in range(k)))
+    standardized = ["1.0D AS s0"] + [f"(x[{j}] - m{j}) / c{j} AS s{j + 1}" for j in range(k)]
+    eta = " + ".join(f"b{j} * s{j}" for j in range(k + 1))
     sums = (["count_if(bad)", "sum(ll)"] + [f"sum(slope * {a})" for a in names]
             + [f"sum(curve * {names[i]} * {names[j]})" for i in range(k + 1) for j in range(i, k + 1)])
-    coef_schema = ("model int, g string, out int, "
-                   + ", ".join(f"b{j} double" for j in range(k + 1)) + ", "
-                   + ", ".join(f"m{j} double, c{j} double" for j in range(k)))
-    std = ["1.0D AS s0"] + [f"(x[{j}] - m{j}) / c{j} AS s{j + 1}" for j in range(k)]
-    eta = " + ".join(f"b{j} * s{j}" for j in range(k + 1))
 
-    def coef_table(ids, betas):
-        recs = []
-        for i, b in zip(ids, betas):
-            sp = specs[i]
-            recs.append((i, sp["g"], sp["out"], *[float(v) for v in b],
-                         *[float(v) for j in range(k) for v in (sp["mean"][j], sp["scale"][j])]))
-        table = spark.createDataFrame(recs, coef_schema)
-        # The driver built the table, so its size is known without a count.
-        return F.broadcast(table) if len(recs) <= broadcast_limit else table
-
-    def evaluate(ids, betas):
-        coefs = coef_table(ids, betas)
-        joined = rows.join(coefs, (rows.g == coefs.g) & (rows.f != coefs.out)).select("model", "x", "y", *[
-            c for j in range(k + 1) for c in (f"b{j}",)], *[c for j in range(k) for c in (f"m{j}", f"c{j}")])
-        standardized = joined.selectExpr("model", "y", *[f"b{j}" for j in range(k + 1)], *std)
-        with_eta = standardized.selectExpr("model", "y", f"{eta} AS eta", *names)
-        terms = with_eta.selectExpr("model", *names, per_row)
-        out = {}
-        for row in terms.groupBy("model").agg(*[F.expr(s) for s in sums]).collect():
-            i = row[0]
-            sp = specs[i]
-            if row[1]:
-                out[i] = None
-                continue
-            pen = np.diag([0.0] + [sp["lam"]] * k)
-            b = betas[ids.index(i)]
-            objective = float(row[2]) / sp["n"] - 0.5 * float(b @ pen @ b)
-            grad = np.array(row[3:4 + k], dtype=float) / sp["n"] - pen @ b
-            hess = np.zeros((k + 1, k + 1))
-            vals = iter(row[4 + k:])
-            for a in range(k + 1):
-                for c in range(a, k + 1):
-                    hess[a, c] = hess[c, a] = float(next(vals)) / sp["n"]
-            out[i] = (objective, grad, hess + pen)
-        return out
-
-    ids = list(range(len(specs)))
-    state = evaluate(ids, [sp["beta"] for sp in specs])
-    retry = [i for i in ids if state.get(i) is None]
-    if retry:
-        for i in retry:
-            specs[i]["beta"] = specs[i]["flat"]
-        state.update(evaluate(retry, [specs[i]["beta"] for i in retry]))
-    for i in ids:
-        specs[i].update(state=state.get(i), iters=0, step=1.0, halvings=0, done=state.get(i) is None)
-    while True:
-        active = [i for i in ids if not specs[i]["done"]]
-        if not active:
-            break
-        candidates = []
+    def evaluate(active: list[int]) -> dict:
+        table = _table(
+            rows.sparkSession, [(i, fits[i].group, fits[i].out, *fits[i].candidate.tolist(),
+              *np.stack([fits[i].mean, fits[i].scale], 1).ravel().tolist()) for i in active], schema)
+        terms = (rows.join(table, (rows.g == table.g) & (rows.f != table.out))
+                 .selectExpr("model", "y", *[f"b{j}" for j in range(k + 1)], *standardized)
+                 .selectExpr("model", "y", f"{eta} AS eta", *names).selectExpr("model", *names, _TERMS))
+        return {row[0]: row for row in terms.groupBy("model").agg(*map(F.expr, sums)).collect()}
+
+    active = list(range(len(fits)))
+    for _ in range(2):  # where a positive count rules out the first start, a constant is the second
+        found = evaluate(active) if active else {}
         for i in active:
-            sp = specs[i]
-            direction = np.linalg.solve(sp["state"][2], sp["state"][1])
-            candidates.append(sp["beta"] + sp["step"] * direction)
-        trial = evaluate(active, candidates)
-        for i, cand in zip(active, candidates):
-            sp = specs[i]
-            objective = sp["state"][0]
-            t = trial.get(i)
-            if t is not None and t[0] >= objective - SLACK * (1.0 + abs(objective)):
-                gain = t[0] - objective
-                sp.update(beta=cand, state=t, iters=sp["iters"] + 1, step=1.0, halvings=0)
-                if sp["iters"] >= sp["max_iter"] or abs(gain) <= 1e-8 * (1.0 + abs(t[0])):
-                    sp["done"] = True
+            state = fits[i].judge(found.get(i))
+            if state is None:
+                fits[i].beta = fits[i].flat
             else:
-                sp["step"] /= 2.0
-                sp["halvings"] += 1
-                if sp["halvings"] >= MAX_HALVINGS:
-                    sp["done"] = True
-
-    models = {}
-    for sp in specs:
-        raw = sp["beta"][1:] / sp["scale"]
-        model = SqrtPoissonRegressionModel(intercept=float(sp["beta"][0] - np.dot(raw, sp["mean"])),
-                                           coefficients=[float(c) for c in raw], iterations=sp["iters"],
-                                           objective=float(sp["state"][0]) if sp["state"] else float("nan"))
-        model._set(featuresCol=features)
-        models[(sp["g"], sp["out"], sp["p"])] = model
-
-    # Held-out error: each CV model scores the rows of its own held-out fold.
-    held = [(i, sp) for i, sp in enumerate(specs) if sp["out"] >= 0]
-    lin = []
-    for i, sp in held:
-        m = models[(sp["g"], sp["out"], sp["p"])]
-        lin.append((i, sp["g"], sp["out"], float(m.intercept), *[float(c) for c in m.coefficients]))
-    lin_schema = "model int, g string, out int, a double, " + ", ".join(f"w{j} double" for j in range(k))
-    scorers = spark.createDataFrame(lin, lin_schema)
-    scorers = F.broadcast(scorers) if len(lin) <= broadcast_limit else scorers
-    pred = "a + " + " + ".join(f"w{j} * x[{j}]" for j in range(k))
-    scored = (rows.join(scorers, (rows.g == scorers.g) & (rows.f == scorers.out))
-              .selectExpr("model", "y", f"pow({pred}, 2) AS p")
-              .groupBy("model").agg(F.expr("avg(abs(p - y))").alias("mae")))
-    fold_mae = {r["model"]: float(r["mae"]) for r in scored.collect()}
-    heldout = {}
-    for i, sp in held:
-        heldout.setdefault((sp["g"], sp["p"]), []).append(fold_mae.get(i, float("nan")))
-    cv = {key: float(np.mean(v)) for key, v in heldout.items()}
-    return ManyFits({(g, p): models[(g, -1, p)] for (g, out, p) in models if out == -1}, cv)
+                fits[i].path.append((fits[i].beta, state[0]))
+                fits[i].state = state
+        active = [i for i in active if fits[i].state is None]
+    while active := [i for i, fit in enumerate(fits) if not fit.done]:
+        found = evaluate(active)
+        for i in active:
+            fits[i].advance(found.get(i), steps[fits[i].penalty], tol)
+
+
+def _heldout_errors(rows: DataFrame, models: dict, k: int) -> dict:
+    """Mean absolute error per (group, grid point): each model on the fold it did not see."""
+    if not models:
+        return {}
+    table = _table(
+        rows.sparkSession, [(p, g, out, m.intercept, *m.coefficients) for (g, out, p), m in models.items()],
+        "point int, g string, out int, a double, " + ", ".join(f"w{j} double" for j in range(k)))
+    eta = "a + " + " + ".join(f"w{j} * x[{j}]" for j in range(k))
+    by_fold = (rows.join(table, (rows.g == table.g) & (rows.f == table.out))
+               .select(table.g, "out", "point", F.expr(f"abs(pow({eta}, 2) - y)").alias("error"))
+               .groupBy("g", "out", "point").agg(F.avg("error").alias("error")))
+    return {(r[0], r[1]): r[2] for r in by_fold.groupBy("g", "point").agg(F.avg("error")).collect()}

@@ -9,12 +9,12 @@ cross-validated mean absolute error.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from pyspark.ml.feature import PCAModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import forecast as ops
-from quarry.session import ensure_checkpoint_dir, table
+from quarry.session import ensure_checkpoint_dir, table, work_dir
 from quarry.sources.csv import CLIMATE_MEASURES, WEEK_KEYS
 
 _CLIMATE_COLUMNS = [*WEEK_KEYS, "week_start_date", *CLIMATE_MEASURES]
@@ -30,17 +30,24 @@ def _features(df: DataFrame, label: bool) -> DataFrame:
     return df.select(*WEEK_KEYS, ops.epoch_seconds(), ops.feature_array(df).alias("features"), *extra)
 
 
-def model_frames(spark: SparkSession, base_dir: str, k: int = 14) -> tuple[DataFrame, DataFrame]:
-    """(training rows with ``label``, test rows), both with PCA features ``pca``/``pvec``.
+def training_frame(spark: SparkSession, base_dir: str, k: int = 14) -> tuple[DataFrame, PCAModel]:
+    """Training rows with ``label`` and the PCA features ``pca``/``pvec``, and the PCA model.
 
-    The feature frames are cached: the PCA fit and every later model fit scan them again.
+    The rows are stored by city, as the PCA and every later fit scan them again.
     """
     ensure_checkpoint_dir(spark)
-    train = _features(_panel(spark, base_dir), label=True).persist(StorageLevel.MEMORY_AND_DISK)
-    test = _features(table(spark, base_dir, "climate_test").select(*_CLIMATE_COLUMNS),
-                     label=False).persist(StorageLevel.MEMORY_AND_DISK)
+    folder = work_dir(spark, "forecast")
+    _features(_panel(spark, base_dir), label=True).orderBy("city").write.parquet(f"{folder}/train")
+    train = spark.read.parquet(f"{folder}/train")
     pca = ops.fit_pca(train, k)
-    return ops.labelled(ops.project(pca, train)), ops.project(pca, test)
+    return ops.labelled(ops.project(pca, train)), pca
+
+
+def model_frames(spark: SparkSession, base_dir: str, k: int = 14) -> tuple[DataFrame, DataFrame]:
+    """(training rows, test rows), the test rows on the components of the training rows."""
+    train, pca = training_frame(spark, base_dir, k)
+    test = table(spark, base_dir, "climate_test").select(*_CLIMATE_COLUMNS)
+    return train, ops.project(pca, _features(test, label=False))
 
 
 def attach_labels(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -117,7 +124,7 @@ def _grid_table(spark, tuned: list, names: dict, schema: str) -> DataFrame:
 
 def tune_glm_cv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cross-validated MAE of every (maxIter, regParam) per city, the best one chosen."""
-    train, _ = model_frames(spark, base_dir)
+    train, _ = training_frame(spark, base_dir)
     tuned = ops.tune_per_group(train, ["glm"])
     return _grid_table(spark, tuned, {"maxIter": int, "regParam": float},
                        "city string, max_iter int, reg_param double, cv_mae double, chosen boolean")
@@ -125,7 +132,7 @@ def tune_glm_cv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tune_forest_cv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cross-validated MAE of every (maxDepth, maxBins) per city, the best one chosen."""
-    train, _ = model_frames(spark, base_dir)
+    train, _ = training_frame(spark, base_dir)
     tuned = ops.tune_per_group(train, ["forest"])
     return _grid_table(spark, tuned, {"maxDepth": int, "maxBins": int},
                        "city string, max_depth int, max_bins int, cv_mae double, chosen boolean")
@@ -133,7 +140,7 @@ def tune_forest_cv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fit_per_city(spark: SparkSession, base_dir: str) -> DataFrame:
     """The tuned model of each family for every city: chosen parameters and their CV MAE."""
-    train, _ = model_frames(spark, base_dir)
+    train, _ = training_frame(spark, base_dir)
     tuned = ops.tune_per_group(train, ["glm", "forest"])
     rows = []
     for t in tuned:
@@ -144,24 +151,18 @@ def fit_per_city(spark: SparkSession, base_dir: str) -> DataFrame:
                                        "max_depth int, max_bins int, cv_mae double")
 
 
-def _tuned_predictions(spark, base_dir):
-    train, test = model_frames(spark, base_dir)
-    tuned = ops.tune_per_group(train, ["glm", "forest"])
-    return train, test, tuned
-
-
 def predict_per_city(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every test week scored by its own city's tuned model of each family."""
-    _, test, tuned = _tuned_predictions(spark, base_dir)
-    scored = ops.predict_all(tuned, test)
+    train, test = model_frames(spark, base_dir)
+    scored = ops.predict_all(ops.tune_per_group(train, ["glm", "forest"]), test)
     return scored.select("model", *WEEK_KEYS, F.col("prediction").cast("double"))
 
 
 def forecast_weekly_cases(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole-number case forecasts for every test week, per city, by both tuned families;
     optionally written as one table per family."""
-    _, test, tuned = _tuned_predictions(spark, base_dir)
-    scored = ops.predict_all(tuned, test)
+    train, test = model_frames(spark, base_dir)
+    scored = ops.predict_all(ops.tune_per_group(train, ["glm", "forest"]), test)
     result = scored.select("model", *WEEK_KEYS, ops.whole_count(F.col("prediction")).alias("total_cases"))
     if out_dir:
         for family in ops.FAMILIES:
@@ -172,8 +173,8 @@ def forecast_weekly_cases(spark: SparkSession, base_dir: str, out_dir: str | Non
 
 def forecast_training_mae(spark: SparkSession, base_dir: str) -> DataFrame:
     """In-sample mean absolute error of rounded predictions per city and family."""
-    train, _, tuned = _tuned_predictions(spark, base_dir)
-    scored = ops.predict_all(tuned, train)
+    train, _ = training_frame(spark, base_dir)
+    scored = ops.predict_all(ops.tune_per_group(train, ["glm", "forest"]), train)
     return (ops.mean_absolute_error(scored, ["city", "model"])
             .select("city", "model", F.lit("train").alias("split"), "mae"))
 

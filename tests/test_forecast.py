@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import forecast as ops
+from quarry.operators.glm import fit_many
 from quarry.plans import forecast as plans
 from tests.conftest import scale_dir
 
@@ -27,7 +28,7 @@ def test_pca_matches_numpy_up_to_sign(spark, frames):
     top = vecs[:, np.argsort(vals)[::-1][:14]]
     want = x @ top
     got = np.array([r.pca for r in train.select("pca").collect()])
-    for j in range(3):
+    for j in range(14):
         a, b = got[:, j], want[:, j]
         assert min(np.abs(a - b).max(), np.abs(a + b).max()) <= 1e-6 * np.abs(b).max()
 
@@ -96,9 +97,13 @@ def test_epoch_seconds_of_a_date(spark):
     assert df.select(ops.epoch_seconds()).first()[0] == 1577836800
 
 
-def test_full_pipeline_shapes(spark, frames):
+@pytest.fixture(scope="module")
+def tuned(frames):
+    return ops.tune_per_group(frames[0], ["glm", "forest"])
+
+
+def test_full_pipeline_shapes(spark, frames, tuned):
     train, test = frames
-    tuned = ops.tune_per_group(train, ["glm", "forest"])
     cities = {r.city for r in train.select("city").distinct().collect()}
     assert {(t.group, t.family) for t in tuned} == {(c, f) for c in cities for f in ("glm", "forest")}
     for t in tuned:
@@ -111,6 +116,58 @@ def test_full_pipeline_shapes(spark, frames):
     assert scored.where("n < 0 or n is null").count() == 0
 
 
+@pytest.fixture
+def tuned_once(monkeypatch, tuned):
+    """Lets the jobs below share one tuning, which takes most of their time."""
+    monkeypatch.setattr(ops, "tune_per_group", lambda train, families: [t for t in tuned if t.family in families])
+
+
+@pytest.mark.parametrize("job, points", [(plans.tune_glm_cv, 9), (plans.tune_forest_cv, 4)])
+def test_every_grid_point_is_listed_and_the_best_chosen(spark, tuned_once, job, points):
+    by_city = {}
+    for r in job(spark, BASE).collect():
+        by_city.setdefault(r.city, []).append(r)
+    assert len(by_city) == 2
+    for rows in by_city.values():
+        assert len({r[1:3] for r in rows}) == len(rows) == points
+        (chosen,) = [r for r in rows if r.chosen]
+        assert (chosen.cv_mae, *chosen[1:3]) == min((r.cv_mae, *r[1:3]) for r in rows)
+
+
+def test_forecasts_and_training_errors_per_city(spark, frames, tuned_once, scratch):
+    weeks = sorted(tuple(r) for r in frames[1].select("city", "year", "weekofyear").collect())
+    assert {(r.city, r.model) for r in plans.fit_per_city(spark, BASE).collect()} == {
+        (c, f) for c in {w[0] for w in weeks} for f in ("glm", "forest")}
+    raw = plans.predict_per_city(spark, BASE).collect()
+    counts = plans.forecast_weekly_cases(spark, BASE, f"{scratch}/forecast").collect()
+    for family in ("glm", "forest"):
+        mine = sorted(tuple(r)[1:] for r in counts if r.model == family)
+        assert [r[:3] for r in mine] == weeks
+        assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/forecast/{family}").collect()) == mine
+        assert [r[3] for r in mine] == [int(np.floor(p + 0.5)) for *_, p in sorted(tuple(r)[1:] for r in raw if r.model == family)]
+    errors = plans.forecast_training_mae(spark, BASE).collect()
+    assert len(errors) == 4 and all(r.split == "train" and 0 <= r.mae < 100 for r in errors)
+
+
+def test_pooled_regression_and_components_cover_every_week(spark, frames):
+    train, test = frames
+    rows = plans.fit_poisson_glm(spark, BASE).collect()
+    assert len(rows) == test.count() and min(r.prediction for r in rows) >= 0
+    parts = {r.split: r["count"] for r in plans.pca_features(spark, BASE).where(F.size("pca") == 14).groupBy("split").count().collect()}
+    assert parts == {"train": train.count(), "test": test.count()}
+
+
+def test_steps_of_one_fit_equal_separate_fits(spark, frames):
+    data = ops.with_folds(frames[0], 2, ops.SEED)
+    grid = [{"maxIter": 1, "regParam": 0.4}, {"maxIter": 3, "regParam": 0.4}]
+    together = fit_many(data, "city", grid, 2)
+    for p, point in enumerate(grid):
+        alone = fit_many(data, "city", [point], 2)
+        for (city, _), model in alone.models.items():
+            assert np.allclose(model.coefficients, together.models[city, p].coefficients, rtol=1e-9)
+            assert np.isclose(alone.heldout_mae[city, 0], together.heldout_mae[city, p])
+
+
 def test_joined_regression_scoring_equals_per_model_transform(spark, frames):
     train, test = frames
     tuned = ops.tune_per_group(train, ["glm"], grids={"glm": {"maxIter": [6], "regParam": [0.5]}})
