@@ -49,6 +49,9 @@ def marked_turns(turns: list[Turn]) -> str:
     return "".join(f"{TURN}{escape(role)}{TEXT}{escape(text)}{END}\n" for role, text in turns)
 
 
+marked_turns.look_back = 0  # what it writes for a turn depends on no earlier one
+
+
 def read_turns(formatted: str) -> list[Turn]:
     """The turns that :func:`marked_turns` was given."""
     return [(unescape(role), unescape(text)) for role, text in _MARKED.findall(formatted)]
@@ -81,8 +84,7 @@ def locate_turn(template: Template, earlier: list[Turn], turn: Turn) -> tuple[st
     return after[shared:], max(0, head - shared), len(after) - tail - shared, shared < len(before)
 
 
-def format_conversations(turns: DataFrame, template: Template = marked_turns, loss_role: str = "assistant",
-                         context: int = 32) -> DataFrame:
+def format_conversations(turns: DataFrame, template: Template = marked_turns, loss_role: str = "assistant") -> DataFrame:
     """One row per turn of ``turns`` (conv_id, turn, role, text), ordered within a conversation.
 
     ``formatted`` is what the turn adds to its conversation's output; ``loss_start`` and
@@ -92,12 +94,14 @@ def format_conversations(turns: DataFrame, template: Template = marked_turns, lo
     Turns are ordered by number, then role, then text, so ties and repeated rows have a fixed
     order.  Null roles and texts are empty, rows without conv_id form one conversation, other
     columns are ignored, and an empty table gives an empty result.  A conversation is streamed
-    through one task with its last ``context`` turns in memory, so its length is not limited;
-    a template may look back at most that far.
+    through one task.  The template is given all turns so far, which takes time that grows with
+    the square of their number; one with an attribute ``look_back`` is given only that many
+    earlier turns, so that it takes linear time and the conversation's length is not limited.
     """
+    look_back = getattr(template, "look_back", None)
 
     def run(batches):
-        current, earlier = object(), deque(maxlen=context)
+        current, earlier = object(), deque(maxlen=look_back)
         for batch in batches:
             rows = []
             for conv_id, role, text in zip(*(c.to_pylist() for c in batch.columns)):
