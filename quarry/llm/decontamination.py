@@ -4,7 +4,8 @@ If a passage of m characters occurs with at most k edits, at least m + 1 - q - k
 q-grams survive, and they all lie within k + 1 neighbouring diagonals of the passage-by-text
 grid.  So the search counts shared q-grams per passage in diagonal bands of 2 * (k + 1)
 diagonals that overlap by half, keeps the bands that reach the bound, and verifies only those
-by an alignment confined to the band.
+by an alignment confined to the band.  Q-grams have eight characters, and fewer for passages so
+short that no q-gram of eight might survive.
 """
 
 from __future__ import annotations
@@ -37,11 +38,13 @@ def characters(text: str) -> np.ndarray:
     return np.where(codes <= 32, np.uint32(32), codes)
 
 
-def _grams(codes: np.ndarray) -> np.ndarray:
-    """All q-grams, each packed into 64 bits; distinct q-grams rarely share a value, and
+def _grams(codes: np.ndarray, q: int) -> np.ndarray:
+    """All q-grams of up to eight characters, each packed into 64 bits; distinct q-grams rarely share a value, and
     sharing one only costs a needless verification."""
     folded = (codes ^ (codes >> np.uint32(8))).astype(np.uint8)
-    return np.lib.stride_tricks.sliding_window_view(folded, Q).copy().view("<u8").ravel()
+    padded = np.append(folded, np.zeros(Q - q, dtype=np.uint8))
+    grams = np.lib.stride_tricks.sliding_window_view(padded, Q).copy().view("<u8").ravel()
+    return grams & np.uint64((1 << 8 * q) - 1) if q < Q else grams
 
 
 def _slot(grams: np.ndarray) -> np.ndarray:
@@ -86,29 +89,34 @@ class PassageIndex:
     budget: np.ndarray      # edits allowed for each passage
     needed: np.ndarray      # q-grams that survive that many edits
     longest: int            # characters of the longest passage
+    lengths: list[int]      # of the q-grams in use
 
     @staticmethod
     def of(passages: list[tuple[int, str]], error_rate: float) -> PassageIndex:
         items = [characters(text) for _, text in passages]
         sizes = np.array([len(x) for x in items])
-        budget = np.minimum((error_rate * sizes).astype(int), np.maximum(0, (sizes - Q) // Q))
-        grams = np.concatenate([_grams(x) for x in items])
-        owner = np.repeat(np.arange(len(items)), sizes - Q + 1)
-        place = np.concatenate([np.arange(n - Q + 1) for n in sizes])
+        budget = (error_rate * sizes).astype(int)
+        q = np.minimum(Q, sizes // (budget + 1))  # at least one q-gram survives all edits
+        grams = np.concatenate([_grams(x, n) for x, n in zip(items, q.tolist())])
+        owner = np.repeat(np.arange(len(items)), sizes - q + 1)
+        place = np.concatenate([np.arange(n) for n in sizes - q + 1])
         order = np.argsort(grams, kind="stable")
         present = np.zeros(1 << FILTER_BITS, dtype=bool)
         present[_slot(grams)] = True
         return PassageIndex([i for i, _ in passages], items, grams[order], owner[order], place[order],
-                            present, budget, sizes + 1 - Q - budget * Q, int(sizes.max()))
+                            present, budget, sizes + 1 - q - budget * q, int(sizes.max()), np.unique(q).tolist())
 
     def bands(self, text: np.ndarray) -> list[tuple[int, int, int]]:
         """(passage, first diagonal, last diagonal) of every region with enough shared q-grams."""
-        if len(text) < Q:
-            return []
-        grams = _grams(text)
-        at = np.flatnonzero(self.present[_slot(grams)])
-        low = np.searchsorted(self.grams, grams[at], "left")
-        count = np.searchsorted(self.grams, grams[at], "right") - low
+        places, known = [np.zeros(0, dtype=int)], [np.zeros(0, dtype=np.uint64)]
+        for q in self.lengths:
+            if len(text) >= q:
+                grams = _grams(text, q)
+                places.append(np.flatnonzero(self.present[_slot(grams)]))
+                known.append(grams[places[-1]])
+        at, grams = np.concatenate(places), np.concatenate(known)
+        low = np.searchsorted(self.grams, grams, "left")
+        count = np.searchsorted(self.grams, grams, "right") - low
         if count.sum() < self.needed.min():
             return []
         hits = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
