@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import compression, decontamination, lines, mixing, repeats, repetition, secrets, simhash, warc
+from quarry.llm import (articles, compression, decontamination, lines, mixing, phrases, repeats, repetition, secrets,
+                        simhash, warc, whitening)
 from quarry.session import table, work_dir
 
 HELD_OUT = "coalesce(crc32(cast(cast(doc_id AS string) AS binary)) % 4 = 2, false)"
@@ -91,3 +92,19 @@ def repeated_strings_removed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Byte counts and a digest of every document after removing 100-byte strings seen earlier."""
     return repeats.remove_repeats(table(spark, base_dir, "documents"), length=100).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_articles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The article of every web page as plain text, without what its site puts around it."""
+    return articles.extract_articles(table(spark, base_dir, "pages")).withColumn(
+        "n_chars", F.length("text").cast("bigint"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 16 leading whitened coordinates of every embedding."""
+    return whitening.whiten(table(spark, base_dir, "embeddings"), components=16)
+
+
+def set_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stick together most."""
+    return phrases.mine_phrases(table(spark, base_dir, "documents"), min_count=10, absorb_percent=50, top=2000)
