@@ -1,9 +1,9 @@
 """Mining of set phrases: neighbouring words that stand together more often than their parts suggest.
 
-Counting takes two passes over the texts.  The first counts hashed word pairs and marks the
-frequent ones in a bitmap of bounded size; the second counts words, pairs and triples by their
-exact spelling, leaving out those that hold an unmarked pair and so cannot be frequent.  The
-counts are then kept as two streams, one in the order of the phrases' first words and one in the
+Counting goes by length, as a phrase is never more frequent than its parts.  One pass over the texts
+counts hashed word pairs and marks the frequent ones in a bitmap of bounded size, a second does the
+same for triples made of marked pairs, and a third counts words and marked phrases by their exact
+spelling.  The counts are then kept as two streams, one in the order of the phrases' first words and one in the
 order of their last words.  Sort-merge joins run through both in lockstep and bring every phrase
 together with the counts of its left parts, its right parts and its extensions.
 """
@@ -93,39 +93,51 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[Chunk]:
     yield from flush()
 
 
-def _pairs(numbers: np.ndarray) -> np.ndarray:
-    """For every number but the last, whether it and the next are words of one piece."""
-    return (numbers[:-1] != END) & (numbers[1:] != END)
+def _starts(lang: str, words: list[bytes], numbers: np.ndarray, filters: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every place, whether a phrase of ``length`` words that may be frequent starts there, and the phrase's hash.
 
-
-def _pair_hashes(lang: str, words: list[bytes], numbers: np.ndarray) -> np.ndarray:
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    mixed = hashes[numbers[:-1]] * np.uint64(0x9E3779B97F4A7C15) + hashes[numbers[1:]]
-    return (mixed ^ np.uint64(xxhash.xxh3_64_intdigest(lang))).view(np.int64)
-
-
-def _hashed_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ``filters`` holds a bitmap over hashed phrases for two words, three words and so on.
+    """
+    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))[numbers]
+    hashes = word_hashes ^ np.uint64(xxhash.xxh3_64_intdigest(lang))
+    possible = numbers != END
+    for size in range(2, length + 1):
+        hashes = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + word_hashes[size - 1:]
+        hashes ^= hashes >> np.uint64(32)
+        possible = possible[:-1] & possible[1:]
+        if size - 2 < len(filters):
+            marks = filters[size - 2]
+            slots = hashes & np.uint64(len(marks) * 8 - 1)
+            possible &= (marks[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    return possible, hashes
+
+
+def _hashed_phrases(batches: Iterable[pa.RecordBatch], filters: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Counts of hashed phrases that are one word longer than those of the last filter."""
+    length = len(filters) + 2
     for lang, words, numbers, carried in _chunks(batches):
-        hashes = _pair_hashes(lang, words, numbers)[max(carried - 1, 0):]
-        found, n = np.unique(hashes[_pairs(numbers)[max(carried - 1, 0):]], return_counts=True)
-        yield pa.record_batch([pa.array(found), pa.array(n)], names=["pair", "n"])
+        possible, hashes = _starts(lang, words, numbers, filters, length)
+        new = max(carried - length + 1, 0)
+        found, n = np.unique(hashes[new:][possible[new:]].view(np.int64), return_counts=True)
+        yield pa.record_batch([pa.array(found), pa.array(n)], names=["phrase", "n"])
 
 
-def _frequent_pairs(texts: DataFrame, min_count: int, folder: str) -> np.ndarray:
-    """A bitmap over hashed pairs, set for all that occur ``min_count`` times or more.
+def _next_filter(texts: DataFrame, filters: list[np.ndarray], min_count: int, folder: str) -> np.ndarray:
+    """A bitmap over hashed phrases, one word longer than in the last of ``filters``, set for all frequent ones.
 
-    It has about sixteen bits for each of them, up to ``MAX_FILTER_BITS``; a pair that shares a bit with
+    It has about sixteen bits for each of them, up to ``MAX_FILTER_BITS``; a phrase that shares a bit with
     a frequent one is merely counted in vain.
     """
     spark = texts.sparkSession
-    (texts.mapInArrow(_hashed_pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-     .where(F.col("n") >= min_count).select("pair").write.parquet(f"{folder}/pairs"))
-    pairs = spark.read.parquet(f"{folder}/pairs")
+    known = spark.sparkContext.broadcast(filters)  # of bounded size
+    (texts.mapInArrow(lambda batches: _hashed_phrases(batches, known.value), "phrase bigint, n bigint")
+     .groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("phrase").write.parquet(folder))
+    frequent = spark.read.parquet(folder)
     bits = _BUCKET_BITS
-    while bits < min(16 * pairs.count(), MAX_FILTER_BITS):
+    while bits < min(16 * frequent.count(), MAX_FILTER_BITS):
         bits *= 2
-    slot = F.col("pair").bitwiseAND(F.lit(bits - 1)) + 1
-    filled = (pairs.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
+    slot = F.col("phrase").bitwiseAND(F.lit(bits - 1)) + 1
+    filled = (frequent.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect())
     marks = np.zeros((bits // _BUCKET_BITS, _BUCKET_BITS // 8), np.uint8)
     for row in filled:
@@ -134,38 +146,34 @@ def _frequent_pairs(texts: DataFrame, min_count: int, folder: str) -> np.ndarray
 
 
 def count_phrases(docs: DataFrame, min_count: int, folder: str) -> DataFrame:
-    """(lang, first, second, third, n): counts of all words, and of pairs and triples that may reach ``min_count``.
+    """(lang, first, second, third, n): counts of all words, and of pairs and triples found ``min_count`` times or more.
 
     ``docs`` has (text, lang), both without nulls.  Words fill the columns from the left, the rest are null.
     """
     texts = docs.select("lang", F.col("text").cast("binary"))
-    marks = texts.sparkSession.sparkContext.broadcast(_frequent_pairs(texts, min_count, folder))
+    filters: list[np.ndarray] = []
+    for name in ("pairs", "triples"):
+        filters.append(_next_filter(texts, filters, min_count, f"{folder}/{name}"))
+    known = texts.sparkSession.sparkContext.broadcast(filters)
 
     def run(batches):
-        filled = marks.value
         for lang, words, numbers, carried in _chunks(batches):
-            slots = _pair_hashes(lang, words, numbers) & (len(filled) * 8 - 1)
-            pairs = _pairs(numbers) & ((filled[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1).astype(bool)
             spelled = pa.array(words, pa.binary())
-
-            def counted(ends: np.ndarray, length: int) -> pa.RecordBatch:
-                """Counts of the phrases of ``length`` words that end at the places ``ends``."""
-                ends, keys = ends[ends >= carried], np.zeros(0, np.int64)
-                for back in range(length - 1, -1, -1):
-                    word = numbers[ends - back]
-                    keys = word if back == length - 1 else np.unique(keys, return_inverse=True)[1] * len(words) + word
+            for length in (1, 2, 3):
+                starts = np.flatnonzero(_starts(lang, words, numbers, known.value, length)[0])
+                starts = starts[starts > carried - length]
+                keys = numbers[starts]
+                for step in range(1, length):
+                    keys = np.unique(keys, return_inverse=True)[1] * len(words) + numbers[starts + step]
                 _, at, n = np.unique(keys, return_index=True, return_counts=True)
-                columns = [spelled.take(pa.array(numbers[ends[at] - back])) for back in range(length - 1, -1, -1)]
+                columns = [spelled.take(pa.array(numbers[starts[at] + step])) for step in range(length)]
                 columns += [pa.nulls(len(at), pa.binary())] * (3 - length)
-                return pa.record_batch([pa.array([lang] * len(at), pa.string()), *columns, pa.array(n)],
-                                       names=["lang", "first", "second", "third", "n"])
-
-            yield counted(np.flatnonzero(numbers != END), 1)
-            yield counted(np.flatnonzero(pairs) + 1, 2)
-            yield counted(np.flatnonzero(pairs[:-1] & pairs[1:]) + 2, 3)
+                yield pa.record_batch([pa.array([lang] * len(at), pa.string()), *columns, pa.array(n)],
+                                      names=["lang", "first", "second", "third", "n"])
 
     spelled = texts.mapInArrow(run, "lang string, first binary, second binary, third binary, n bigint")
-    return spelled.groupBy("lang", "first", "second", "third").agg(F.sum("n").alias("n")).select(
+    counts = spelled.groupBy("lang", "first", "second", "third").agg(F.sum("n").alias("n"))
+    return counts.where(F.col("second").isNull() | (F.col("n") >= min_count)).select(
         "lang", *[F.col(c).cast("string") for c in ("first", "second", "third")], "n")
 
 

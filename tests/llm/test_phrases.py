@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -62,17 +63,18 @@ def test_no_documents(spark):
 
 def test_phrases_across_chunks_are_counted_once(monkeypatch, texts):
     """Cutting the words into chunks changes no count."""
-    def pairs(size, slice_bytes):
+    def counted(size, slice_bytes, filters):
         monkeypatch.setattr(phrases, "CHUNK_WORDS", size)
         monkeypatch.setattr(phrases, "SLICE_BYTES", slice_bytes)
         batch = pa.record_batch([pa.array([lang or "und" for _, lang in texts]),
                                  pa.array([(text or "").encode() for text, _ in texts])], names=["lang", "text"])
         total = Counter()
-        for found in phrases._hashed_pairs([batch]):
+        for found in phrases._hashed_phrases([batch], filters):
             total.update(dict(zip(*(c.to_pylist() for c in found.columns))))
         return total
 
-    assert pairs(7, 5) == pairs(100, 64) == pairs(1 << 20, 1 << 20)
+    for filters in ([], [np.full(64, 255, np.uint8)]):  # pairs, then triples of any pairs
+        assert counted(7, 5, filters) == counted(100, 64, filters) == counted(1 << 20, 1 << 20, filters)
 
 
 def test_scores_beyond_64_bits(spark):
