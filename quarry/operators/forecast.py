@@ -350,3 +350,68 @@ def mean_absolute_error(scored: DataFrame, by: list[str], label: str = "label",
     non-negative counts (or of the raw predictions with ``rounded=False``)."""
     pred = whole_count(F.col(prediction)) if rounded else F.col(prediction)
     return scored.groupBy(*by).agg(F.avg(F.abs(pred - F.col(label))).alias("mae"))
+
+
+# --- backtest -----------------------------------------------------------------------------
+
+MIN_HISTORY = 52
+
+
+def yearly_frames(panel: DataFrame, k: int = 14, min_history: int = MIN_HISTORY) -> DataFrame | None:
+    """The rows needed to predict every past year of every city from earlier rows only.
+
+    ``panel`` has (city, week_start_date, week_start_epoch, the other week keys, features,
+    label) and should be stored, as it is read once per year.  The result adds ``test_year``,
+    ``past`` (whether the row is from before that year) and the row's components, learned from
+    the rows of all cities before that year.  Cities take part in a year in which they have
+    rows, after at least ``min_history`` earlier ones.  None if there is no such year.
+    """
+    year = F.year("week_start_date")
+    # One small row per city and year.
+    sizes = sorted(tuple(r) for r in panel.groupBy("city", year.alias("y")).count().collect())
+    cities: dict[int, list[str]] = {}
+    for city, test_year, _ in sizes:
+        if sum(n for c, y, n in sizes if c == city and y < test_year) >= min_history:
+            cities.setdefault(test_year, []).append(city)
+    frames = None
+    for test_year, members in sorted(cities.items()):
+        pca = fit_pca(panel.where(year < test_year), k)
+        rows = panel.where((year <= test_year) & F.col("city").isin(members))
+        frame = project(pca, rows).withColumns({"test_year": F.lit(test_year), "past": year < test_year})
+        frames = frame if frames is None else frames.unionByName(frame)
+    return frames
+
+
+def backtest(frames: DataFrame, concurrency: int = 8) -> DataFrame:
+    """(city, test_year, model, weeks, mae, baseline_mae) from stored :func:`yearly_frames`.
+
+    Every city and year has its own regression and forest, with the middle or first settings of
+    their grids.  All regressions are fitted in one batch; forests are fitted one by one, several at a time.
+    """
+    keyed = frames.withColumn("series", F.concat_ws("|", F.col("test_year").cast("string"), "city"))
+    past, future = keyed.where("past"), keyed.where("NOT past")
+    series = [r[0] for r in past.select("series").distinct().orderBy("series").collect()]
+    point = {"maxIter": GLM_GRID["maxIter"][1], "regParam": GLM_GRID["regParam"][1]}
+    fits = fit_many(past.withColumn("fold", F.lit(0)), "series", [point], folds=0)
+    linear = predict_glm_groups([Tuned(s, "glm", [point], [], fits.models[s, 0]) for s in series], future, "series")
+
+    settings = {name: values[0] for name, values in FOREST_GRID.items()}
+
+    def forest(name: str) -> Tuned:
+        rows = stable_layout(past.where(F.col("series") == name), partitions=1).persist()
+        try:
+            return Tuned(name, "forest", [settings], [], regression_forest(**settings).fit(rows))
+        finally:
+            rows.unpersist()
+
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        trees = list(pool.map(forest, series))
+    columns = ["series", "city", "test_year", "model", "label", "prediction"]
+    scored = linear.select(columns)
+    for tuned in trees:
+        scored = scored.unionByName(predict_group(tuned, future, "series").select(columns))
+    means = past.groupBy("series").agg(F.avg("label").alias("mean"))
+    rounded = F.greatest(F.round("prediction"), F.lit(0.0))
+    return scored.join(means, "series").groupBy("city", "test_year", "model").agg(
+        F.count(F.lit(1)).alias("weeks"), F.avg(F.abs(rounded - F.col("label"))).alias("mae"),
+        F.avg(F.abs(F.col("mean") - F.col("label"))).alias("baseline_mae"))

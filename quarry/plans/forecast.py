@@ -17,6 +17,7 @@ from quarry.operators import forecast as ops
 from quarry.session import ensure_checkpoint_dir, table, work_dir
 from quarry.sources.csv import CLIMATE_MEASURES, WEEK_KEYS
 
+BACKTEST_SCHEMA = "city string, test_year int, model string, weeks bigint, mae double, baseline_mae double"
 _CLIMATE_COLUMNS = [*WEEK_KEYS, "week_start_date", *CLIMATE_MEASURES]
 
 
@@ -179,6 +180,24 @@ def forecast_training_mae(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("city", "model", F.lit("train").alias("split"), "mae"))
 
 
+def backtest_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well each past year of each city would have been predicted from earlier weeks alone.
+
+    Every year has its own components and models, so nothing later affects its figures;
+    ``baseline_mae`` is the error of predicting the city's earlier average.
+    """
+    ensure_checkpoint_dir(spark)
+    folder = work_dir(spark, "backtest")
+    panel = _panel(spark, base_dir)
+    ops.labelled(panel.select(*WEEK_KEYS, "week_start_date", ops.epoch_seconds(), ops.feature_array(panel).alias("features"),
+                              "total_cases")).drop("total_cases").write.parquet(f"{folder}/panel")
+    frames = ops.yearly_frames(spark.read.parquet(f"{folder}/panel"))
+    if frames is None:
+        return spark.createDataFrame([], BACKTEST_SCHEMA)
+    frames.drop("features").write.partitionBy("test_year").parquet(f"{folder}/frames")
+    return ops.backtest(spark.read.parquet(f"{folder}/frames"))
+
+
 # --- The same results in DuckDB SQL ------------------------------------------------------
 
 _COLS = ", ".join(f"c.{c}" for c in _CLIMATE_COLUMNS)

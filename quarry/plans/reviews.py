@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import recommend
 from quarry.operators import reviews as ops
 from quarry.session import table, work_dir
 from quarry.sources.delimited import caret_fields, parse_business_lines, parse_review_lines
@@ -162,6 +163,24 @@ def publish_business_catalog(spark: SparkSession, base_dir: str, out_dir: str |
     return catalog
 
 
+def recommend_businesses(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The 10 businesses that every reviewer would probably rate highest among those they have not rated.
+
+    ``out_dir`` (a new folder under the shared checkpoint folder by default) receives the
+    recommendations and, as ``held_out_error``, how far predictions are off on held-out ratings.
+    """
+    dst = out_dir or work_dir(spark, "recommendations")
+    ratings = recommend.number_ratings(_reviews(spark, base_dir))
+    recommend.held_out_error(ratings.rows).write.mode("errorifexists").json(f"{dst}/held_out_error")
+    recommend.recommend(ratings).write.mode("errorifexists").parquet(f"{dst}/businesses")
+    return spark.read.parquet(f"{dst}/businesses")
+
+
+def recommendation_error(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean absolute error of predicted ratings on a held-out tenth, beside that of always predicting the mean."""
+    return recommend.held_out_error(recommend.number_ratings(_reviews(spark, base_dir)).rows)
+
+
 # --- The same results in DuckDB SQL ------------------------------------------------------
 
 _CUT = r"list_filter(string_split(regexp_replace(line, '\r$', ''), '^'), lambda s: s <> '')"
