@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import text as tok
-from quarry.operators.joins import broadcast_if_small
 from quarry.operators.ranking import rank_all, top_k
 from quarry.sources.text import POS_TAGS
 
@@ -59,7 +58,7 @@ def word_count(df: DataFrame, text_col: str = "line", tokenizer="clean",
     occurrences = words(df, text_col, tokenizer, keep=by)
     counts = occurrences.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("n"))
     if stop is not None:
-        counts = counts.join(broadcast_if_small(stop.select("word").distinct()), "word", "left_anti")
+        counts = counts.join(stop.select("word").distinct(), "word", "left_anti")
     return counts.select(*by, "word", "n")
 
 
@@ -112,7 +111,7 @@ def lexicon_hits(df: DataFrame, lexicon: DataFrame, text_col: str = "line",
                  keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Every cleaned token occurrence found in a lexicon, once per polarity that lists it."""
     occ = token_rows(df, text_col, "clean", keep).withColumnRenamed("token", "word")
-    lex = broadcast_if_small(lexicon.select("word", "polarity").distinct())
+    lex = lexicon.select("word", "polarity").distinct()
     return occ.join(lex, "word").select(*keep, F.col("pos").cast("int").alias("pos"), "word", "polarity")
 
 
@@ -123,7 +122,7 @@ def sentiment_totals(df: DataFrame, lexicon: DataFrame, text_col: str = "line",
     Counts words first, then joins the vocabulary with the lexicon and sums the counts.
     """
     counts = word_count(df, text_col, "clean", by=by)
-    lex = broadcast_if_small(lexicon.select("word", "polarity").distinct())
+    lex = lexicon.select("word", "polarity").distinct()
     return (counts.join(lex, "word")
             .groupBy(*by, "polarity").agg(F.sum("n").alias("n")))
 
@@ -144,7 +143,7 @@ def pos_by_length(df: DataFrame, dictionary: DataFrame, text_col: str = "line",
               .where(F.length("word") >= min_len)
               .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
     usable = dictionary.where((F.length("tags") >= 1) & (F.length("tags") <= max_tags))
-    joined = counts.join(broadcast_if_small(usable.select("word", "tags")), "word")
+    joined = counts.join(usable.select("word", "tags"), "word")
     per_tag = [F.sum(F.col("n") * _tag_count(F.col("tags"), code)).cast("bigint").alias(name)
                for code, name in POS_TAGS]
     return (joined.groupBy(F.length("word").cast("int").alias("length"))

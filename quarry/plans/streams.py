@@ -21,7 +21,7 @@ TOPIC = "quorvex"
 
 
 def _lexicon(spark, base_dir):
-    return sent.lexicon_sets(table(spark, base_dir, "word_lists"))
+    return sent.read_lexicon(table(spark, base_dir, "word_lists"))
 
 
 def _posts_stream(spark, base_dir) -> DataFrame:
@@ -31,8 +31,8 @@ def _posts_stream(spark, base_dir) -> DataFrame:
 
 def score_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every message with its lexicon score and sentiment label."""
-    pos, neg = _lexicon(spark, base_dir)
-    scored = sent.score_messages(table(spark, base_dir, "posts"), pos, neg)
+    lexicon = _lexicon(spark, base_dir)
+    scored = sent.score_messages(table(spark, base_dir, "posts"), lexicon)
     return scored.select("message_id", "ts", "score", "sentiment")
 
 
@@ -52,8 +52,8 @@ def learned_post_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def windowed_sentiment_sliding(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sentiment counts of all messages over one-hour windows starting every 10 minutes."""
-    pos, neg = _lexicon(spark, base_dir)
-    scored = sent.score_messages(table(spark, base_dir, "posts"), pos, neg)
+    lexicon = _lexicon(spark, base_dir)
+    scored = sent.score_messages(table(spark, base_dir, "posts"), lexicon)
     return sent.windowed_sentiment(scored, "1 hour", "10 minutes")
 
 
@@ -62,8 +62,8 @@ def stream_keyword_sentiment_windows(spark: SparkSession, base_dir: str,
     """Per 10-minute window counts of on-topic messages from the message stream, each window
     stored under its own folder below a folder named after the keyword."""
     root = out_dir or work_dir(spark, "keyword-windows")
-    pos, neg = _lexicon(spark, base_dir)
-    _, path = jobs.keyword_windows(_posts_stream(spark, base_dir), pos, neg, TOPIC,
+    lexicon = _lexicon(spark, base_dir)
+    _, path = jobs.keyword_windows(_posts_stream(spark, base_dir), lexicon, TOPIC,
                                    f"{root}/out", f"{root}/checkpoint")
     return spark.read.schema(jobs.WINDOW_SCHEMA).parquet(path).select(
         "window_start", "window_end", "total", "positive", "negative", "neutral")
@@ -74,8 +74,8 @@ def windowed_sentiment_watermark(spark: SparkSession, base_dir: str,
     """Per 10-minute window counts of on-topic messages with a one-hour lateness allowance,
     appended once each window is finished."""
     root = out_dir or work_dir(spark, "watermark-windows")
-    pos, neg = _lexicon(spark, base_dir)
-    jobs.finished_windows(_posts_stream(spark, base_dir), pos, neg, TOPIC,
+    lexicon = _lexicon(spark, base_dir)
+    jobs.finished_windows(_posts_stream(spark, base_dir), lexicon, TOPIC,
                           f"{root}/out", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/out")
 
@@ -83,8 +83,8 @@ def windowed_sentiment_watermark(spark: SparkSession, base_dir: str,
 def stream_sentiment_totals(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running totals of on-topic messages per sentiment over the whole stream."""
     root = out_dir or work_dir(spark, "sentiment-totals")
-    pos, neg = _lexicon(spark, base_dir)
-    jobs.running_totals(_posts_stream(spark, base_dir), pos, neg, TOPIC,
+    lexicon = _lexicon(spark, base_dir)
+    jobs.running_totals(_posts_stream(spark, base_dir), lexicon, TOPIC,
                         f"{root}/out", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/out")
 
@@ -92,10 +92,9 @@ def stream_sentiment_totals(spark: SparkSession, base_dir: str, out_dir: str | N
 def sentiment_by_user(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running totals of on-topic messages per user and sentiment over the whole stream."""
     root = out_dir or work_dir(spark, "user-sentiment")
-    pos, neg = _lexicon(spark, base_dir)
-    jobs.running_totals(_posts_stream(spark, base_dir), pos, neg, TOPIC,
-                        f"{root}/out", f"{root}/checkpoint", by=("user_name",))
-    return spark.read.parquet(f"{root}/out")
+    lexicon = _lexicon(spark, base_dir)
+    jobs.keyed_totals(_posts_stream(spark, base_dir), lexicon, TOPIC, f"{root}/out", f"{root}/checkpoint", by=("user_name",))
+    return jobs.read_keyed_totals(spark, f"{root}/out", by=("user_name",))
 
 
 def stream_topic_filter(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

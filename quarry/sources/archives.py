@@ -1,9 +1,10 @@
 """Compressed corpus ingestion: bz2, plain text and zip archives held as binary rows.
 
-Decoding runs in ``mapInPandas`` tasks (Python's ``bz2`` and ``zipfile``), one archive at a
-time, so archives are decoded in parallel across executors.  Lines leave the task in bounded
-batches while the archive is decoded; if it turns out to be damaged, a row with the reason
-follows, and all lines of that archive are dropped afterwards (it is rejected whole).  Member names inside archives are data only: nothing is
+Decoding runs in ``mapInPandas`` tasks with Python's ``bz2`` and ``zipfile``.  A bz2 file is decoded by
+one task; a zip archive is cut into its members, still compressed, and these are spread over all
+tasks.  Lines leave a task in bounded batches while the file is decoded; if it turns out to be damaged,
+a row with the reason follows, and all lines of that archive are dropped afterwards (it is rejected
+whole).  Member names inside archives are data only: nothing is
 read from or written to a path named inside an archive.
 
 For bz2 files that sit in a file system rather than in a table, ``spark.read.text`` over
@@ -15,7 +16,9 @@ from __future__ import annotations
 import bz2
 import codecs
 import io
+import struct
 import zipfile
+import zlib
 from typing import Iterator, NamedTuple
 
 import pandas as pd
@@ -32,6 +35,10 @@ BZ2_SCHEMA = "archive_id bigint, path string, line_no int, line string, reason s
 ZIP_SCHEMA = "archive_id bigint, member_no int, member string, line_no int, line string, reason string"
 
 
+MEMBER_SCHEMA = ("archive_id bigint, member_no int, member string, method int, crc bigint, size bigint, packed binary, "
+                 "reason string")
+
+
 class DamagedArchive(Exception):
     pass
 
@@ -43,12 +50,12 @@ def _bz2_chunks(data: bytes) -> Iterator[bytes]:
     while True:
         dec = bz2.BZ2Decompressor()
         while not dec.eof:
-            if pos >= len(view):
+            if dec.needs_input and pos >= len(view):
                 raise DamagedArchive("bz2 stream ends before its end marker")
-            piece = view[pos:pos + _CHUNK]
+            piece = view[pos:pos + _CHUNK] if dec.needs_input else b""
             pos += len(piece)
             try:
-                out = dec.decompress(piece)
+                out = dec.decompress(piece, _CHUNK)  # a small piece can hold gigabytes of text
             except OSError as exc:
                 raise DamagedArchive(f"bz2 data is damaged: {exc}") from None
             if out:
@@ -67,18 +74,20 @@ def _plain_chunks(data: bytes) -> Iterator[bytes]:
 def _text_lines(chunks: Iterator[bytes]) -> Iterator[str]:
     """UTF-8 lines split at line feeds; no line after a final line feed."""
     decoder = codecs.getincrementaldecoder("utf-8")("strict")
-    pending = ""
+    pending: list[str] = []
     try:
         for chunk in chunks:
-            text = pending + decoder.decode(chunk)
-            parts = text.split("\n")
-            pending = parts.pop()
-            yield from parts
-        pending += decoder.decode(b"", final=True)
+            parts = decoder.decode(chunk).split("\n")
+            if len(parts) > 1:
+                yield "".join(pending) + parts[0]
+                yield from parts[1:-1]
+                pending = []
+            pending.append(parts[-1])
+        pending.append(decoder.decode(b"", final=True))
     except UnicodeDecodeError as exc:
         raise DamagedArchive(f"not UTF-8 text: {exc.reason}") from None
-    if pending:
-        yield pending
+    if last := "".join(pending):
+        yield last
 
 
 def _batched(rows: Iterator[dict], columns: list[str]) -> Iterator[pd.DataFrame]:
@@ -109,29 +118,64 @@ def _decode_text_files(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
     yield from _batched(rows(), columns)
 
 
-def _unpack_zips(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = ["archive_id", "member_no", "member", "line_no", "line", "reason"]
+_ZIP_ERRORS = (DamagedArchive, zipfile.BadZipFile, OSError, EOFError, NotImplementedError, RuntimeError, ValueError)
+
 
-    def members(zf: zipfile.ZipFile):
-        return [info for info in zf.infolist() if not info.is_dir()]
+def _packed_members(content: bytes) -> Iterator[tuple[int, zipfile.ZipInfo, bytes]]:
+    """(number, directory entry, compressed bytes) of every file member of a zip archive."""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        infos = [info for info in archive.infolist() if not info.is_dir()]
+    for number, info in enumerate(infos, start=1):
+        header = content[info.header_offset:info.header_offset + 30]
+        if len(header) < 30 or not header.startswith(b"PK\x03\x04"):
+            raise DamagedArchive("a member's header is missing")
+        if info.flag_bits & 1:
+            raise DamagedArchive("a member is encrypted")
+        start = info.header_offset + 30 + sum(struct.unpack("<HH", header[26:]))  # after its name and extra field
+        yield number, info, content[start:start + info.compress_size]
+
+
+def _list_members(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per member, a few megabytes at a time."""
+    columns = [part.split()[0] for part in MEMBER_SCHEMA.split(", ")]
+    rows, size = [], 0
+    for frame in frames:
+        for aid, content in zip(frame["archive_id"], frame["content"]):
+            try:
+                for number, info, packed in _packed_members(content):
+                    rows.append((aid, number, info.filename, info.compress_type, info.CRC, info.file_size, packed, None))
+                    size += len(packed)
+                    if size >= 8 * _CHUNK or len(rows) >= LINE_BATCH:
+                        yield pd.DataFrame(rows, columns=columns)
+                        rows, size = [], 0
+            except _ZIP_ERRORS as exc:
+                rows.append((aid, 0, None, 0, 0, 0, None, f"unreadable zip archive: {exc}"))
+    if rows:
+        yield pd.DataFrame(rows, columns=columns)
+
+
+def _unpack_members(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["archive_id", "member_no", "member", "line_no", "line", "reason"]
 
-    def member_lines(zf, info):
-        with zf.open(info) as fh:
-            yield from _text_lines(iter(lambda: fh.read(_CHUNK), b""))
+    def lines(member) -> Iterator[str]:
+        info = zipfile.ZipInfo("member")
+        info.compress_type, info.CRC, info.file_size = int(member.method), int(member.crc), int(member.size)
+        info.compress_size = len(member.packed)
+        with zipfile.ZipExtFile(io.BytesIO(member.packed), "r", info) as unpacked:
+            yield from _text_lines(iter(lambda: unpacked.read(_CHUNK), b""))
 
     def rows():
         for frame in frames:
-            for aid, content in zip(frame["archive_id"], frame["content"]):
+            for member in frame.itertuples():
+                found = {"archive_id": member.archive_id, "member_no": member.member_no, "member": member.member}
+                if member.reason is not None:
+                    yield found | {"line_no": None, "line": None, "reason": member.reason}
+                    continue
                 try:
-                    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                        for member_no, info in enumerate(members(zf), start=1):
-                            for no, line in enumerate(member_lines(zf, info), start=1):
-                                yield {"archive_id": aid, "member_no": member_no, "member": info.filename,
-                                       "line_no": no, "line": line, "reason": None}
-                except (DamagedArchive, zipfile.BadZipFile, OSError, EOFError,
-                        NotImplementedError, RuntimeError) as exc:
-                    yield {"archive_id": aid, "member_no": None, "member": None, "line_no": None, "line": None,
-                           "reason": f"unreadable zip archive: {exc}"}
+                    for number, line in enumerate(lines(member), start=1):
+                        yield found | {"line_no": number, "line": line, "reason": None}
+                except (*_ZIP_ERRORS, zlib.error) as exc:
+                    yield found | {"line_no": None, "line": None, "reason": f"unreadable zip archive: {exc}"}
 
     yield from _batched(rows(), columns)
 
@@ -179,10 +223,13 @@ def unpack_zip_archives(archives: DataFrame, folder: str | None = None) -> Parse
     """Lines of every file member of the ``.zip`` archives:
     (archive_id, member_no, member, line_no, line), member_no counting file members from 1
     in archive order; unreadable archives are rejected whole.  With ``folder``, the unpacked
-    lines are kept there and serve both results."""
+    lines are kept there and serve both results.  The members of an archive are unpacked by many tasks."""
     zips = archives.where(F.col("path").endswith(".zip")).select("archive_id", "content")
-    lines, damaged = _whole_archives(_stored(zips.mapInPandas(_unpack_zips, ZIP_SCHEMA), folder))
-    return Parsed(lines, damaged.select("archive_id", "reason"))
+    # A fixed number of partitions, as small members can unpack to much text.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    members = zips.mapInPandas(_list_members, MEMBER_SCHEMA).repartition(tasks, "archive_id", "member_no")
+    lines, damaged = _whole_archives(_stored(members.mapInPandas(_unpack_members, ZIP_SCHEMA), folder))
+    return Parsed(lines, damaged.groupBy("archive_id").agg(F.min("reason").alias("reason")))
 
 
 def store_text(lines: DataFrame, dst: str, keys: list[str]) -> str:
@@ -230,7 +277,6 @@ def ingest_compressed_files(spark: SparkSession, src: str, dst: str) -> DataFram
     input file, numbered in path order, never named after the input) and the numbered file
     list to ``dst/files``; the input is only read.  Only ``.txt`` and ``.bz2`` files are read.
     """
-    from quarry.operators.joins import broadcast_if_small
     from quarry.operators.ranking import rank_all
     lines = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
              .option("pathGlobFilter", "*.{txt,bz2}").text(src)
@@ -238,6 +284,6 @@ def ingest_compressed_files(spark: SparkSession, src: str, dst: str) -> DataFram
     files = rank_all(lines.select("path").distinct(), [F.asc("path")], rank_col="file", rank_type="int")
     files.write.mode("errorifexists").parquet(f"{dst}/files")
     index = spark.read.parquet(f"{dst}/files")
-    (lines.join(broadcast_if_small(index), "path").select("file", "line")
+    (lines.join(index, "path").select("file", "line")
      .write.mode("errorifexists").partitionBy("file").text(f"{dst}/text"))
     return index

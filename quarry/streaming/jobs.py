@@ -9,7 +9,10 @@ failure writes the same data again instead of adding to it.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.streaming import sentiment as sent
@@ -45,28 +48,29 @@ def _overwrite_windows(path: str):
     return write
 
 
-def keyword_windows(stream: DataFrame, positive: list[str], negative: list[str], keyword: str,
+def keyword_windows(stream: DataFrame, lexicon: sent.Lexicon, keyword: str,
                     out_root: str, checkpoint: str, length: str = "10 minutes",
                     trigger_once: bool = True) -> tuple[StreamingQuery, str]:
     """Sentiment counts of on-topic messages per tumbling window, every row counting.
 
-    Output: ``<out_root>/<keyword>/window_start=.../`` holding that window's latest counts.
+    Output: ``<out_root>/<keyword>/window_start=.../`` holding that window's latest counts; signs
+    with a meaning in paths are percent-encoded in the keyword's folder name.
     Each batch rewrites only the windows it updated.
     """
-    scored = sent.score_messages(sent.on_topic(stream, keyword), positive, negative)
+    scored = sent.score_messages(sent.on_topic(stream, keyword), lexicon)
     counts = sent.windowed_sentiment(scored, length)
-    path = f"{out_root}/{keyword}"
+    path = f"{out_root}/{quote(keyword, safe='').replace('.', '%2E')}"
     writer = (counts.writeStream.outputMode("update").foreachBatch(_overwrite_windows(path))
               .option("checkpointLocation", checkpoint))
     return _run(writer, trigger_once), path
 
 
-def finished_windows(stream: DataFrame, positive: list[str], negative: list[str], keyword: str,
+def finished_windows(stream: DataFrame, lexicon: sent.Lexicon, keyword: str,
                      out_path: str, checkpoint: str, length: str = "10 minutes",
                      lateness: str = "1 hour", trigger_once: bool = True) -> StreamingQuery:
     """Sentiment counts of on-topic messages per window, appended once per window after the
     watermark (latest event time minus ``lateness``) passes its end."""
-    scored = sent.score_messages(sent.on_topic(stream, keyword), positive, negative)
+    scored = sent.score_messages(sent.on_topic(stream, keyword), lexicon)
     counts = sent.windowed_sentiment(scored, length, watermark=lateness)
     writer = (counts.writeStream.outputMode("append").format("parquet")
               .option("path", out_path).option("checkpointLocation", checkpoint))
@@ -79,18 +83,41 @@ def _overwrite_table(path: str):
     return write
 
 
-def running_totals(stream: DataFrame, positive: list[str], negative: list[str], keyword: str,
-                   out_path: str, checkpoint: str, trigger_once: bool = True,
-                   by: tuple[str, ...] = ()) -> StreamingQuery:
-    """Running count of on-topic messages per sentiment (and per ``by`` group); each batch
-    replaces the table."""
-    scored = sent.score_messages(sent.on_topic(stream, keyword), positive, negative)
-    totals = sent.sentiment_totals(scored, by)
+def running_totals(stream: DataFrame, lexicon: sent.Lexicon, keyword: str,
+                   out_path: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+    """Running count of on-topic messages per sentiment; each batch replaces the small table."""
+    scored = sent.score_messages(sent.on_topic(stream, keyword), lexicon)
+    totals = sent.sentiment_totals(scored)
     writer = (totals.writeStream.outputMode("complete").foreachBatch(_overwrite_table(out_path))
               .option("checkpointLocation", checkpoint))
     return _run(writer, trigger_once)
 
 
+def _append_changes(path: str):
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch={epoch_id}")
+    return write
+
+
+def keyed_totals(stream: DataFrame, lexicon: sent.Lexicon, keyword: str, out_path: str, checkpoint: str,
+                 by: tuple[str, ...], trigger_once: bool = True) -> StreamingQuery:
+    """Running count of on-topic messages per ``by`` group and sentiment, for many groups.
+
+    Each batch stores only the counts that it changed, in a folder of its own; a repeated batch
+    replaces its own folder.  :func:`read_keyed_totals` gives the latest counts.
+    """
+    scored = sent.score_messages(sent.on_topic(stream, keyword), lexicon)
+    writer = (sent.sentiment_totals(scored, by).writeStream.outputMode("update").foreachBatch(_append_changes(out_path))
+              .option("checkpointLocation", checkpoint))
+    return _run(writer, trigger_once)
+
+
+def read_keyed_totals(spark: SparkSession, path: str, by: tuple[str, ...]) -> DataFrame:
+    """The latest counts stored by :func:`keyed_totals`: as counts only grow, the largest ones."""
+    schema = ", ".join(f"{column} string" for column in (*by, "sentiment")) + ", n bigint"
+    return spark.read.schema(schema).parquet(path).groupBy(*by, "sentiment").agg(F.max("n").alias("n"))
+
+
 def topic_filter(stream: DataFrame, keyword: str, out_path: str, checkpoint: str,
                  trigger_once: bool = True) -> StreamingQuery:
     """Append every on-topic message, unchanged, to a Parquet table."""

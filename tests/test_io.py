@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans import io as io_jobs
 from quarry.session import table
+from quarry.sources import archives
 from quarry.sources.archives import decode_text_archives, ingest_bz2, ingest_zip, unpack_zip_archives
 from quarry.sources.csv import WEEKLY_PANEL_SCHEMA, read_weekly_panel
 from quarry.sources.sinks import read_text_lines, write_key_values
@@ -153,3 +154,27 @@ def test_line_reader_keeps_unusual_file_names(spark, scratch):
     with open(os.path.join(root, "sub dir", name), "w") as fh:
         fh.write("x\n")
     assert [(r.file_name, r.line) for r in read_lines(spark, root, recursive=True).collect()] == [(f"sub dir/{name}", "x")]
+
+
+def test_zip_members_are_unpacked_by_many_tasks(spark):
+    methods = [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA]
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as archive:
+        for i in range(1000):
+            archive.writestr(zipfile.ZipInfo(f"m{i}"), f"first {i}\nsecond é".encode(), compress_type=methods[i % 4])
+    broken = bytearray(packed.getvalue())
+    broken[40] ^= 1  # inside the first member's text
+    rows = [(1, "a.zip", packed.getvalue()), (2, "b.zip", bytes(broken))]
+    parsed = unpack_zip_archives(spark.createDataFrame(rows, "archive_id bigint, path string, content binary"))
+    lines = parsed.rows.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.member_no, r.member, r.line_no, r.line) for r in lines) == sorted(
+        (i + 1, f"m{i}", n, line) for i in range(1000) for n, line in ((1, f"first {i}"), (2, "second é")))
+    assert [r.archive_id for r in parsed.rejected.collect()] == [2]
+    assert unpack_zip_archives(spark.createDataFrame(rows[:1], "archive_id bigint, path string, content binary")
+                               ).rows.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_highly_compressed_files_are_decoded_in_small_steps():
+    text = b"same line\n" * 500_000
+    sizes = [len(chunk) for chunk in archives._bz2_chunks(bz2.compress(text))]
+    assert sum(sizes) == len(text) and max(sizes) <= 1 << 20
