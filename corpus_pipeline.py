@@ -5,11 +5,15 @@ documents share, keep one document of each near-duplicate group, drop documents
 benchmark passages, and give every remaining document a rate at which to use it.
 
 Each stage is a function of (spark, docs, base_dir): ``docs`` is what the previous stage kept,
-``base_dir`` holds the other tables.
+``base_dir`` holds the other tables.  Null texts count as empty; empty documents, repeated rows and
+columns beyond (doc_id, text, lang, n_chars) pass through every stage like any others, and an empty
+table stays empty.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,15 +22,23 @@ from quarry.llm.jobs import ACCEPTED_SCORE, HELD_OUT, LANGUAGE_TARGETS
 from quarry.session import table, work_dir
 
 
+def _beside(docs: DataFrame, added: list[str], operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``operator(docs)`` with the columns of ``docs`` alone: those it adds go, and the documents' own
+    columns of these names come back as they were."""
+    own = {name: f"__own_{name}" for name in added if name in docs.columns}
+    result = operator(docs.withColumnsRenamed(own)).drop(*added)
+    return result.withColumnsRenamed({aside: name for name, aside in own.items()}).select(*docs.columns)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = compression.train(docs, table(spark, base_dir, "labels").where(f"NOT {HELD_OUT}"))
-    return compression.score(docs, model).where(F.col("score") >= ACCEPTED_SCORE).select(*docs.columns)
+    return _beside(docs, ["score"], lambda d: compression.score(d, model).where(F.col("score") >= ACCEPTED_SCORE))
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """All documents, without the lines that ten or more of them share; ``n_chars`` follows the text."""
-    cleaned = lines.drop_common_lines(docs, min_documents=10, min_length=1)
+    cleaned = _beside(docs, ["n_lines", "n_dropped"], lambda d: lines.drop_common_lines(d, min_documents=10, min_length=1))
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
@@ -41,7 +53,10 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 
 def weight_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents with the ``rate`` at which each is used, so that languages reach their shares."""
+    """Documents with the ``rate`` at which each is used, so that languages reach their shares.
+
+    A column of that name is replaced, and documents with rate 0 are left out.
+    """
     labelled = docs.select("doc_id", "text", F.col("lang").alias("domain"))
     return mixing.mix(docs, labelled, LANGUAGE_TARGETS)
 
