@@ -6,6 +6,11 @@ grid.  So the search counts shared q-grams per passage in diagonal bands of 2 *
 diagonals that overlap by half, keeps the bands that reach the bound, and verifies only those
 by an alignment confined to the band.  Q-grams have eight characters, and fewer for passages so
 short that no q-gram of eight might survive.
+
+Q-grams that very many places of the benchmark share, such as runs of blanks, say little and cost
+most.  A passage does without its own if they are few: its bound then falls by their number, so no
+occurrence is lost.  Shared q-grams are counted in slices of the text, so that memory stays bounded
+for texts and passages that repeat a few characters over and over.
 """
 
 from __future__ import annotations
@@ -23,6 +28,8 @@ Q = 8
 ERROR_RATE = 0.1
 BLOCK_CHARS = 2_000_000
 FILTER_BITS = 20
+COMMON = 64             # places in a block of the benchmark from which on a q-gram is common
+SLICE_HITS = 2_000_000  # pairs of equal q-grams held at a time
 SCHEMA = "doc_id bigint, item_id bigint, start bigint, end bigint, edits bigint"
 
 
@@ -100,11 +107,18 @@ class PassageIndex:
         grams = np.concatenate([_grams(x, n) for x, n in zip(items, q.tolist())])
         owner = np.repeat(np.arange(len(items)), sizes - q + 1)
         place = np.concatenate([np.arange(n) for n in sizes - q + 1])
+        needed = sizes + 1 - q - budget * q
+        _, which, times = np.unique(grams, return_inverse=True, return_counts=True)
+        common = times[which] > COMMON
+        left_out = np.bincount(owner[common], minlength=len(items))
+        left_out[2 * left_out > needed] = 0
+        used = ~(common & (left_out[owner] > 0))
+        grams, owner, place, needed = grams[used], owner[used], place[used], needed - left_out
         order = np.argsort(grams, kind="stable")
         present = np.zeros(1 << FILTER_BITS, dtype=bool)
         present[_slot(grams)] = True
         return PassageIndex([i for i, _ in passages], items, grams[order], owner[order], place[order],
-                            present, budget, sizes + 1 - q - budget * q, int(sizes.max()), np.unique(q).tolist())
+                            present, budget, needed, int(sizes.max()), np.unique(q).tolist())
 
     def bands(self, text: np.ndarray) -> list[tuple[int, int, int]]:
         """(passage, first diagonal, last diagonal) of every region with enough shared q-grams."""
@@ -119,19 +133,36 @@ class PassageIndex:
         count = np.searchsorted(self.grams, grams, "right") - low
         if count.sum() < self.needed.min():
             return []
-        hits = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-        owner = self.owner[hits]
-        width = self.budget[owner] + 1
+        if len(self.lengths) > 1:
+            order = np.argsort(at, kind="stable")
+            at, low, count = at[order], low[order], count[order]
         # Diagonals are shifted to start at 0 for the latest possible q-gram of any passage.
         shift = self.longest
-        band = (np.repeat(at, count) - self.place[hits] + shift) // width
-        most = band.max() + 2
-        keys = np.concatenate([owner * most + band + 1, owner * most + band])  # a band and its left overlap
-        found, total = np.unique(keys, return_counts=True)
-        found = found[total >= self.needed[found // most]]
+        most = len(text) + shift + 2
+        sums = np.cumsum(count)
+        cuts = np.searchsorted(sums, np.arange(SLICE_HITS, sums[-1], SLICE_HITS)).tolist()
+        open_keys, open_total, done = np.zeros(0, dtype=int), np.zeros(0, dtype=int), []
+        for start, end in zip([0, *cuts], [*cuts, len(at)]):
+            if start == end:
+                continue
+            here, first = count[start:end], low[start:end]
+            hits = np.repeat(first - np.cumsum(here) + here, here) + np.arange(here.sum())
+            owner = self.owner[hits]
+            band = (np.repeat(at[start:end], here) - self.place[hits] + shift) // (self.budget[owner] + 1)
+            # A hit counts for its band and for the left overlap of the next.
+            keys, total = np.unique(np.concatenate([owner * most + band + 1, owner * most + band]), return_counts=True)
+            if len(open_keys):
+                keys, which = np.unique(np.concatenate([open_keys, keys]), return_inverse=True)
+                total = np.bincount(which, np.concatenate([open_total, total])).astype(int)
+            # Later q-grams of the text can't reach bands that end this far to the left.
+            item = keys // most
+            past = (keys % most + 1) * (self.budget[item] + 1) < (at[end] if end < len(at) else len(text) + most)
+            done.append(keys[past & (total >= self.needed[item])])
+            open_keys, open_total = keys[~past], total[~past]
+        found = np.unique(np.concatenate([*done, open_keys[open_total >= self.needed[open_keys // most]]]))
         regions: list[tuple[int, int, int]] = []
         for key in found.tolist():
-            item, number = divmod(key, int(most))
+            item, number = divmod(key, most)
             size = int(self.budget[item]) + 1
             first = (number - 1) * size - shift
             if regions and regions[-1][0] == item and regions[-1][2] >= first - 1:
@@ -150,14 +181,14 @@ class PassageIndex:
 
 
 def passage_blocks(benchmark: DataFrame, error_rate: float = ERROR_RATE,
-                   block_chars: int = BLOCK_CHARS) -> Iterator[PassageIndex]:
+                   block_chars: int = BLOCK_CHARS, min_chars: int = Q) -> Iterator[PassageIndex]:
     """Indexes over ``benchmark`` (item_id, text), each of about ``block_chars`` characters.
 
     Passages arrive block by block, so the whole benchmark is never held at once.  Passages
-    of fewer than eight characters (or null) cannot be told from chance and are not searched.
+    of fewer than ``min_chars`` characters (or null) cannot be told from chance and are not searched.
     """
     block, size = [], 0
-    for row in benchmark.select("item_id", "text").where(F.length("text") >= Q).toLocalIterator():
+    for row in benchmark.select("item_id", "text").where(F.length("text") >= max(min_chars, 1)).toLocalIterator():
         block.append((row["item_id"], row["text"]))
         size += len(row["text"])
         if size >= block_chars:
