@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import work_dir
+from quarry.sources.delimited import evaluate_once
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BLANKS = " \t\n\x0b\x0c\r"
 
@@ -22,32 +25,33 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_length: int
     in doc_id and text are one document when counting, and are all cleaned alike; a null
     doc_id is an id like any other.  An empty table gives an empty result.
 
-    Only 128-bit line hashes and line positions are shuffled for counting; texts travel once,
-    to meet the positions to drop.
+    Every text is cut and hashed once; the 128-bit line hashes are stored in the shared folder, for
+    counting and for finding the places of common lines.  Texts travel once, to meet the places to drop.
     """
-    lines = F.split(F.coalesce(F.col("text"), F.lit("")), "\n", -1)
+    spark = docs.sparkSession
+    folder = work_dir(spark, "lines")
     keys = F.transform(F.split(F.translate(F.coalesce(F.col("text"), F.lit("")), UPPER, LOWER), "\n", -1),
                        lambda line: F.btrim(line, F.lit(BLANKS)))
     # Hashing each text before its lines are spread out keeps it to once per text.
-    found = (docs.select(F.col("doc_id").alias("__id"), F.xxhash64("text").alias("__text"), keys.alias("keys"))
-             .select("__id", "__text", F.posexplode("keys").alias("__at", "key"))
-             .where(F.length("key") >= min_length)
-             .select("__id", "__text", "__at", F.xxhash64("key").alias("h1"),
-                     F.xxhash64(F.lit(1), "key").alias("h2")))
-    # A line's places within one document travel together; counting then adds up one row per document.
-    places = found.groupBy("h1", "h2", "__id", "__text").agg(F.collect_set("__at").alias("at"))
-    common = (places.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("documents"))
-              .where(F.col("documents") >= min_documents).select("h1", "h2"))
-    drops = (places.join(common, ["h1", "h2"]).groupBy("__id", "__text")
-             .agg(F.flatten(F.collect_list("at")).alias("__drops"))
-             .withColumnsRenamed({"__id": "__drop_id", "__text": "__drop_text"}))
+    (docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"), keys.alias("keys"))
+     .select("id", "text", F.posexplode("keys").alias("at", "key")).where(F.length("key") >= min_length)
+     .select("id", "text", "at", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
+     .write.parquet(f"{folder}/places"))
+    places = spark.read.parquet(f"{folder}/places")
+    (places.select("h1", "h2", "id", "text").distinct().groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("documents"))
+     .where(F.col("documents") >= min_documents).select("h1", "h2").write.parquet(f"{folder}/common"))
+    # As a stored table, the common lines have a known size: Spark sends them to the places if they are few.
+    drops = (places.join(spark.read.parquet(f"{folder}/common"), ["h1", "h2"]).groupBy("id", "text")
+             .agg(F.collect_set("at").alias("__drops")).withColumnsRenamed({"id": "__drop_id", "text": "__drop_text"}))
     joined = docs.join(drops, docs["doc_id"].eqNullSafe(drops["__drop_id"])
                        & (F.xxhash64(docs["text"]) == drops["__drop_text"]), "left")
-    dropped = F.coalesce(F.col("__drops"), F.array().cast("array<int>"))
-    places_kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
-    kept = F.array_join(F.transform(places_kept, lambda at: F.get(lines, at)), "\n")
-    return joined.withColumns({
-        "text": F.when(F.size(dropped) == 0, F.coalesce(F.col("text"), F.lit(""))).otherwise(kept),
-        "n_lines": F.size(lines).cast("bigint"),
-        "n_dropped": F.size(dropped).cast("bigint"),
-    }).drop("__drop_id", "__drop_text", "__drops")
+    text = F.coalesce(F.col("text"), F.lit(""))
+    cut = evaluate_once(joined, ["*"], [F.split(text, "\n", -1).alias("__lines"),
+                                        F.coalesce("__drops", F.array().cast("array<int>")).alias("__dropped")])
+    places_kept = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), F.col("__dropped"))
+    kept = F.array_join(F.transform(places_kept, lambda at: F.get(F.col("__lines"), at)), "\n")
+    return cut.withColumns({
+        "text": F.when(F.size("__dropped") == 0, text).otherwise(kept),
+        "n_lines": F.size("__lines").cast("bigint"),
+        "n_dropped": F.size("__dropped").cast("bigint"),
+    }).drop("__drop_id", "__drop_text", "__drops", "__lines", "__dropped")
