@@ -7,11 +7,16 @@ so that the expected tokens of every domain match its target.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.session import work_dir
 
+logger = logging.getLogger(__name__)
+PATIENCE = 10  # steps without progress before the targets count as out of reach
+
 
 def words(text: Column) -> Column:
     """Lower-cased words of a text, split at white space; none for null."""
@@ -62,14 +67,16 @@ def _dot(shares: Column, values: Column, n: int) -> Column:
     return sum(terms[1:], terms[0])
 
 
-def fit_rates(members: DataFrame, targets: list[float], tolerance: float = 1e-4, max_steps: int = 100) -> DataFrame:
+def fit_rates(members: DataFrame, targets: list[float], tolerance: float = 1e-4) -> DataFrame:
     """``members`` (n_tokens, shares, ...) with ``rate``: how often to use each document.
 
     Projected-gradient least squares: from all rates at 1, each step measures every domain's
     expected tokens over all documents, moves each rate against its domains' relative errors
     and cuts it off at 0.  One step needs one number per domain, and a document's rate follows
     from the errors of the steps so far, so nothing but those errors is carried between steps.
-    Ends when every domain is within ``tolerance`` of the corpus's tokens from its target.
+    Ends when every domain is within ``tolerance`` of the corpus's tokens from its target, or when the
+    errors no longer fall: documents that all belong to several domains can't be mixed to any
+    shares.  The shares reached are then logged as a warning.  Either way, the expected total stays the same.
     """
     n = len(targets)
     sizes = [x or 0.0 for x in members.agg(*[F.sum(F.col("n_tokens") * F.get("shares", F.lit(i))) for i in range(n)]).first()]
@@ -84,16 +91,23 @@ def fit_rates(members: DataFrame, targets: list[float], tolerance: float = 1e-4,
         history = F.array(*[F.array(*map(F.lit, e)) for e in errors])
         return F.aggregate(history, F.lit(1.0), lambda r, e: F.greatest(F.lit(0.0), r - _dot(F.col("shares"), e, n)))
 
-    expected = sizes
-    for _ in range(max_steps):
-        if max(abs(e - g) for e, g in zip(expected, goals)) <= tolerance * tokens:
-            break
+    def furthest() -> float:
+        return max(abs(e - g) for e, g in zip(expected, goals))
+
+    expected, best, stalled = sizes, float("inf"), 0
+    while furthest() > tolerance * tokens and stalled < PATIENCE:
         # Relative errors keep the step at 1 stable: shares of a document add up to 1.
         errors.append([(e - g) / size if size > 0 else 0.0 for e, g, size in zip(expected, goals, sizes)])
         use = F.col("n_tokens") * F.col("rate")
         expected = [x or 0.0 for x in members.withColumn("rate", rate()).agg(
             *[F.sum(use * F.get("shares", F.lit(i))) for i in range(n)]).first()]
-    return members.withColumn("rate", rate())
+        stalled = 0 if furthest() < 0.99 * best else stalled + 1
+        best = min(best, furthest())
+    total = sum(expected)
+    if stalled == PATIENCE:
+        logger.warning("the wanted shares can't be reached; the nearest found are %s",
+                       [round(e / total, 4) for e in expected] if total else expected)
+    return members.withColumn("rate", rate() * F.lit(tokens / total if total else 1.0))
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
@@ -106,7 +120,8 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
 
     Null and empty texts have no tokens and get a rate like any other.  Rows that agree in
     doc_id and text are one document.  Domains without any tokens cannot be filled, and the
-    others share their part.  Other columns are ignored; an empty table gives an empty result.
+    others share their part.  Shares that no rates reach are approached as far as possible, with a
+    warning in the log.  Other columns are ignored; an empty table gives an empty result.
     """
     domains = sorted(targets)
     root = work_dir(docs.sparkSession, "mixing")
