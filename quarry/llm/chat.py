@@ -49,7 +49,7 @@ def marked_turns(turns: list[Turn]) -> str:
     return "".join(f"{TURN}{escape(role)}{TEXT}{escape(text)}{END}\n" for role, text in turns)
 
 
-marked_turns.look_back = 0  # what it writes for a turn depends on no earlier one
+marked_turns.look_back = 1  # it never changes a turn once the next one is there
 
 
 def read_turns(formatted: str) -> list[Turn]:

@@ -35,6 +35,7 @@ CLEANED = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept
 BATCH_BYTES = 1 << 16  # small enough for the merge to stay in a processor's cache
 CROWDED = 20_000  # runs of one anchor beyond which its windows are compared one by one
 SEED = np.uint64(0x9E3779B97F4A7C15)
+PLACE_BITS = 32  # of a place within a text, more than Spark's texts can need
 
 
 def _spread(x: np.ndarray) -> np.ndarray:
@@ -65,13 +66,13 @@ def anchors(text: bytes, length: int, gram: int) -> tuple[np.ndarray, np.ndarray
     hashes = _rolling(codes, gram)
     span = length - gram + 1
     # Hash in the upper bits, place in the lower ones: the minimum is the leftmost smallest hash.
-    least = (hashes & ~np.uint64((1 << 28) - 1)) | np.arange(len(hashes), dtype=np.uint64)
+    least = (hashes & ~np.uint64((1 << PLACE_BITS) - 1)) | np.arange(len(hashes), dtype=np.uint64)
     have = 1
     while have < span:
         step = min(have, span - have)
         least = np.minimum(least[:len(least) - step], least[step:])
         have += step
-    place = (least & np.uint64((1 << 28) - 1)).astype(np.int64)
+    place = (least & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
     starts = np.flatnonzero(np.diff(place, prepend=-1))
     return hashes[place[starts]], starts, np.diff(starts, append=n)
 

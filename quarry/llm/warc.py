@@ -55,14 +55,14 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
     return packer.compress(head.encode("utf-8", "surrogatepass") + BREAK + block + BREAK) + packer.flush()
 
 
-def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, records_per_file: int = 10_000,
+def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, file_bytes: int = 256 << 20,
                    date: str = "1970-01-01T00:00:00Z") -> None:
     """Write ``pages`` (page_id, url, html) as archives into the new folder ``folder``.
 
     Among equal payloads of at least ``least_bytes`` bytes, the page with the largest page_id
     is a response and the others are revisits of it; shorter payloads are always responses.
     A null html is an empty payload; pages without page_id are responses; repeated rows give
-    repeated records.  ``date`` is the date of every record.  Spark writes the files, so the
+    repeated records.  A file ends with the record that takes it to ``file_bytes``.  ``date`` is the date of every record.  Spark writes the files, so the
     folder may be in any store; its names end in .txt but hold gzip members.
     """
     body = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url",
@@ -74,13 +74,18 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, records_
         "page_id", "url", "payload", F.when(F.col("latest") != F.col("page_id"), F.col("latest")).alias("refers_to"))
 
     def run(batches):
+        size = 0
         for batch in batches:
-            packed = [record(*row, date) for row in zip(*(c.to_pylist() for c in batch.columns))]
-            yield pa.record_batch([pa.array(packed, pa.binary())], names=["member"])
-
-    (rows.mapInArrow(run, "member binary").select(F.col("member").cast("string").alias("value"))
-     .write.option("encoding", "ISO-8859-1").option("lineSep", EMPTY_MEMBER.decode("latin-1"))
-     .option("maxRecordsPerFile", records_per_file).text(folder))
+            packed, volumes = [], []
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                packed.append(record(*row, date))
+                volumes.append(size // file_bytes)
+                size += len(packed[-1])
+            yield pa.record_batch([pa.array(packed, pa.binary()), pa.array(volumes, pa.int64())], names=["member", "volume"])
+
+    (rows.mapInArrow(run, "member binary, volume bigint").select(F.col("member").cast("string").alias("value"), "volume")
+     .write.partitionBy("volume").option("encoding", "ISO-8859-1").option("lineSep", EMPTY_MEMBER.decode("latin-1"))
+     .text(folder))
 
 
 class Damaged(ValueError):
