@@ -103,10 +103,12 @@ class SqrtPoissonRegressionModel(Model, _Params):
 
 @dataclass
 class ManyFits:
-    """Fitted models and mean held-out errors, both by (group, index of the grid point)."""
+    """Fitted models and mean held-out errors, both by (group, index of the grid point), and the
+    models that had a fold left out, by (group, fold, index of the grid point)."""
 
     models: dict
     heldout_mae: dict
+    heldout: dict
 
 
 @dataclass
@@ -236,8 +238,9 @@ def _fit_rows(rows: DataFrame, grid: list[dict], folds: int, features: str, tol:
         _climb(rows, fits, steps, tol, k)
         models = {(fit.group, fit.out, p): fit.model(point["maxIter"], features)
                   for fit in fits for p, point in enumerate(grid) if point["regParam"] == fit.penalty}
+        heldout = {key: m for key, m in models.items() if key[1] >= 0}
         return ManyFits({(g, p): m for (g, out, p), m in models.items() if out == -1},
-                        _heldout_errors(rows, {key: m for key, m in models.items() if key[1] >= 0}, k))
+                        _heldout_errors(rows, heldout, k), heldout)
     finally:
         rows.unpersist()
 

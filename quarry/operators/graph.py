@@ -241,3 +241,140 @@ def triangles(edges: DataFrame) -> DataFrame:
     return counts.join(found, "id", "left").select(
         "id", "neighbours", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles"),
         F.when(F.col("neighbours") > 1, F.coalesce("triangles", F.lit(0)) / possible).alias("clustering"))
+
+
+def _spread(links: DataFrame, key: str, other: str):
+    """Links cached by one end, a hot vertex's links over several tasks, and a function that gives
+    vertex state the salts under which it meets them."""
+    hot, parts = _hot_vertices(links.groupBy(key).agg(F.count(F.lit(1)).alias("n")), key, "n", _partitions(links.sparkSession))
+    kept = (links.withColumn("salt", _salt(key, other, hot, parts))
+            .repartition(_partitions(links.sparkSession), key, "salt").persist(StorageLevel.MEMORY_AND_DISK))
+    return kept, lambda state: _with_salts(state, key, hot, parts)
+
+
+def _undirected(edges: DataFrame, folder: str) -> tuple[DataFrame, int]:
+    """Every link between two different vertices once (a < b), stored, and their number."""
+    pairs, stats = _materialize(edges.where("src <> dst").select(
+        F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct(), folder, n=F.count(F.lit(1)))
+    return pairs, stats["n"]
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+
+
+def separation(edges: DataFrame, precision: int = 12) -> DataFrame:
+    """(distance, pairs): how many pairs of vertices are at most that many links apart, directions ignored.
+
+    Every vertex keeps a sketch of the vertices within reach, and each round merges the sketches
+    of its neighbours; their estimates add up to the pairs.  Links (distance 1) are counted
+    exactly.  The standard error is 1.04 / sqrt(2 ** precision), 1.6% by default, at
+    2 ** precision bytes a vertex.  A second, small sketch, whose estimate only changes when a
+    vertex reaches new ones, ends the rounds, so their number is the longest distance.
+    """
+    spark = edges.sparkSession
+    root = work_dir(spark, "separation")
+    pairs, count = _undirected(edges, f"{root}/pairs")
+    if not count:
+        return spark.createDataFrame([], "distance int, pairs bigint")
+    links, meeting = _spread(_both_ways(pairs), "a", "b")
+    probe_size = 6
+    metrics = {"pairs": F.sum(F.hll_sketch_estimate("reach") - 1) / 2, "probe": F.sum(F.theta_sketch_estimate("probe"))}
+    state, stats = _materialize(
+        vertices(pairs.toDF("src", "dst")).select("id", F.col("id").alias("member")).groupBy("id").agg(
+            F.hll_sketch_agg("member", precision).alias("reach"), F.theta_sketch_agg("member", probe_size).alias("probe")),
+        f"{root}/reach-0", **metrics)
+    found: list[int] = []
+    while True:
+        step = len(found) + 1
+        told = links.join(meeting(state.withColumnRenamed("id", "a")), ["a", "salt"])
+        merged = (told.select(F.col("b").alias("id"), "reach", "probe").unionByName(state).groupBy("id")
+                  .agg(F.hll_union_agg("reach").alias("reach"), F.theta_union_agg("probe", probe_size).alias("probe")))
+        before = stats["probe"]
+        state, stats = _keep(merged, f"{root}/reach-{step}", step % WRITE_EVERY == 0, state, **metrics)
+        if stats["probe"] == before:
+            break
+        found.append(max(found[-1], round(stats["pairs"])) if found else count)
+    if state.is_cached:
+        state.unpersist()
+    links.unpersist()
+    return spark.createDataFrame(list(enumerate(found, 1)), "distance int, pairs bigint")
+
+
+def _group_vertices(links: DataFrame, folder: str, min_gain: float) -> tuple[DataFrame, float]:
+    """Groups of vertices (node, community) found by moving each to the best group next to it,
+    and their modularity.
+
+    ``links`` (a, b, w) hold both directions; a link from a vertex to itself is weight inside it.
+    All vertices choose at once, but one half moves in a round and the other half in the next,
+    and a group of one is only joined by vertices of groups with a larger id, so that
+    neighbours don't keep swapping places.  Rounds end when three in a row gain next to nothing.
+    """
+    total = links.agg(F.sum("w")).first()[0]
+    links, meeting = _spread(links, "b", "a")
+    state, _ = _materialize(links.groupBy(F.col("a").alias("node")).agg(F.sum("w").alias("k"))
+                            .select("node", F.col("node").alias("community"), "k"), f"{folder}/start")
+    best, stalled, step = -1.0, 0, 0
+    loop, stays = F.col("a") == F.col("b"), F.col("community") == F.col("own")
+    gain = F.col("w") - F.col("k") * (F.col("size") - F.when(stays, F.col("k")).otherwise(0.0)) / total
+    while stalled < 3:
+        step += 1
+        told = links.join(meeting(state.select(F.col("node").alias("b"), "community")), ["b", "salt"]).select(
+            F.col("a").alias("node"), "community", F.when(loop, 0.0).otherwise(F.col("w")).alias("w"),
+            F.when(loop, F.col("w")).otherwise(0.0).alias("inner"))
+        here = state.select("node", "community", F.lit(0.0).alias("w"), F.lit(0.0).alias("inner"))
+        near = told.unionByName(here).groupBy("node", "community").agg(F.sum("w").alias("w"), F.sum("inner").alias("inner"))
+        sizes = state.groupBy("community").agg(F.sum("k").alias("size"), F.count(F.lit(1)).alias("members"))
+        chosen = (near.join(sizes, "community").join(state.select("node", F.col("community").alias("own"), "k"), "node")
+                  .where(stays | (F.col("members") > 1) | (F.col("community") < F.col("own")))
+                  .groupBy("node", "own", "k").agg(
+                      F.max(F.struct(gain.alias("gain"), stays.alias("stays"), (-F.col("community")).alias("c"))).alias("best"),
+                      F.sum(F.when(stays, F.col("w") + F.col("inner"))).alias("inside"),
+                      F.max(F.when(stays, F.col("size"))).alias("size")))
+        moves = F.pmod(F.xxhash64("node", F.lit(step // 2)), F.lit(2)) == step % 2
+        state, stats = _keep(
+            chosen.select("node", F.when(moves, -F.col("best.c")).otherwise(F.col("own")).alias("community"), "k", "own",
+                          "inside", "size"), f"{folder}/round-{step}", step % WRITE_EVERY == 0, state,
+            inside=F.sum("inside"), expected=F.sum(F.col("k") * F.col("size")))
+        quality = stats["inside"] / total - stats["expected"] / total ** 2  # of the groups before this round's moves
+        stalled = 0 if quality > best + min_gain else stalled + 1
+        best = max(best, quality)
+    found, _ = _materialize(state.select("node", F.col("own").alias("community")), f"{folder}/found")
+    if state.is_cached:
+        state.unpersist()
+    links.unpersist()
+    return found, quality
+
+
+def communities(edges: DataFrame, min_gain: float = 1e-3) -> DataFrame:
+    """(id, community): vertices split into communities with many links inside, directions ignored.
+
+    Vertices are grouped for modularity, each group becomes one vertex of a smaller graph, and
+    that is grouped again until nothing is won (the Louvain method).  Last, a community that
+    isn't connected is split into its parts.  A community is named after its smallest id;
+    vertices without a link to another one are left out.
+    """
+    spark = edges.sparkSession
+    root = work_dir(spark, "communities")
+    pairs, count = _undirected(edges, f"{root}/pairs")
+    if not count:
+        return spark.createDataFrame([], "id bigint, community bigint")
+    links = _both_ways(pairs).withColumn("w", F.lit(1.0))
+    members = vertices(pairs.toDF("src", "dst")).select("id", F.col("id").alias("node"))
+    last, level = -1.0, 0
+    while True:
+        found, quality = _group_vertices(links, f"{root}/level-{level}", min_gain)
+        if quality <= last + min_gain:
+            break
+        members, _ = _materialize(members.join(found, "node").select("id", F.col("community").alias("node")),
+                                  f"{root}/members-{level}")
+        ends = [found.select(F.col("node").alias(end), F.col("community").alias(f"{end}_group")) for end in "ab"]
+        links, _ = _materialize(links.join(ends[0], "a").join(ends[1], "b")
+                                .groupBy(F.col("a_group").alias("a"), F.col("b_group").alias("b"))
+                                .agg(F.sum("w").alias("w")), f"{root}/links-{level}")
+        last, level = quality, level + 1
+    ends = [members.select(F.col("id").alias(end), F.col("node").alias(f"{end}_group")) for end in "ab"]
+    inside = (pairs.join(ends[0], "a").join(ends[1], "b").where("a_group = b_group")
+              .select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    return members.select("id").join(connected_components(inside), "id", "left").select(
+        "id", F.coalesce("component", "id").alias("community"))

@@ -26,6 +26,7 @@ JOBS = {
     "pos_report_lines": text.pos_report_lines,
     "search_index": text.search_index,
     "top_words_per_file": text.top_words_per_file,
+    "book_phrases": text.book_phrases,
     # reviews and businesses
     "review_rows": reviews.review_rows,
     "business_rows": reviews.business_rows,
@@ -49,6 +50,8 @@ JOBS = {
     "category_review_counts": reviews.category_review_counts,
     "publish_business_catalog": reviews.publish_business_catalog,
     "review_rating_histogram": reviews.review_rating_histogram,
+    "recommend_businesses": reviews.recommend_businesses,
+    "recommendation_error": reviews.recommendation_error,
     # mixed records
     "mixed_record_fields": records.mixed_record_fields,
     "rejected_mixed_records": records.rejected_mixed_records,
@@ -72,6 +75,10 @@ JOBS = {
     "predict_per_city": forecast.predict_per_city,
     "forecast_weekly_cases": forecast.forecast_weekly_cases,
     "forecast_training_mae": forecast.forecast_training_mae,
+    "backtest_forecast": forecast.backtest_forecast,
+    "find_outbreaks": forecast.find_outbreaks,
+    "forecast_case_ranges": forecast.forecast_case_ranges,
+    "case_range_coverage": forecast.case_range_coverage,
     # message stream
     "score_posts": streams.score_posts,
     "learned_post_sentiment": streams.learned_post_sentiment,
@@ -81,6 +88,8 @@ JOBS = {
     "stream_sentiment_totals": streams.stream_sentiment_totals,
     "stream_topic_filter": streams.stream_topic_filter,
     "sentiment_by_user": streams.sentiment_by_user,
+    "trending_words": streams.trending_words,
+    "live_business_ratings": streams.live_business_ratings,
     # graph
     "read_edges": graph.read_edges,
     "rejected_edge_lines": graph.rejected_edge_lines,
@@ -90,6 +99,8 @@ JOBS = {
     "connected_components": graph.connected_components,
     "triangle_counts": graph.triangle_counts,
     "recommend_follows": graph.recommend_follows,
+    "degrees_of_separation": graph.degrees_of_separation,
+    "follow_communities": graph.follow_communities,
     # ingestion and output
     "ingest_bz2_corpus": io.ingest_bz2_corpus,
     "ingest_zip_corpus": io.ingest_zip_corpus,

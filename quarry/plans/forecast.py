@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import forecast as ops
+from quarry.operators.outbreaks import outbreaks
+from quarry.operators.ranges import case_ranges
 from quarry.session import ensure_checkpoint_dir, table, work_dir
 from quarry.sources.csv import CLIMATE_MEASURES, WEEK_KEYS
 
@@ -95,6 +97,11 @@ def climate_lag_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.lag_correlations(table(spark, base_dir, "climate_train"), table(spark, base_dir, "case_counts"))
 
 
+def find_outbreaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of weeks with far more cases than the same weeks of earlier years, per city."""
+    return outbreaks(table(spark, base_dir, "climate_train"), table(spark, base_dir, "case_counts"))
+
+
 def _predictions(model, test: DataFrame) -> DataFrame:
     return model.transform(test).select(*WEEK_KEYS, F.col("prediction").cast("double"))
 
@@ -198,6 +205,16 @@ def backtest_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.backtest(spark.read.parquet(f"{folder}/frames"))
 
 
+def forecast_case_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every coming week and city, a range that holds the case count with 90% probability."""
+    return case_ranges(_panel(spark, base_dir), table(spark, base_dir, "climate_test")).ranges
+
+
+def case_range_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per city, the share of held-out past weeks whose case count fell in its range."""
+    return case_ranges(_panel(spark, base_dir), table(spark, base_dir, "climate_test")).coverage
+
+
 # --- The same results in DuckDB SQL ------------------------------------------------------
 
 _COLS = ", ".join(f"c.{c}" for c in _CLIMATE_COLUMNS)
@@ -235,3 +252,11 @@ LAG_CORRELATIONS_SQL = (
     "CASE WHEN min(value) < max(value) AND min(total_cases) < max(total_cases) THEN corr(value, total_cases) END "
     "AS correlation FROM c, range(13) AS r(lag), v WHERE v.city = c.city AND isfinite(value) "
     "AND v.week_start_date = c.week_start_date - CAST(7 * lag AS INTEGER) GROUP BY 1, 2, 3")
+OUTBREAKS_SQL = (
+    "WITH w AS (SELECT DISTINCT city, weekofyear, week_start_date AS d, total_cases AS n FROM climate_train "
+    "JOIN case_counts USING (city, year, weekofyear)), h AS (SELECT w.city, w.d, w.n, avg(e.n) AS usual FROM w JOIN w AS e "
+    "ON e.city = w.city AND e.weekofyear = w.weekofyear AND e.d < w.d GROUP BY 1, 2, 3 HAVING count(*) >= 3 "
+    "AND w.n - avg(e.n) - 2 * stddev_samp(e.n) > 0.000001), s AS (SELECT *, (SELECT max(b.d) FROM h AS b WHERE b.city = h.city "
+    "AND b.d <= h.d AND NOT EXISTS (FROM h AS p WHERE p.city = b.city AND p.d = b.d - 7)) AS first_week FROM h) "
+    "SELECT city, first_week, max(d) AS last_week, count(*) AS weeks, sum(n) AS cases, sum(n - usual) AS excess "
+    "FROM s GROUP BY city, first_week")

@@ -14,7 +14,8 @@ from quarry.functions.records import plain_decimal
 from quarry.operators.learned import label_texts, learn_sentiment
 from quarry.session import table, work_dir
 from quarry.sources.delimited import parse_mixed_records
-from quarry.streaming import jobs
+from quarry.sources.text import stop_words
+from quarry.streaming import jobs, ratings, trends
 from quarry.streaming import sentiment as sent
 
 TOPIC = "quorvex"
@@ -104,6 +105,22 @@ def stream_topic_filter(spark: SparkSession, base_dir: str, out_dir: str | None
     return spark.read.parquet(f"{root}/out")
 
 
+def trending_words(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per hour, the 10 words that rose most above their share of the messages of the day before."""
+    root = out_dir or work_dir(spark, "trends")
+    trends.count_words_by_hour(_posts_stream(spark, base_dir), f"{root}/out", f"{root}/checkpoint")
+    return trends.trending_words(trends.read_hourly_counts(spark, f"{root}/out"),
+                                 stop_words(table(spark, base_dir, "word_lists")))
+
+
+def live_business_ratings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reviews and mean rating per business after the whole stream of review lines, newer versions replacing older."""
+    root = out_dir or work_dir(spark, "live-ratings")
+    lines = ratings.read_review_stream(spark, f"{base_dir}/review_lines.parque[t]")
+    ratings.keep_ratings(lines, f"{root}/out", f"{root}/checkpoint")
+    return ratings.read_ratings(spark, f"{root}/out")
+
+
 # --- The same results in DuckDB SQL ------------------------------------------------------
 
 _LEX = ("(SELECT DISTINCT line AS word, list_name AS polarity FROM word_lists WHERE list_name IN "
@@ -135,3 +152,20 @@ TOPIC_SENTIMENT_TOTALS_SQL = f"SELECT sentiment, count(*) AS n FROM {_TOPIC} GRO
 USER_SENTIMENT_SQL = f"SELECT user_name, sentiment, count(*) AS n FROM {_TOPIC} GROUP BY user_name, sentiment"
 TOPIC_MESSAGES_SQL = (f"SELECT message_id, ts, user_name, lang, text FROM posts "
                       f"WHERE contains(lower(text), '{TOPIC}')")
+TRENDING_WORDS_SQL = (
+    f"WITH m AS (SELECT DISTINCT message_id, time_bucket(INTERVAL 1 HOUR, ts) AS hour, text FROM posts), "
+    f"h AS (SELECT hour, count(*) AS n FROM m GROUP BY hour), w AS (SELECT hour, word, count(*) AS n FROM "
+    f"(SELECT hour, unnest(list_distinct({_TOKENS})) AS word FROM m) GROUP BY ALL), "
+    f"t AS (SELECT h.hour, h.n, sum(p.n) AS past FROM h JOIN h AS p ON p.hour < h.hour "
+    f"AND p.hour >= h.hour - INTERVAL 24 HOUR GROUP BY 1, 2), "
+    f"e AS (SELECT w.hour, w.word, w.n, round(w.n - t.n * coalesce(sum(p.n), 0) / t.past, 6) AS excess FROM w "
+    f"JOIN t USING (hour) LEFT JOIN w AS p ON p.word = w.word AND p.hour < w.hour AND p.hour >= w.hour - INTERVAL 24 HOUR "
+    f"WHERE w.word NOT IN (SELECT line FROM word_lists WHERE list_name = 'stop') GROUP BY w.hour, w.word, w.n, t.n, t.past) "
+    f"SELECT hour, row_number() OVER (PARTITION BY hour ORDER BY excess DESC, word) AS rank, word, n, excess FROM e "
+    f"WHERE excess > 0 QUALIFY rank <= 10")
+LIVE_RATINGS_SQL = (
+    r"WITH r AS (SELECT line_id, list_filter(string_split(regexp_replace(line, '\r$', ''), '^'), lambda s: s <> '') AS f "
+    r"FROM review_lines), v AS (SELECT line_id, f[1] AS review_id, f[3] AS business_id, "
+    r"CAST(regexp_extract(f[4], '[0-9.]+') AS DOUBLE) AS stars FROM r WHERE len(f) = 4 "
+    r"AND regexp_full_match(f[4], '\s*[0-9]+(\.[0-9]+)?\s*')) SELECT business_id, count(*) AS reviews, avg(stars) AS avg_rating "
+    r"FROM (FROM v QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY line_id DESC) = 1) GROUP BY business_id")

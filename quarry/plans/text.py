@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import text as ops
+from quarry.operators.phrases import set_pairs
 from quarry.session import table, work_dir
 from quarry.sources.sinks import write_key_values, write_lines
 from quarry.sources.text import lexicon, stop_words, word_list_entries
@@ -266,3 +267,18 @@ POS_BY_LENGTH_SQL = (
 def pos_report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """The part-of-speech profile as one formatted report line per word length."""
     return ops.pos_report(pos_by_length(spark, base_dir))
+
+
+def book_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Neighbouring words of the book corpus that stand together far more often than by chance."""
+    return set_pairs(_book_lines(spark, base_dir))
+
+
+BOOK_PHRASES_SQL = (
+    f"WITH t AS (SELECT {_CLEAN} AS t FROM book_lines), p AS (SELECT t[i] AS a, t[i + 1] AS b, count(*) AS n FROM "
+    f"(SELECT t, unnest(range(1, len(t))) AS i FROM t) GROUP BY 1, 2), m AS (SELECT a, b, n, CAST(sum(n) OVER "
+    f"(PARTITION BY a) AS DOUBLE) AS r, CAST(sum(n) OVER (PARTITION BY b) AS DOUBLE) AS c, CAST(sum(n) OVER () AS DOUBLE) "
+    f"AS s FROM p), o AS (SELECT a, b, n, r * c / s AS e, 2 * list_sum(list_transform([[n, r * c], [r - n, r * (s - c)], "
+    f"[c - n, (s - r) * c], [s - r - c + n, (s - r) * (s - c)]], lambda x: CASE WHEN x[1] > 0 THEN x[1] * ln(x[1] * s / x[2]) "
+    f"ELSE 0 END)) AS score FROM m) SELECT a AS first_word, b AS second_word, n, score FROM o "
+    f"WHERE n >= 3 AND n > e AND score > 10.83")

@@ -31,7 +31,8 @@ def read_posts_stream(spark: SparkSession, folder: str, max_files_per_trigger: i
     return reader.parquet(folder)
 
 
-def _run(writer, trigger_once: bool) -> StreamingQuery:
+def run_stream(writer, trigger_once: bool) -> StreamingQuery:
+    """Start a query; with ``trigger_once``, wait until all available input is processed."""
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="10 seconds")
     query = writer.start()
     if trigger_once:
@@ -62,7 +63,7 @@ def keyword_windows(stream: DataFrame, lexicon: sent.Lexicon, keyword: str,
     path = f"{out_root}/{quote(keyword, safe='').replace('.', '%2E')}"
     writer = (counts.writeStream.outputMode("update").foreachBatch(_overwrite_windows(path))
               .option("checkpointLocation", checkpoint))
-    return _run(writer, trigger_once), path
+    return run_stream(writer, trigger_once), path
 
 
 def finished_windows(stream: DataFrame, lexicon: sent.Lexicon, keyword: str,
@@ -74,7 +75,7 @@ def finished_windows(stream: DataFrame, lexicon: sent.Lexicon, keyword: str,
     counts = sent.windowed_sentiment(scored, length, watermark=lateness)
     writer = (counts.writeStream.outputMode("append").format("parquet")
               .option("path", out_path).option("checkpointLocation", checkpoint))
-    return _run(writer, trigger_once)
+    return run_stream(writer, trigger_once)
 
 
 def _overwrite_table(path: str):
@@ -90,12 +91,13 @@ def running_totals(stream: DataFrame, lexicon: sent.Lexicon, keyword: str,
     totals = sent.sentiment_totals(scored)
     writer = (totals.writeStream.outputMode("complete").foreachBatch(_overwrite_table(out_path))
               .option("checkpointLocation", checkpoint))
-    return _run(writer, trigger_once)
+    return run_stream(writer, trigger_once)
 
 
-def _append_changes(path: str):
+def store_batches(path: str, reduce=lambda batch: batch):
+    """A writer that stores every batch, reduced, in a folder of its own; a repeated batch replaces it."""
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={epoch_id}")
+        reduce(batch).write.mode("overwrite").parquet(f"{path}/batch={epoch_id}")
     return write
 
 
@@ -107,9 +109,9 @@ def keyed_totals(stream: DataFrame, lexicon: sent.Lexicon, keyword: str, out_pat
     replaces its own folder.  :func:`read_keyed_totals` gives the latest counts.
     """
     scored = sent.score_messages(sent.on_topic(stream, keyword), lexicon)
-    writer = (sent.sentiment_totals(scored, by).writeStream.outputMode("update").foreachBatch(_append_changes(out_path))
+    writer = (sent.sentiment_totals(scored, by).writeStream.outputMode("update").foreachBatch(store_batches(out_path))
               .option("checkpointLocation", checkpoint))
-    return _run(writer, trigger_once)
+    return run_stream(writer, trigger_once)
 
 
 def read_keyed_totals(spark: SparkSession, path: str, by: tuple[str, ...]) -> DataFrame:
@@ -123,4 +125,4 @@ def topic_filter(stream: DataFrame, keyword: str, out_path: str, checkpoint: str
     """Append every on-topic message, unchanged, to a Parquet table."""
     writer = (sent.on_topic(stream, keyword).writeStream.outputMode("append").format("parquet")
               .option("path", out_path).option("checkpointLocation", checkpoint))
-    return _run(writer, trigger_once)
+    return run_stream(writer, trigger_once)
