@@ -1,8 +1,10 @@
 """Compressed corpus ingestion: bz2, plain text and zip archives held as binary rows.
 
-Decoding runs in ``mapInPandas`` tasks with Python's ``bz2`` and ``zipfile``.  A bz2 file is decoded by
-one task; a zip archive is cut into its members, still compressed, and these are spread over all
-tasks.  Lines leave a task in bounded batches while the file is decoded; if it turns out to be damaged,
+Decoding runs in ``mapInPandas`` tasks with Python's ``bz2`` and ``zipfile``.  A bz2 file is cut into its
+independent streams (parallel compressors write one per 900 kB of text), plain text into pieces of equal
+size and a zip archive into its members; these parts, still compressed, are spread over all tasks.
+Lines that run over the end of a part are put together afterwards.
+Lines leave a task in bounded batches while a part is decoded; if it turns out to be damaged,
 a row with the reason follows, and all lines of that archive are dropped afterwards (it is rejected
 whole).  Member names inside archives are data only: nothing is
 read from or written to a path named inside an archive.
@@ -16,13 +18,14 @@ from __future__ import annotations
 import bz2
 import codecs
 import io
+import re
 import struct
 import zipfile
 import zlib
 from typing import Iterator, NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.sources.delimited import Parsed
@@ -30,8 +33,16 @@ from quarry.sources.delimited import Parsed
 # Rows per batch handed back to Spark from a decoding task.
 LINE_BATCH = 20_000
 _CHUNK = 1 << 20
+TEXT_PART = 8 << 20  # bytes of plain text that one task decodes at a time
 
-BZ2_SCHEMA = "archive_id bigint, path string, line_no int, line string, reason string"
+# The header of a bz2 stream with the mark of its first block, or of its end if it is empty.
+_STREAM = re.compile(rb"BZh[1-9](?:\x31\x41\x59\x26\x53\x59|\x17\x72\x45\x38\x50\x90)")
+
+PART_SCHEMA = "archive_id bigint, path string, part int, content binary"
+# A line inside a part is text; what stands at a part's edges stays bytes until it is joined.
+# ``feeds``, the number of line feeds in the part, stands in one row per part.
+PIECE_SCHEMA = ("archive_id bigint, path string, part int, at int, line string, edge binary, ended boolean, feeds int, "
+                "reason string")
 ZIP_SCHEMA = "archive_id bigint, member_no int, member string, line_no int, line string, reason string"
 
 
@@ -90,7 +101,7 @@ def _text_lines(chunks: Iterator[bytes]) -> Iterator[str]:
         yield last
 
 
-def _batched(rows: Iterator[dict], columns: list[str]) -> Iterator[pd.DataFrame]:
+def _batched(rows: Iterator, columns: list[str]) -> Iterator[pd.DataFrame]:
     batch = []
     for row in rows:
         batch.append(row)
@@ -101,21 +112,91 @@ def _batched(rows: Iterator[dict], columns: list[str]) -> Iterator[pd.DataFrame]
         yield pd.DataFrame(batch, columns=columns)
 
 
-def _decode_text_files(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = ["archive_id", "path", "line_no", "line", "reason"]
+def _parts(path: str, content: bytes, text_part: int) -> Iterator[bytes]:
+    """Parts of a file that can be decoded by themselves: bz2 streams, or pieces of plain text."""
+    if path.endswith(".bz2"):
+        cuts = [0, *(m.start() for m in _STREAM.finditer(content) if m.start()), len(content)]
+    else:
+        cuts = [*range(0, max(1, len(content)), text_part), len(content)]
+    for start, end in zip(cuts, cuts[1:]):
+        yield content[start:end]
 
-    def rows():
+
+def _list_parts(text_part: int):
+    """One row per part, a few megabytes at a time."""
+    columns = [part.split()[0] for part in PART_SCHEMA.split(", ")]
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows, size = [], 0
         for frame in frames:
             for aid, path, content in zip(frame["archive_id"], frame["path"], frame["content"]):
+                for number, part in enumerate(_parts(path, content, text_part)):
+                    rows.append((aid, path, number, part))
+                    size += len(part)
+                    if size >= 8 * _CHUNK or len(rows) >= LINE_BATCH:
+                        yield pd.DataFrame(rows, columns=columns)
+                        rows, size = [], 0
+        if rows:
+            yield pd.DataFrame(rows, columns=columns)
+
+    return run
+
+
+def _cut_lines(chunks: Iterator[bytes]) -> Iterator[tuple[bytes, bool]]:
+    """(bytes, whether a line feed follows) of every line; the last one, which may be empty, has none."""
+    pending: list[bytes] = []
+    for chunk in chunks:
+        *whole, rest = chunk.split(b"\n")
+        for piece in whole:
+            yield b"".join([*pending, piece]), True
+            pending = []
+        pending.append(rest)
+    yield b"".join(pending), False
+
+
+def _decode_parts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = [part.split()[0] for part in PIECE_SCHEMA.split(", ")]
+
+    def rows():
+        for frame in frames:
+            for aid, path, part, content in zip(*(frame[c] for c in ("archive_id", "path", "part", "content"))):
                 chunks = _bz2_chunks if path.endswith(".bz2") else _plain_chunks
                 try:
-                    for no, line in enumerate(_text_lines(chunks(content)), start=1):
-                        yield {"archive_id": aid, "path": path, "line_no": no, "line": line, "reason": None}
+                    for at, (piece, ended) in enumerate(_cut_lines(chunks(content))):
+                        if at and ended:
+                            yield aid, path, part, at, piece.decode("utf-8"), None, None, None, None
+                        else:
+                            yield aid, path, part, at, None, piece, ended, None if ended else at, None
                 except DamagedArchive as exc:
-                    yield {"archive_id": aid, "path": path, "line_no": None, "line": None,
-                           "reason": str(exc)}
+                    yield aid, path, part, None, None, None, None, None, str(exc)
+                except UnicodeDecodeError as exc:
+                    yield aid, path, part, None, None, None, None, None, f"not UTF-8 text: {exc.reason}"
 
-    yield from _batched(rows(), columns)
+    for batch in _batched(rows(), columns):
+        yield batch.astype({"at": "Int32", "feeds": "Int32", "ended": "boolean"})
+
+
+def _joined_lines(pieces: DataFrame) -> DataFrame:
+    """(archive_id, path, line_no, line, reason) from the decoded parts of all files.
+
+    A line's number is its place in its part plus the line feeds of all parts before.
+    """
+    file = ["archive_id", "path"]
+    earlier = Window.partitionBy(*file).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = pieces.where("feeds IS NOT NULL").select(
+        *file, "part", F.coalesce(F.sum("feeds").over(earlier), F.lit(0)).alias("before"))
+    numbered = (pieces.where("reason IS NULL").join(before, [*file, "part"])
+                .withColumn("line_no", (F.col("before") + F.col("at") + 1).cast("int")))
+    inside = numbered.where("line IS NOT NULL").select(*file, "line_no", "line", F.lit(None).cast("string").alias("reason"))
+    across = (numbered.where("edge IS NOT NULL").groupBy(*file, "line_no")
+              .agg(F.expr("listagg(edge) WITHIN GROUP (ORDER BY part)").cast("string").alias("line"),
+                   F.max("ended").alias("ended"))
+              .where("ended OR line != ''")  # nothing after the last line feed is no line
+              .select(*file, "line_no", F.try_validate_utf8("line").alias("line"))
+              .withColumn("reason", F.when(F.col("line").isNull(), "not UTF-8 text: a line ends or starts within a character")))
+    damaged = (pieces.where("reason IS NOT NULL").groupBy(*file).agg(F.min_by("reason", "part").alias("reason"))
+               .select(*file, F.lit(None).cast("int").alias("line_no"), F.lit(None).cast("string").alias("line"), "reason"))
+    return inside.unionByName(across).unionByName(damaged)
 
 
 _ZIP_ERRORS = (DamagedArchive, zipfile.BadZipFile, OSError, EOFError, NotImplementedError, RuntimeError, ValueError)
@@ -202,21 +283,26 @@ def _stored(decoded: DataFrame, folder: str | None) -> DataFrame:
     return decoded.sparkSession.read.parquet(folder)
 
 
-def decode_text_archives(archives: DataFrame, folder: str | None = None) -> Parsed:
+def decode_text_archives(archives: DataFrame, folder: str | None = None, text_part: int = TEXT_PART) -> Parsed:
     """Lines of ``.bz2`` and ``.txt`` archives: (archive_id, path, line_no, line).
 
     ``.zip`` archives are left to :func:`unpack_zip_archives`; any other suffix is rejected,
     as is a file that does not decode completely.  Rejections: (archive_id, path, reason).
-    With ``folder``, the decoded lines are kept there and serve both results.
+    Id and path together name a file.  The streams of a bz2 file, and pieces of ``text_part`` bytes
+    of a plain one, are decoded by many tasks.  With ``folder``, what they decoded is kept there, so
+    that files are decoded only once.
     """
     path = F.col("path")
     known = path.endswith(".bz2") | path.endswith(".txt")
-    decoded = _stored(archives.where(known).select("archive_id", "path", "content")
-                      .mapInPandas(_decode_text_files, BZ2_SCHEMA), folder)
-    lines, damaged = _whole_archives(decoded)
+    # A fixed number of partitions, as small parts can unpack to much text.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = (archives.where(known).select("archive_id", "path", "content")
+             .mapInPandas(_list_parts(text_part), PART_SCHEMA).repartition(tasks, "archive_id", "path", "part"))
+    lines, damaged = _whole_archives(_joined_lines(_stored(parts.mapInPandas(_decode_parts, PIECE_SCHEMA), folder)))
     unknown = archives.where(~known & ~path.endswith(".zip")).select(
         "archive_id", "path", F.lit("unknown format").alias("reason"))
-    return Parsed(lines, unknown.unionByName(damaged.select("archive_id", "path", "reason")))
+    rejected = damaged.groupBy("archive_id", "path").agg(F.min("reason").alias("reason"))
+    return Parsed(lines, unknown.unionByName(rejected))
 
 
 def unpack_zip_archives(archives: DataFrame, folder: str | None = None) -> Parsed:
@@ -235,9 +321,10 @@ def unpack_zip_archives(archives: DataFrame, folder: str | None = None) -> Parse
 def store_text(lines: DataFrame, dst: str, keys: list[str]) -> str:
     """Store lines as plain text, one folder per key combination, in line order.
 
+    A long file is written by several tasks, as several part files whose names follow its order.
     Folder names come from the numeric keys only, never from names found in the data.
     """
-    (lines.repartition(*keys).sortWithinPartitions(*keys, "line_no")
+    (lines.repartitionByRange(*keys, "line_no").sortWithinPartitions(*keys, "line_no")
      .select(*keys, "line").write.mode("errorifexists").partitionBy(*keys).text(dst))
     return dst
 

@@ -178,3 +178,35 @@ def test_highly_compressed_files_are_decoded_in_small_steps():
     text = b"same line\n" * 500_000
     sizes = [len(chunk) for chunk in archives._bz2_chunks(bz2.compress(text))]
     assert sum(sizes) == len(text) and max(sizes) <= 1 << 20
+
+
+def test_streams_of_one_file_are_decoded_by_many_tasks(spark):
+    # Made-up text; the cuts fall inside lines and inside the two bytes of é.
+    text = ("".join(f"line {i} é\n" * (i % 3) + "\n" for i in range(2000)) + "é" * 500 + "\n\nend").encode()
+    cuts = [0, 1, 1, *range(7, len(text), 97), len(text)]
+    multi = b"".join(bz2.compress(text[a:b]) for a, b in zip(cuts, cuts[1:]))
+    rows = [(1, "a.bz2", multi), (2, "b.txt", text), (3, "c.bz2", multi + b"rest"), (4, "d.bz2", multi[:-9]),
+            (5, "e.bz2", b""), (6, "f.txt", b""), (7, "g.bz2", bz2.compress(b"\xc3") + bz2.compress(b"x\n")),
+            (8, "h.txt", b"\n"), (9, "i.bz2", bz2.compress(b""))]
+    parsed = decode_text_archives(spark.createDataFrame(rows, "archive_id bigint, path string, content binary"), text_part=101)
+    got = {}
+    for r in sorted(parsed.rows.collect(), key=lambda r: (r.archive_id, r.line_no)):
+        got.setdefault(r.archive_id, []).append((r.line_no, r.line))
+    whole = list(enumerate(text.decode().split("\n"), start=1))
+    assert got == {1: whole, 2: whole, 8: [(1, "")]}
+    assert sorted(r.archive_id for r in parsed.rejected.collect()) == [3, 4, 5, 7]
+    parts = spark.createDataFrame(rows[:1], "archive_id bigint, path string, content binary")
+    tasks = decode_text_archives(parts).rows.select(F.spark_partition_id()).distinct().count()
+    assert tasks > 1
+
+
+def test_long_files_are_stored_in_line_order(spark, scratch):
+    lines = spark.range(50_000).select(F.lit(1).alias("archive_id"), (F.col("id") + 1).cast("int").alias("line_no"),
+                                       F.col("id").cast("string").alias("line"))
+    out = archives.store_text(lines.orderBy(F.hash("line")), os.path.join(scratch, "text"), ["archive_id"])
+    files = sorted(f for f in os.listdir(os.path.join(out, "archive_id=1")) if f.startswith("part-"))
+    stored = []
+    for name in files:
+        with open(os.path.join(out, "archive_id=1", name)) as fh:
+            stored += fh.read().split()
+    assert stored == [str(i) for i in range(50_000)]
