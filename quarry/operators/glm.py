@@ -4,8 +4,9 @@ Model: mean = eta ** 2 with eta = intercept + x . beta.  Per row the log-likelih
 2 y log(eta) - eta ** 2: concave on eta > 0 for a positive count (whose log term keeps eta
 positive) and concave everywhere for a zero count, so the penalized objective is concave in
 beta on a convex region and Newton's method converges in few steps.  Each evaluation is one
-aggregation over the distributed rows (objective, gradient and Hessian sums), for all models
-of a call together; the driver then solves a (k+1) x (k+1) system per model.  A step is halved until eta stays positive on every row with a
+pass over the distributed rows for all models of a call together: tasks multiply whole batches of
+rows in NumPy and hand on one set of sums (objective, gradient and Hessian) per model, and Spark
+adds these up; the driver then solves a (k+1) x (k+1) system per model.  A step is halved until eta stays positive on every row with a
 positive count and the objective does not fall, so the fit never diverges (plain iteratively reweighted least
 squares can, for this link).
 
@@ -18,6 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param.shared import (HasFeaturesCol, HasLabelCol, HasMaxIter, HasPredictionCol,
@@ -31,12 +33,6 @@ MAX_HALVINGS = 12
 SLACK = 1e-9
 BROADCAST_BYTES = 64 << 20
 
-# Terms of one row, computed once behind a one-row generator and then summed.
-_TERMS = ("inline(array(struct(eta <= 0 AND y > 0 AS bad, "
-          "CASE WHEN y > 0 THEN 2 * y * ln(eta) ELSE 0 END - eta * eta AS ll, "
-          "CASE WHEN y > 0 THEN 2 * y / eta ELSE 0 END - 2 * eta AS slope, "
-          "CASE WHEN y > 0 THEN 2 * y / (eta * eta) ELSE 0 END + 2 AS curve)))")
-
 
 class _Params(HasFeaturesCol, HasLabelCol, HasPredictionCol):
     pass
@@ -132,15 +128,15 @@ class _Fit:
     def judge(self, row) -> tuple | None:
         """Penalized mean log-likelihood, its gradient and its negated Hessian from the sums of
         one evaluation; None when a row with a positive count has eta <= 0."""
-        if row is None or row[1]:
+        if row is None or row[0]:
             return None
         beta, size = self.candidate, len(self.beta)
         ridge = np.diag([0.0] + [self.penalty] * (size - 1))
-        slopes, curves = np.array(row[3:3 + size], dtype=float), np.array(row[3 + size:], dtype=float)
+        slopes, curves = row[2:2 + size], row[2 + size:]
         hessian = np.zeros((size, size))
         hessian[np.triu_indices(size)] = curves / self.n
         hessian = hessian + np.triu(hessian, 1).T + ridge
-        return float(row[2]) / self.n - 0.5 * float(beta @ ridge @ beta), slopes / self.n - ridge @ beta, hessian
+        return float(row[1]) / self.n - 0.5 * float(beta @ ridge @ beta), slopes / self.n - ridge @ beta, hessian
 
     @property
     def candidate(self) -> np.ndarray:
@@ -245,24 +241,68 @@ def _fit_rows(rows: DataFrame, grid: list[dict], folds: int, features: str, tol:
         rows.unpersist()
 
 
+def _row_sums(x: np.ndarray, y: np.ndarray, fit: tuple) -> np.ndarray:
+    """Sums over rows for one model: rows that rule its coefficients out (a positive count with
+    eta <= 0), log-likelihood, gradient, and upper half of the negated Hessian."""
+    beta, mean, scale = fit
+    design = np.hstack([np.ones((len(x), 1)), (x - mean) / scale])
+    eta = design @ beta
+    known = ~np.isnan(eta)  # rows that lack a feature add nothing
+    design, eta, y = design[known], eta[known], y[known]
+    cases = y > 0
+    out = np.count_nonzero(eta[cases] <= 0)
+    if out:
+        return np.r_[float(out), np.zeros(1 + len(beta) + len(beta) * (len(beta) + 1) // 2)]
+    rate = np.divide(2 * y, eta, out=np.zeros(len(y)), where=cases)
+    curve = np.divide(rate, eta, out=np.zeros(len(y)), where=cases) + 2
+    value = 2 * y[cases] @ np.log(eta[cases]) - eta @ eta
+    hessian = design.T @ (design * curve[:, None])
+    return np.r_[0.0, value, (rate - 2 * eta) @ design, hessian[np.triu_indices(len(beta))]]
+
+
+def _sums_per_model(models: dict, k: int):
+    """Task code: the sums of :func:`_row_sums` over all rows of a task, one row per model and sum.
+
+    ``models`` holds, per group, (number, fold left out, coefficients, means, scales)."""
+
+    def run(batches):
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            groups = batch.column("g").dictionary_encode()
+            folds, y, *x = (batch.column(c).to_numpy(zero_copy_only=False) for c in ["f", "y", *(f"x{j}" for j in range(k))])
+            x, codes = np.stack(x, axis=1), groups.indices.to_numpy(zero_copy_only=False)
+            order = np.argsort(codes, kind="stable")
+            for rows in np.split(order, np.flatnonzero(np.diff(codes[order])) + 1):
+                for number, left_out, *fit in models.get(groups[int(rows[0])].as_py(), ()) if len(rows) else ():
+                    seen = rows[folds[rows] != left_out]
+                    sums[number] = sums.get(number, 0.0) + _row_sums(x[seen], y[seen], fit)
+        for number, values in sums.items():
+            yield pa.record_batch([pa.array(np.full(len(values), number, np.int32)),
+                                   pa.array(np.arange(len(values), dtype=np.int32)), pa.array(values)],
+                                  names=["model", "at", "value"])
+
+    return run
+
+
 def _climb(rows: DataFrame, fits: list[_Fit], steps: dict[float, int], tol: float, k: int) -> None:
     """Newton steps for all fits together until each is done."""
-    names = [f"s{j}" for j in range(k + 1)]
-    schema = ("model int, g string, out int, " + ", ".join(f"b{j} double" for j in range(k + 1)) + ", "
-              + ", ".join(f"m{j} double, c{j} double" for j in range(k)))
-    standardized = ["1.0D AS s0"] + [f"(x[{j}] - m{j}) / c{j} AS s{j + 1}" for j in range(k)]
-    eta = " + ".join(f"b{j} * s{j}" for j in range(k + 1))
-    sums = (["count_if(bad)", "sum(ll)"] + [f"sum(slope * {a})" for a in names]
-            + [f"sum(curve * {names[i]} * {names[j]})" for i in range(k + 1) for j in range(i, k + 1)])
+    flat = rows.selectExpr("g", "f", "y", *[f"x[{j}] AS x{j}" for j in range(k)])
+    block = max(1, BROADCAST_BYTES // (8 * (3 * k + 1)))  # models whose coefficients go to every task at once
 
     def evaluate(active: list[int]) -> dict:
-        table = _table(
-            rows.sparkSession, [(i, fits[i].group, fits[i].out, *fits[i].candidate.tolist(),
-              *np.stack([fits[i].mean, fits[i].scale], 1).ravel().tolist()) for i in active], schema)
-        terms = (rows.join(table, (rows.g == table.g) & (rows.f != table.out))
-                 .selectExpr("model", "y", *[f"b{j}" for j in range(k + 1)], *standardized)
-                 .selectExpr("model", "y", f"{eta} AS eta", *names).selectExpr("model", *names, _TERMS))
-        return {row[0]: row for row in terms.groupBy("model").agg(*map(F.expr, sums)).collect()}
+        found: dict[int, np.ndarray] = {}
+        for start in range(0, len(active), block):
+            models: dict = {}
+            for i in active[start:start + block]:
+                fit = fits[i]
+                models.setdefault(fit.group, []).append((i, fit.out, fit.candidate, fit.mean, fit.scale))
+            sums = (flat.mapInArrow(_sums_per_model(models, k), "model int, at int, value double")
+                    .groupBy("model", "at").agg(F.sum("value").alias("value")).toArrow()
+                    .sort_by([("model", "ascending"), ("at", "ascending")]))
+            numbers, values = sums.column("model").to_numpy(), sums.column("value").to_numpy()
+            heads = np.flatnonzero(np.diff(numbers, prepend=-1))
+            found |= dict(zip(numbers[heads].tolist(), np.split(values, heads[1:])))
+        return found
 
     active = list(range(len(fits)))
     for _ in range(2):  # where a positive count rules out the first start, a constant is the second
