@@ -48,12 +48,12 @@ def _businesses(records: DataFrame, needle: str) -> DataFrame:
 def cogroup_tagged(records: DataFrame, needle: str = "Palo") -> DataFrame:
     """Tagged rows keyed by business id: every review as ``rev::<stars>`` and every business
     whose address contains ``needle`` as ``bus::<categories> <address>``; never paired."""
-    rev = _reviews(records).select(_f(BUSINESS_ID).alias("business_id"),
-                                   F.concat(F.lit("rev::"), _f(STARS)).alias("value"))
-    bus = _businesses(records, needle).select(
+    review = _f(ENTITY) == "review"
+    business = (_f(ENTITY) == "business") & _f(FULL_ADDRESS).contains(needle)
+    return records.where(review | business).select(
         _f(BUSINESS_ID).alias("business_id"),
-        F.concat(F.lit("bus::"), _f(CATEGORIES), F.lit(" "), _f(FULL_ADDRESS)).alias("value"))
-    return rev.unionByName(bus)
+        F.when(review, F.concat(F.lit("rev::"), _f(STARS)))
+        .otherwise(F.concat(F.lit("bus::"), _f(CATEGORIES), F.lit(" "), _f(FULL_ADDRESS))).alias("value"))
 
 
 def join_reviews(records: DataFrame, needle: str = "Palo") -> DataFrame:
