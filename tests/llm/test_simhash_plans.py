@@ -16,3 +16,9 @@ def test_no_broadcast_in_grouping(spark, scratch):
     docs = spark.createDataFrame([(1, "a b c d e"), (2, "a b c d e"), (3, "x y")], "doc_id bigint, text string")
     assert "Broadcast" not in plan(simhash.near_duplicates(docs))
     assert "Broadcast" not in plan(connected_components(spark.createDataFrame([(1, 2), (2, 3)], "src bigint, dst bigint")))
+
+
+def test_no_broadcast_in_keeping_the_first(spark, scratch):
+    spark.createDataFrame([(1, "a b c d e"), (2, "a b c d e")], "doc_id bigint, text string").write.parquet(f"{scratch}/docs")
+    kept = simhash.keep_first(spark.read.parquet(f"{scratch}/docs"))
+    assert "Broadcast" not in plan(kept) and [r.doc_id for r in kept.collect()] == [1]
