@@ -3,12 +3,14 @@
 Model: mean = eta ** 2 with eta = intercept + x . beta.  Per row the log-likelihood is
 2 y log(eta) - eta ** 2: concave on eta > 0 for a positive count (whose log term keeps eta
 positive) and concave everywhere for a zero count, so the penalized objective is concave in
-beta on a convex region and Newton's method converges in few steps.  Each evaluation is one
-pass over the distributed rows for all models of a call together: tasks multiply whole batches of
-rows in NumPy and hand on one set of sums (objective, gradient and Hessian) per model, and Spark
-adds these up; the driver then solves a (k+1) x (k+1) system per model.  A step is halved until eta stays positive on every row with a
-positive count and the objective does not fall, so the fit never diverges (plain iteratively reweighted least
-squares can, for this link).
+beta on a convex region and Newton's method converges in few steps.  A step is halved until eta
+stays positive on every row with a positive count and the objective does not fall, so the fit never
+diverges (plain iteratively reweighted least squares can, for this link).
+
+A model over all rows takes one pass over the distributed rows per evaluation: tasks multiply whole
+batches of rows in NumPy, Spark adds up their sums (objective, gradient and Hessian), and the driver
+solves a (k+1) x (k+1) system.  Models of many groups are fitted where their group's rows are, one
+task per group, so their number of jobs doesn't depend on the groups or on the steps.
 
 The L2 penalty ``regParam`` applies to the coefficients of standardized features, the
 intercept unpenalized, against the mean log-likelihood per row.
@@ -16,22 +18,23 @@ intercept unpenalized, against the mean log-likelihood per row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param.shared import (HasFeaturesCol, HasLabelCol, HasMaxIter, HasPredictionCol,
                                      HasRegParam, HasTol)
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_HALVINGS = 12
 # Relative slack when comparing objectives: distributed sums are added in varying order, so
 # equal objectives can differ in the last bits.
 SLACK = 1e-9
-BROADCAST_BYTES = 64 << 20
 
 
 class _Params(HasFeaturesCol, HasLabelCol, HasPredictionCol):
@@ -66,11 +69,15 @@ class SqrtPoissonRegression(Estimator, _Params, HasMaxIter, HasRegParam, HasTol)
 
     def _fit(self, dataset: DataFrame) -> "SqrtPoissonRegressionModel":
         features = self.getFeaturesCol()
-        rows = dataset.select(F.lit("all").alias("g"), F.lit(0).alias("f"), F.col(features).alias("x"),
-                              F.col(self.getLabelCol()).cast("double").alias("y"))
-        point = {"maxIter": self.getMaxIter(), "regParam": self.getRegParam()}
-        model = _fit_rows(rows, [point], 0, features, self.getTol()).models["all", 0]
-        return model._set(predictionCol=self.getPredictionCol())
+        rows = dataset.select(F.col(features).alias("x"), F.col(self.getLabelCol()).cast("double").alias("y")).persist()
+        try:
+            k = rows.select(F.size("x")).first()[0]
+            fit = _start(-1, self.getRegParam(), _moments(rows, k), k)
+            _climb([fit], {fit.penalty: self.getMaxIter()}, self.getTol(), lambda fit: _summed(rows, fit, k))
+        finally:
+            rows.unpersist()
+        return SqrtPoissonRegressionModel(*fit.result(self.getMaxIter()))._set(
+            featuresCol=features, predictionCol=self.getPredictionCol())
 
 
 class SqrtPoissonRegressionModel(Model, _Params):
@@ -100,7 +107,8 @@ class SqrtPoissonRegressionModel(Model, _Params):
 @dataclass
 class ManyFits:
     """Fitted models and mean held-out errors, both by (group, index of the grid point), and the
-    models that had a fold left out, by (group, fold, index of the grid point)."""
+    intercept and coefficients of the models that had a fold left out, by (group, fold, index of
+    the grid point)."""
 
     models: dict
     heldout_mae: dict
@@ -111,7 +119,6 @@ class ManyFits:
 class _Fit:
     """One model on its way: the rows it learns from, its penalty and its Newton state."""
 
-    group: str
     out: int            # fold left out, -1 for none
     penalty: float
     n: float
@@ -125,10 +132,10 @@ class _Fit:
     halvings: int = 0
     done: bool = False
 
-    def judge(self, row) -> tuple | None:
+    def judge(self, row: np.ndarray) -> tuple | None:
         """Penalized mean log-likelihood, its gradient and its negated Hessian from the sums of
         one evaluation; None when a row with a positive count has eta <= 0."""
-        if row is None or row[0]:
+        if row[0]:
             return None
         beta, size = self.candidate, len(self.beta)
         ridge = np.diag([0.0] + [self.penalty] * (size - 1))
@@ -145,7 +152,7 @@ class _Fit:
             return self.beta
         return self.beta + self.step * np.linalg.solve(self.state[2], self.state[1])
 
-    def advance(self, row, max_iter: int, tol: float) -> None:
+    def advance(self, row: np.ndarray, max_iter: int, tol: float) -> None:
         """Take the step if the evaluation at ``candidate`` allows it, else halve it."""
         trial, objective = self.judge(row), self.state[0]
         if trial is None or trial[0] < objective - SLACK * (1.0 + abs(objective)):
@@ -156,33 +163,32 @@ class _Fit:
         self.path.append((self.beta, trial[0]))
         self.done = len(self.path) > max_iter or abs(trial[0] - objective) <= tol * (1.0 + abs(objective))
 
-    def model(self, max_iter: int, features: str) -> SqrtPoissonRegressionModel:
-        """The model after at most ``max_iter`` steps, for features as they come."""
+    def result(self, max_iter: int) -> tuple[float, list[float], int, float]:
+        """Intercept and coefficients for features as they come, steps taken and objective, after
+        at most ``max_iter`` steps."""
         steps = min(max_iter, len(self.path) - 1)
         beta, objective = self.path[steps]
         raw = beta[1:] / self.scale
-        model = SqrtPoissonRegressionModel(intercept=float(beta[0] - raw @ self.mean), coefficients=raw.tolist(),
-                                           iterations=steps, objective=float(objective))
-        return model._set(featuresCol=features)
-
+        return float(beta[0] - raw @ self.mean), raw.tolist(), steps, float(objective)
 
-def _table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """Rows of numbers per model, sent to every task if they are small and shuffled otherwise."""
-    table = spark.createDataFrame(rows, schema)
-    return F.broadcast(table) if 8 * len(rows) * len(table.columns) <= BROADCAST_BYTES else table
 
-
-def _moments(rows: DataFrame, k: int) -> dict:
-    """Per (group, fold): count, sums of y, x, x * x, sqrt(y) and sqrt(y) * x."""
+def _moments(rows: DataFrame, k: int) -> np.ndarray:
+    """Count, sums of y, x, x * x, sqrt(y) and sqrt(y) * x."""
     root = "sqrt(greatest(y, 0D))"
     sums = (["count(1)", "sum(y)"] + [f"sum(x[{j}])" for j in range(k)]
             + [f"sum(x[{i}] * x[{j}])" for i in range(k) for j in range(i, k)]
             + [f"sum({root})"] + [f"sum({root} * x[{j}])" for j in range(k)])
-    return {(row[0], row[1]): np.array(row[2:], dtype=float)
-            for row in rows.groupBy("g", "f").agg(*map(F.expr, sums)).collect()}
+    return np.array(rows.agg(*map(F.expr, sums)).first(), dtype=float)
+
 
+def _local_moments(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The sums of :func:`_moments` over rows in memory; a missing count adds nothing to them."""
+    known = np.nan_to_num(y)
+    root = np.sqrt(np.maximum(known, 0))
+    return np.r_[len(y), known.sum(), x.sum(0), (x.T @ x)[np.triu_indices(x.shape[1])], root.sum(), root @ x]
 
-def _start(group: str, out: int, penalty: float, m: np.ndarray, k: int) -> _Fit:
+
+def _start(out: int, penalty: float, m: np.ndarray, k: int) -> _Fit:
     """A fit at its starting point, standardized by the moments ``m`` of its own rows."""
     n, mean = m[0], m[2:2 + k] / m[0]
     cross = np.zeros((k, k))
@@ -190,7 +196,7 @@ def _start(group: str, out: int, penalty: float, m: np.ndarray, k: int) -> _Fit:
     cov = (cross + np.triu(cross, 1).T) / n - np.outer(mean, mean)
     scale = np.sqrt(np.clip(np.diag(cov), 0.0, None))
     scale[scale == 0] = 1.0
-    return _Fit(group, out, penalty, n, mean, scale, _root_start(n, mean, scale, cov, m[-(k + 1):], penalty),
+    return _Fit(out, penalty, n, mean, scale, _root_start(n, mean, scale, cov, m[-(k + 1):], penalty),
                 np.r_[np.sqrt(max(m[1] / n, 0.1)), np.zeros(k)])
 
 
@@ -200,52 +206,57 @@ def fit_many(data: DataFrame, group_col: str, grid: list[dict], folds: int,
 
     For each group, grid point (``maxIter``, ``regParam``) and fold, one model learns from the
     group's rows outside the fold, and one from all its rows.  Grid points that differ only in
-    ``maxIter`` stop at different steps of the same fit.  Every Newton round is one distributed
-    job: rows meet the current coefficients of their group's models, and each model's
-    objective, gradient and Hessian terms are summed.  Small results per model reach the
-    driver, so this suits thousands of groups, not millions.
+    ``maxIter`` stop at different steps of the same fit.  A group's models are fitted in one task,
+    so its rows have to fit in a task's memory, as a city's weekly history does.  Small results per
+    model reach the driver, so this suits thousands of groups, not millions.
 
     Returns the models learned from all rows and the held-out errors averaged over the folds
     that have rows.
     """
+    steps: dict[float, int] = {}
+    for point in grid:
+        steps[point["regParam"]] = max(point["maxIter"], steps.get(point["regParam"], 0))
+
+    def fit_group(key, rows):
+        x, y, fold = np.array(rows["x"].tolist(), dtype=float), rows["y"].to_numpy(float), rows["f"].to_numpy()
+        seen = {-1: np.ones(len(y), dtype=bool)} | {out: fold != out for out in range(folds) if (fold == out).any()}
+        fits = [_start(out, penalty, _local_moments(x[rest], y[rest]), x.shape[1])
+                for out, rest in seen.items() if rest.any() for penalty in steps]
+        _climb(fits, steps, 1e-8, lambda fit: _row_sums(x[seen[fit.out]], y[seen[fit.out]], fit))
+        found = []
+        for fit in fits:
+            for p, point in enumerate(grid):
+                if point["regParam"] == fit.penalty:
+                    model, held = fit.result(point["maxIter"]), ~seen[fit.out]
+                    errors = np.abs((model[0] + x[held] @ model[1]) ** 2 - y[held])
+                    errors = errors[~np.isnan(errors)]
+                    found.append((key[0], fit.out, p, *model, errors.mean() if len(errors) else None))
+        return pd.DataFrame(found, columns=["g", "out", "point", "intercept", "coefficients", "iterations", "objective", "mae"])
+
     rows = data.select(F.col(group_col).alias("g"), F.col(fold_col).alias("f"),
                        F.col(features).alias("x"), F.col(label).cast("double").alias("y"))
-    return _fit_rows(rows, grid, folds, features, tol=1e-8)
-
-
-def _fit_rows(rows: DataFrame, grid: list[dict], folds: int, features: str, tol: float) -> ManyFits:
-    """:func:`fit_many` on rows (g, f, x, y), which are cached: every step scans them again."""
-    rows = rows.persist()
-    try:
-        k = rows.select(F.size("x")).first()[0]
-        by_fold = _moments(rows, k)
-        totals: dict = {}
-        for (group, _), m in by_fold.items():
-            totals[group] = totals.get(group, 0.0) + m
-        steps: dict[float, int] = {}
-        for point in grid:
-            steps[point["regParam"]] = max(point["maxIter"], steps.get(point["regParam"], 0))
-        fits = []
-        for group in sorted(totals):
-            for out in [-1, *(f for f in range(folds) if (group, f) in by_fold)]:
-                m = totals[group] - by_fold[group, out] if out >= 0 else totals[group]
-                if m[0] > 0:
-                    fits += [_start(group, out, penalty, m, k) for penalty in steps]
-        _climb(rows, fits, steps, tol, k)
-        models = {(fit.group, fit.out, p): fit.model(point["maxIter"], features)
-                  for fit in fits for p, point in enumerate(grid) if point["regParam"] == fit.penalty}
-        heldout = {key: m for key, m in models.items() if key[1] >= 0}
-        return ManyFits({(g, p): m for (g, out, p), m in models.items() if out == -1},
-                        _heldout_errors(rows, heldout, k), heldout)
-    finally:
-        rows.unpersist()
-
-
-def _row_sums(x: np.ndarray, y: np.ndarray, fit: tuple) -> np.ndarray:
+    # Spread over all tasks: fits take long for the size of their rows.
+    spread = rows.repartition(int(data.sparkSession.conf.get("spark.sql.shuffle.partitions")), "g")
+    fits = ManyFits({}, {}, {})
+    errors: dict = {}
+    for g, out, p, *model, mae in sorted(spread.groupBy("g").applyInPandas(
+            fit_group, "g string, out int, point int, intercept double, coefficients array<double>, iterations int, "
+                       "objective double, mae double").collect(), key=lambda r: r[:3]):
+        if out < 0:
+            fits.models[g, p] = SqrtPoissonRegressionModel(*model)._set(featuresCol=features)
+        else:
+            fits.heldout[g, out, p] = tuple(model[:2])
+            if mae is not None:
+                errors.setdefault((g, p), []).append(mae)
+    fits.heldout_mae.update((key, float(np.mean(maes))) for key, maes in errors.items())
+    return fits
+
+
+def _row_sums(x: np.ndarray, y: np.ndarray, fit: _Fit) -> np.ndarray:
     """Sums over rows for one model: rows that rule its coefficients out (a positive count with
     eta <= 0), log-likelihood, gradient, and upper half of the negated Hessian."""
-    beta, mean, scale = fit
-    design = np.hstack([np.ones((len(x), 1)), (x - mean) / scale])
+    beta = fit.candidate
+    design = np.hstack([np.ones((len(x), 1)), (x - fit.mean) / fit.scale])
     eta = design @ beta
     known = ~np.isnan(eta)  # rows that lack a feature add nothing
     design, eta, y = design[known], eta[known], y[known]
@@ -260,76 +271,31 @@ def _row_sums(x: np.ndarray, y: np.ndarray, fit: tuple) -> np.ndarray:
     return np.r_[0.0, value, (rate - 2 * eta) @ design, hessian[np.triu_indices(len(beta))]]
 
 
-def _sums_per_model(models: dict, k: int):
-    """Task code: the sums of :func:`_row_sums` over all rows of a task, one row per model and sum.
-
-    ``models`` holds, per group, (number, fold left out, coefficients, means, scales)."""
+def _summed(rows: DataFrame, fit: _Fit, k: int) -> np.ndarray:
+    """:func:`_row_sums` over all distributed rows (x, y)."""
 
     def run(batches):
-        sums: dict[int, np.ndarray] = {}
+        total = 0.0
         for batch in batches:
-            groups = batch.column("g").dictionary_encode()
-            folds, y, *x = (batch.column(c).to_numpy(zero_copy_only=False) for c in ["f", "y", *(f"x{j}" for j in range(k))])
-            x, codes = np.stack(x, axis=1), groups.indices.to_numpy(zero_copy_only=False)
-            order = np.argsort(codes, kind="stable")
-            for rows in np.split(order, np.flatnonzero(np.diff(codes[order])) + 1):
-                for number, left_out, *fit in models.get(groups[int(rows[0])].as_py(), ()) if len(rows) else ():
-                    seen = rows[folds[rows] != left_out]
-                    sums[number] = sums.get(number, 0.0) + _row_sums(x[seen], y[seen], fit)
-        for number, values in sums.items():
-            yield pa.record_batch([pa.array(np.full(len(values), number, np.int32)),
-                                   pa.array(np.arange(len(values), dtype=np.int32)), pa.array(values)],
-                                  names=["model", "at", "value"])
-
-    return run
-
-
-def _climb(rows: DataFrame, fits: list[_Fit], steps: dict[float, int], tol: float, k: int) -> None:
-    """Newton steps for all fits together until each is done."""
-    flat = rows.selectExpr("g", "f", "y", *[f"x[{j}] AS x{j}" for j in range(k)])
-    block = max(1, BROADCAST_BYTES // (8 * (3 * k + 1)))  # models whose coefficients go to every task at once
-
-    def evaluate(active: list[int]) -> dict:
-        found: dict[int, np.ndarray] = {}
-        for start in range(0, len(active), block):
-            models: dict = {}
-            for i in active[start:start + block]:
-                fit = fits[i]
-                models.setdefault(fit.group, []).append((i, fit.out, fit.candidate, fit.mean, fit.scale))
-            sums = (flat.mapInArrow(_sums_per_model(models, k), "model int, at int, value double")
-                    .groupBy("model", "at").agg(F.sum("value").alias("value")).toArrow()
-                    .sort_by([("model", "ascending"), ("at", "ascending")]))
-            numbers, values = sums.column("model").to_numpy(), sums.column("value").to_numpy()
-            heads = np.flatnonzero(np.diff(numbers, prepend=-1))
-            found |= dict(zip(numbers[heads].tolist(), np.split(values, heads[1:])))
-        return found
-
-    active = list(range(len(fits)))
-    for _ in range(2):  # where a positive count rules out the first start, a constant is the second
-        found = evaluate(active) if active else {}
-        for i in active:
-            state = fits[i].judge(found.get(i))
-            if state is None:
-                fits[i].beta = fits[i].flat
-            else:
-                fits[i].path.append((fits[i].beta, state[0]))
-                fits[i].state = state
-        active = [i for i in active if fits[i].state is None]
-    while active := [i for i, fit in enumerate(fits) if not fit.done]:
-        found = evaluate(active)
-        for i in active:
-            fits[i].advance(found.get(i), steps[fits[i].penalty], tol)
-
-
-def _heldout_errors(rows: DataFrame, models: dict, k: int) -> dict:
-    """Mean absolute error per (group, grid point): each model on the fold it did not see."""
-    if not models:
-        return {}
-    table = _table(
-        rows.sparkSession, [(p, g, out, m.intercept, *m.coefficients) for (g, out, p), m in models.items()],
-        "point int, g string, out int, a double, " + ", ".join(f"w{j} double" for j in range(k)))
-    eta = "a + " + " + ".join(f"w{j} * x[{j}]" for j in range(k))
-    by_fold = (rows.join(table, (rows.g == table.g) & (rows.f == table.out))
-               .select(table.g, "out", "point", F.expr(f"abs(pow({eta}, 2) - y)").alias("error"))
-               .groupBy("g", "out", "point").agg(F.avg("error").alias("error")))
-    return {(r[0], r[1]): r[2] for r in by_fold.groupBy("g", "point").agg(F.avg("error")).collect()}
+            y, *x = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            total = total + _row_sums(np.stack(x, axis=1), y, fit)
+        if np.ndim(total):
+            yield pa.record_batch([pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)], names=["at", "value"])
+
+    sums = (rows.selectExpr("y", *[f"x[{j}]" for j in range(k)]).mapInArrow(run, "at int, value double")
+            .groupBy("at").agg(F.sum("value").alias("value")).collect())
+    return np.array([value for _, value in sorted(sums)])
+
+
+def _climb(fits: list[_Fit], steps: dict[float, int], tol: float, evaluate: Callable[[_Fit], np.ndarray]) -> None:
+    """Newton steps for every fit until it is done; ``evaluate`` gives the sums at its candidate."""
+    for fit in fits:
+        for start in (fit.beta, fit.flat):  # where a positive count rules out the first, a constant is the second
+            fit.beta = start
+            state = fit.judge(evaluate(fit))
+            if state is not None:
+                fit.path.append((start, state[0]))
+                fit.state = state
+                break
+        while not fit.done:
+            fit.advance(evaluate(fit), steps[fit.penalty], tol)

@@ -93,7 +93,7 @@ def case_ranges(past: DataFrame, coming: DataFrame, probability: float = 0.9, fo
     data = spark.read.parquet(f"{root}/folds")
     fits = fit_many(data, "city", [{"maxIter": 20, "regParam": 0.01}], folds)
     schema = "city string, fold int, intercept double, weights array<double>"
-    held = spark.createDataFrame([(g, out, m.intercept, m.coefficients) for (g, out, _), m in fits.heldout.items()], schema)
+    held = spark.createDataFrame([(g, out, *model) for (g, out, _), model in fits.heldout.items()], schema)
     final = spark.createDataFrame([(g, -1, m.intercept, m.coefficients) for (g, _), m in fits.models.items()], schema)
     _expected(data, held, ["city", "fold"]).select(
         "city", "fold", "label", "root", (F.sqrt("label") - F.col("root")).alias("error")).write.parquet(f"{root}/errors")

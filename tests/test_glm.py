@@ -100,3 +100,15 @@ def test_short_histories_are_tuned(spark):
         assert all(np.isfinite(t.cv_mae).all() for t in tuned)
         one = ops.tune(short.where(F.col("city") == cities[0]), "forest", grid={"maxDepth": [2], "maxBins": [8]})
         assert np.isfinite(one.cv_mae).all()
+
+
+def test_fits_of_many_groups_take_one_job(spark):
+    from quarry.operators.glm import fit_many
+    rng = np.random.default_rng(3)
+    rows = [(f"g{g}", n % 3, x.tolist(), float(round((5 + x[0]) ** 2))) for g in range(6) for n, x in enumerate(rng.normal(size=(40, 2)))]
+    data = spark.createDataFrame(rows, "city string, fold int, pca array<double>, label double")
+    spark.sparkContext.setJobGroup("regressions", "")
+    fits = fit_many(data, "city", [{"maxIter": 12, "regParam": 0.1}, {"maxIter": 12, "regParam": 0.0}], 3)
+    assert len(fits.models) == len(fits.heldout_mae) == 12 and len(fits.heldout) == 36
+    assert max(fits.heldout_mae.values()) < 3
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("regressions")) <= 2  # a shuffle and its result
