@@ -45,3 +45,24 @@ def test_recommendations_are_stored_with_their_error(spark, scratch):
     assert found.columns == ["user_id", "rank", "business_id", "predicted"]
     assert found.count() == 10 * found.select("user_id").distinct().count()
     assert set(spark.read.json(f"{scratch}/out/held_out_error").columns) == {"ratings", "mae", "mean_mae"}
+
+
+def test_best_items_are_those_of_all_products(spark, monkeypatch):
+    """In rounds of few items, every user still gets the largest products among unrated items."""
+    monkeypatch.setattr(recommend, "ITEMS_PER_ROUND", 30)
+    rng = random.Random(4)
+    rows = [(u, i, rng.choice([-2.0, -0.5, 1.0, 1.5])) for u in range(50) for i in rng.sample(range(1, 101), 3 + u)]
+    frame = spark.createDataFrame(rows, "user int, item int, stars double")
+    model, _ = recommend.fit_factors(frame)
+    rated: dict = {}
+    for user, item, _ in rows:
+        rated.setdefault(user, set()).add(item)
+    found = recommend.best_items(model, spark.createDataFrame([(u, list(i)) for u, i in rated.items()], "user int, rated array<int>"), 5)
+    items = {r.id: r.features for r in model.itemFactors.collect()}
+    users = {r.id: r.features for r in model.userFactors.collect()}
+    got = {r.user: r for r in found.collect()}
+    assert set(got) == set(users)
+    for user, row in got.items():
+        products = sorted((sum(a * b for a, b in zip(users[user], v)) for i, v in items.items() if i not in rated[user]), reverse=True)
+        assert not rated[user] & set(row.items) and len(set(row.items)) == 5
+        assert all(abs(a - b) < 1e-4 for a, b in zip(row.ratings, products))
