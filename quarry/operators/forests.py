@@ -26,31 +26,30 @@ def _cuts(values: np.ndarray, max_bins: int) -> np.ndarray:
     return middles[np.unique(np.minimum(wanted, len(middles) - 1))]
 
 
+def _firsts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.diff(values, prepend=-1))
+
+
 def _best_cuts(key: np.ndarray, weight: np.ndarray, labels: np.ndarray, size: np.ndarray, total: np.ndarray,
                max_bins: int) -> tuple[np.ndarray, np.ndarray]:
     """Every node's best gain from a cut of one feature, and the bin after which to cut.
 
-    ``key`` is a row's node times ``max_bins`` plus its bin.  Sums up to the end of a bin are
-    those left of a cut.  Few nodes are summed in a table of all bins, many in the order of their rows.
+    ``key`` is a row's node times ``max_bins`` plus its bin.  Only bins with rows are looked at;
+    sums up to the end of a bin, less those of earlier nodes, are what lies left of a cut.
     """
-    if len(size) * max_bins <= 4 * len(key):
-        n_left, left = (np.bincount(key, v, len(size) * max_bins).reshape(-1, max_bins).cumsum(axis=1) for v in (weight, labels))
-        n_right, right = size[:, None] - n_left, total[:, None] - left
-        gain = np.where((n_left > 0) & (n_right > 0),
-                        left ** 2 / np.maximum(n_left, 1) + right ** 2 / np.maximum(n_right, 1), 0.0)
-        place = gain.argmax(axis=1)
-        return gain[np.arange(len(size)), place], place
-    order = np.argsort(key, kind="stable")
-    ends = np.flatnonzero(np.diff(key[order], append=-1))
-    owner, bin_ = np.divmod(key[order][ends], max_bins)
-    starts = np.flatnonzero(np.diff(owner, prepend=-1))
-    sums = [np.cumsum(v[order])[ends] for v in (weight, labels)]
-    n_left, left = (s - np.append(0.0, s[starts[1:] - 1])[owner] for s in sums)
-    n_right, right = size[owner] - n_left, total[owner] - left
-    gain = np.where(n_right > 0, left ** 2 / n_left + right ** 2 / np.maximum(n_right, 1), 0.0)
+    in_bin = np.bincount(key, weight, len(size) * max_bins)
+    filled = np.flatnonzero(in_bin)
+    owner = filled // max_bins
+    starts = _firsts(owner)
+    n_left = np.cumsum(in_bin.take(filled)) - (np.cumsum(size) - size).take(owner)
+    left = np.cumsum(np.bincount(key, labels, len(size) * max_bins).take(filled)) - (np.cumsum(total) - total).take(owner)
+    n_right, right = size.take(owner) - n_left, total.take(owner) - left
+    gain = left ** 2 / n_left + right ** 2 / np.maximum(n_right, 1)
+    gain[np.append(starts[1:], len(owner)) - 1] = 0.0  # nothing is right of a node's last bin
     best = np.maximum.reduceat(gain, starts)
-    tops = np.flatnonzero(gain == best[owner])
-    return best, bin_[tops[np.unique(owner[tops], return_index=True)[1]]]
+    tops = np.flatnonzero(gain == best.take(owner))
+    return best, filled.take(tops.take(_firsts(owner.take(tops)))) % max_bins
 
 
 def grow(x: np.ndarray, y: np.ndarray, max_depth: int, max_bins: int, seed: int) -> dict[str, np.ndarray]:
@@ -64,37 +63,40 @@ def grow(x: np.ndarray, y: np.ndarray, max_depth: int, max_bins: int, seed: int)
     x, y = x[order], y[order]
     rng = np.random.default_rng(seed)
     cuts = [_cuts(column, max_bins) for column in x.T]
-    bins = np.stack([np.searchsorted(c, column) for c, column in zip(cuts, x.T)], axis=1)
+    bins = np.stack([np.searchsorted(c, column) for c, column in zip(cuts, x.T)], axis=1).ravel()
     thresholds = np.stack([np.pad(c, (0, max_bins - len(c))) for c in cuts])
     drawn = rng.poisson(1.0, (TREES, len(y)))
     drawn[drawn.sum(axis=1) == 0] = 1
     node, row = np.nonzero(drawn)
     weight = drawn[node, row].astype(float)
-    tried, count, first, levels = -(-x.shape[1] // 3), TREES, 0, []
+    labels = weight * y[row]
+    width = x.shape[1]
+    tried, count, first, levels = -(-width // 3), TREES, 0, []
     for depth in range(max_depth + 1):
-        labels = weight * y[row]
         size, total = np.bincount(node, weight, count), np.bincount(node, labels, count)
         feature, cut = np.full(count, -1), np.zeros(count, dtype=int)
         if depth < max_depth:
-            choice = rng.random((count, x.shape[1])).argsort(axis=1)[:, :tried]
+            choice = rng.random((count, width)).argsort(axis=1)[:, :tried]
             # Only nodes whose labels differ can be split.
-            some, mixed = np.zeros(count), np.zeros(count, dtype=bool)
-            some[node] = y[row]
-            mixed[node[y[row] != some[node]]] = True
-            used, number = mixed[node], np.cumsum(mixed) - 1
-            inner, inner_row, parts = number[node[used]], row[used], (weight[used], labels[used])
-            best = total[mixed] ** 2 / size[mixed] * (1 + 1e-12)
-            for option in choice[mixed].T if mixed.any() else ():
-                gain, place = _best_cuts(inner * max_bins + bins[inner_row, option[inner]], *parts, size[mixed], total[mixed], max_bins)
+            own, some, mixed = y.take(row), np.zeros(count), np.zeros(count, dtype=bool)
+            some[node] = own
+            mixed[node[own != some.take(node)]] = True
+            used = np.flatnonzero(mixed.take(node))
+            node, row, weight, labels = (v.take(used) for v in (node, row, weight, labels))
+            inner, places = (np.cumsum(mixed) - 1).take(node), np.flatnonzero(mixed)
+            sums = size[mixed], total[mixed]
+            best = sums[1] ** 2 / sums[0] * (1 + 1e-12)
+            for option in choice[mixed].T if len(places) else ():
+                gain, place = _best_cuts(inner * max_bins + bins.take(row * width + option.take(inner)), weight, labels, *sums, max_bins)
                 better = np.flatnonzero(gain > best)
-                at = np.flatnonzero(mixed)[better]
+                at = places[better]
                 best[better], feature[at], cut[at] = gain[better], option[better], place[better]
         splits = feature >= 0
         rank = np.cumsum(splits) - 1
         levels.append((feature, np.where(splits, thresholds[feature, cut], 0.0), np.where(splits, first + count + 2 * rank, 0), total / size))
-        stays = splits[node]
-        node, row, weight = node[stays], row[stays], weight[stays]
-        node = 2 * rank[node] + (bins[row, feature[node]] > cut[node])
+        stays = np.flatnonzero(splits.take(node))
+        node, row, weight, labels = (v.take(stays) for v in (node, row, weight, labels))
+        node = 2 * rank.take(node) + (bins.take(row * width + feature.take(node)) > cut.take(node))
         first, count = first + count, 2 * int(splits.sum())
         if not count:
             break
