@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -85,6 +87,18 @@ def test_tuning_picks_lowest_cv_error(spark, frames):
         assert len(t.cv_mae) == 2
 
 
+def test_families_are_tuned_side_by_side(monkeypatch):
+    both = Barrier(2, timeout=20)  # passed only if the two tunings run at the same time
+
+    def tuner(family):
+        return lambda *_: both.wait() is not None and [ops.Tuned(city, family, [], [], None) for city in "ba"]
+
+    monkeypatch.setattr(ops, "tune_glm_all_groups", tuner("glm"))
+    monkeypatch.setattr(ops, "tune_forest_all_groups", tuner("forest"))
+    assert [(t.group, t.family) for t in ops.tune_per_group(None, ["glm", "forest"])] == [
+        ("a", "glm"), ("a", "forest"), ("b", "glm"), ("b", "forest")]
+
+
 def test_peak_week_ties_take_earliest(spark):
     df = spark.createDataFrame([("a", 2000, 5, 9), ("a", 2000, 3, 9), ("a", 2000, 1, 2)],
                                "city string, year int, weekofyear int, total_cases int")
