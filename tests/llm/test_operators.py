@@ -279,8 +279,32 @@ def test_candidates_that_touch_a_match_are_known(spark):
     text = "token=abcdefghijk1 " + "Ab1" * 5 + " " + "0f" * 9 + "/x " + "Zz9" * 6
     assert [known for *_, known in secrets.candidates(text, secrets.pattern_spans(text))] == [True, False, True, False]
     docs = frame(spark, [(i, f"{text} {i}{'Q7' * 8}") for i in range(30)])
-    findings = secrets.labelled_findings(docs, per_class=5)
-    assert sorted(label for _, label in findings) == [0] * 5 + [1] * 2
+    findings = secrets.labelled_findings(docs).collect()
+    wanted = {found for row in docs.collect() for found in secrets._labelled_windows(row.text)}
+    assert sorted((bytes(w), label) for w, label in findings) == sorted(wanted)
+    assert sorted(label for _, label in findings) == [0] * (len(wanted) - 2) + [1] * 2 and len(wanted) > 30
+
+
+def test_all_findings_are_learned_from(spark):
+    """Made-up keys and words in many shares; keys are rare, so each goes to several shares."""
+    rng = random.Random(8)
+
+    def shown(value):
+        return secrets.window(f"see {value} here", 4, 4 + len(value))
+
+    def key():
+        return made_up(rng, "QXZJKV0123456789", 24)
+
+    def word():
+        return "".join(rng.sample(WORDS, 4))[:24]
+
+    rows = {(shown(key()).tobytes(), 1) for _ in range(90)} | {(shown(word()).tobytes(), 0) for _ in range(1500)}
+    findings = spark.createDataFrame(sorted(rows), "window binary, label bigint")
+    network = secrets.train_on_all(findings, share=300, passes=12)
+    for make, found in ((key, True), (word, False)):
+        odds = network.probabilities(np.stack([shown(make()) for _ in range(100)]))
+        assert ((odds >= network.threshold) == found).mean() > 0.85
+    assert secrets.train_on_all(findings.where("label = 0"), share=300) is None
 
 
 def test_long_labelled_texts_give_a_part(spark):
