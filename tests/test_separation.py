@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from quarry.operators import graph
 from quarry.operators.graph import separation
 
 
@@ -44,3 +45,16 @@ def test_estimates_stay_close_with_a_vertex_linked_to_a_third(spark):
     assert all(abs(got[d] - want[d]) <= 0.1 * want[d] for d in got)
     assert want[max(got)] >= 0.9 * want[max(want)]
     assert list(got.values()) == sorted(got.values())
+
+
+def test_whole_components_are_counted_exactly(spark):
+    chains = [(10 * c + k, 10 * c + k + 1) for c in range(1500) for k in range(2)]
+    assert measured(spark, chains) == {1: 3000, 2: 4500}
+
+
+def test_little_is_stored_for_a_vertex_that_reaches_many(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(graph, "work_dir", lambda spark, purpose: str(tmp_path / purpose))
+    rng = random.Random(7)
+    measured(spark, [(rng.randrange(3000), rng.randrange(3000)) for _ in range(18000)])
+    stored = sum(f.stat().st_size for f in (tmp_path / "separation" / "reach-3").glob("*.parquet"))
+    assert 0 < stored < 3000 * 800
