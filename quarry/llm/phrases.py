Shuffle less for every frequent phrase (op13_set_phrases)

Symptom: Shuffled data grew faster than the texts, as a power of 1.16 of the input.
Evidence: For 5 times the input, exact counting shuffled 8 times as much (98 and 803 MB) and scoring 6 times as much. Each phrase was sent as three columns, and all phrases went through five joins, though only triples have parts of two words and only pairs can lie inside a longer phrase.
Fix: Phrases are sent as one value and cut into words once they are counted. Pairs and triples are joined apart from each other where only one of them needs it; pairs that are left out go before the joins with words.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1514 -> 1456 s, shuffle 2.18 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 2.10 GB, longest task 42 -> 40 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 16339 -> 10928 s, shuffle 24.80 -> 20.13 GB, spill 20.56 -> 17.59 GB, read 20.04 -> 20.04 GB, longest task 180 -> 104 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 0.6 GB of input CPU 697 -> 496 s, shuffle 0.59 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -3,9 +3,8 @@
 Counting goes by length, as a phrase is never more frequent than its parts.  One pass over the texts
 counts hashed word pairs and marks the frequent ones in a bitmap of bounded size, a second does the
 same for triples made of marked pairs, and a third counts words and marked phrases by their exact
-spelling.  The counts are then kept as two streams, one in the order of the phrases' first words and one in the
-order of their last words.  Sort-merge joins run through both in lockstep and bring every phrase
-together with the counts of its left parts, its right parts and its extensions.
+spelling.  Sort-merge joins then bring pairs together with the counts of their extensions, triples with
+those of the pairs in them, and all that is left, in the order of first and of last words, with those of these words.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -164,17 +164,22 @@ def count_phrases(docs: DataFrame, min_count: int, folder: str) -> DataFrame:
                 starts = starts[starts > carried - length]
                 keys = numbers[starts]
                 for step in range(1, length):
-                    keys = np.unique(keys, return_inverse=True)[1] * len(words) + numbers[starts + step]
+                    if step > 1:  # numbered anew, as three word numbers do not fit into one integer
+                        keys = np.unique(keys, return_inverse=True)[1]
+                    keys = keys * len(words) + numbers[starts + step]
                 _, at, n = np.unique(keys, return_index=True, return_counts=True)
-                columns = [spelled.take(pa.array(numbers[starts[at] + step])) for step in range(length)]
-                columns += [pa.nulls(len(at), pa.binary())] * (3 - length)
-                yield pa.record_batch([pa.array([lang] * len(at), pa.string()), *columns, pa.array(n)],
-                                      names=["lang", "first", "second", "third", "n"])
+                parts = [spelled.take(pa.array(numbers[starts[at] + step])) for step in range(length)]
+                yield pa.record_batch([pa.repeat(lang, len(at)), pc.binary_join_element_wise(*parts, b" "), pa.array(n)],
+                                      names=["lang", "phrase", "n"])
 
-    spelled = texts.mapInArrow(run, "lang string, first binary, second binary, third binary, n bigint")
-    counts = spelled.groupBy("lang", "first", "second", "third").agg(F.sum("n").alias("n"))
-    return counts.where(F.col("second").isNull() | (F.col("n") >= min_count)).select(
-        "lang", *[F.col(c).cast("string") for c in ("first", "second", "third")], "n")
+    # Phrases travel as one value each and are cut into words once they are counted, as no word holds a blank.
+    counts = texts.mapInArrow(run, "lang string, phrase binary, n bigint").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    phrase = F.col("phrase").cast("string")
+    one, two = F.substring_index(phrase, " ", 1), F.substring_index(phrase, " ", 2)
+    return counts.select(
+        "lang", one.alias("first"), F.when(two != one, F.substring_index(two, " ", -1)).alias("second"),
+        F.when(phrase != two, F.substring_index(phrase, " ", -1)).alias("third"), "n",
+    ).where(F.col("second").isNull() | (F.col("n") >= min_count))
 
 
 def _score(a: Column, left: Column, right: Column) -> Column:
@@ -209,8 +214,7 @@ def mine_phrases(docs: DataFrame, min_count: int = 10, absorb_percent: int = 50,
     frequent = counts.where(F.col("n") >= min_count)
     words = frequent.where("second IS NULL").select("lang", F.col("first").alias("word"), "n")
     pairs = frequent.where("second IS NOT NULL AND third IS NULL").select("lang", "first", "second", "n")
-    phrases = frequent.where("second IS NOT NULL").select(
-        "*", F.coalesce("third", "second").alias("last"), F.when(F.col("third").isNotNull(), F.col("second")).alias("middle"))
+    triples = frequent.where("third IS NOT NULL").select("lang", "first", "second", "third", "n")
 
     def merged(stream: DataFrame, part: DataFrame, keys: dict[str, str], name: str) -> DataFrame:
         """``stream`` with the count of one part of each phrase, null for phrases without that part."""
@@ -220,18 +224,17 @@ def mine_phrases(docs: DataFrame, min_count: int = 10, absorb_percent: int = 50,
             same &= F.col(ours) == F.col(f"__{theirs}")
         return stream.join(part.hint("merge"), same, "left").drop("__lang", *[f"__{k}" for k in keys])
 
-    # In the order of first words: the first word, and the first two words of a triple.
-    left = merged(merged(phrases, words, {"word": "first"}, "l1"), pairs, {"first": "first", "second": "middle"}, "l2")
-    # In the order of last words: the last word, and the last two words of a triple.
-    both = merged(merged(left, words, {"word": "last"}, "r1"), pairs, {"second": "last", "first": "middle"}, "r2")
-
-    triples = frequent.where("third IS NOT NULL")
+    # Only pairs can be inside a longer phrase, and only triples have parts of two words.
     longer = (triples.select("lang", F.col("first").alias("x"), F.col("second").alias("y"), "n")
               .unionByName(triples.select("lang", F.col("second").alias("x"), F.col("third").alias("y"), "n"))
               .groupBy("lang", "x", "y").agg(F.max("n").alias("n")))
-    whole = merged(both.withColumn("pair_end", F.when(F.col("third").isNull(), F.col("second"))), longer,
-                   {"x": "first", "y": "pair_end"}, "longer").where(
-        F.col("longer").isNull() | (100 * F.col("longer") < absorb_percent * F.col("n")))
+    alone = merged(pairs, longer, {"x": "first", "y": "second"}, "longer").where(
+        F.col("longer").isNull() | (100 * F.col("longer") < absorb_percent * F.col("n"))).drop("longer")
+    halved = merged(merged(triples, pairs, {"first": "first", "second": "second"}, "l2"),
+                    pairs, {"first": "second", "second": "third"}, "r2")
+    phrases = alone.unionByName(halved, allowMissingColumns=True).withColumn("last", F.coalesce("third", "second"))
+    # In the order of first words, then in the order of last words.
+    whole = merged(merged(phrases, words, {"word": "first"}, "l1"), words, {"word": "last"}, "r1")
 
     # A triple can be cut after its first or its second word, a pair after its first only.
     early = F.struct(_score(F.col("n"), F.col("l1"), F.coalesce("r2", "r1")).alias("score"),

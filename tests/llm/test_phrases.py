@@ -77,6 +77,25 @@ def test_phrases_across_chunks_are_counted_once(monkeypatch, texts):
         assert counted(7, 5, filters) == counted(100, 64, filters) == counted(1 << 20, 1 << 20, filters)
 
 
+def test_phrases_are_shuffled_as_one_value(spark, tmp_path):
+    """Counting sends every phrase as a single value, which takes less room than a column for each word."""
+    docs = spark.createDataFrame([("new york city " * 10, "en")], "text string, lang string")
+    counts = phrases.count_phrases(docs, 10, str(tmp_path / "counts"))
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate \[lang#\d+, phrase#\d+\]", plan)
+    assert {tuple(row) for row in counts.where("n = 10").collect()} == {
+        ("en", "new", None, None, 10), ("en", "york", None, None, 10), ("en", "city", None, None, 10),
+        ("en", "new", "york", None, 10), ("en", "york", "city", None, 10), ("en", "new", "york", "city", 10)}
+
+
+def test_bytes_that_are_no_text_stay_as_they_are(spark):
+    """The made-up text holds one byte that is not UTF-8."""
+    text = (b"caf\xe9 caf\xe9 noir. " * 12).hex()
+    docs = spark.range(1).select(phrases.F.expr(f"CAST(unhex('{text}') AS string) AS text"), phrases.F.lit("fr").alias("lang"))
+    found = phrases.mine_phrases(docs).selectExpr("hex(CAST(phrase AS binary)) AS phrase", "a", "l", "r")
+    assert [tuple(row) for row in found.collect()] == [(b"caf\xe9 caf\xe9 noir".hex().upper(), 12, 24, 12)]
+
+
 def test_scores_beyond_64_bits(spark):
     row = spark.sql("SELECT 90000000001L a, 90000000007L l, 90000000011L r").select(
         phrases._score(*map(phrases.F.col, "alr")).alias("score")).first()
