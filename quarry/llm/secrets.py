Search and score texts with less Python work (op5_secret_spans)

Symptom: Scanning took far more CPU than its work needs, nearly all of it in Python.
Evidence: Over 0.51 GB, Python took 427 of 486 task seconds per GB. Each 64-character window was put together by a dozen small array operations (about 22 microseconds), each text was searched for runs of credential characters twice per pass, and windows were scored in blocks too large for the processor's cache.
Fix: Windows are cut and mapped as bytes, a text's runs are searched once and shared by patterns and candidates, and windows are scored 256 at a time, without looking up places that only training needs. Windows, weights and scores are bit for bit the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1190 -> 804 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.42 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 8632 -> 5885 s, shuffle 4.76 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 33.60 -> 33.65 GB, longest task 75 -> 39 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 0.6 GB of input CPU 306 -> 246 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -30,6 +30,7 @@ PATTERNS = [
 KINDS = [kind for kind, *_ in PATTERNS] + ["learned"]
 NAMES = ("passw", "secret", "token", "api")  # one of them is in every name of an assigned credential
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
+NOT_ASCII = re.compile(r"[^\x00-\x7f]")
 
 BEFORE, INSIDE, AFTER = 20, 32, 12
 WIDTH, FILTERS = 5, 16
@@ -38,26 +39,30 @@ STEP = INSIDE // 4
 LEAST = 12  # findings of each class, to learn anything
 
 
-def _classes() -> np.ndarray:
-    """Character classes by code: 0 outside the text, 1 anything else, then digits by value,
-    letters by position and case, and each ASCII mark and blank by itself."""
-    table = np.ones(129, dtype=np.uint8)
-    table[128] = 0
+def _classes() -> bytes:
+    """Character classes by code: 1 anything else, then digits by value, letters by position
+    and case, and each ASCII mark and blank by itself.  Class 0 is for places outside the text."""
+    table = np.ones(256, dtype=np.uint8)
     for n, code in enumerate(range(32, 127)):
         table[code] = 2 + n
     table[[9, 10, 13]] = 2
-    return table
+    return table.tobytes()
 
 
 CLASSES = _classes()
-N_CLASSES = int(CLASSES.max()) + 1
+N_CLASSES = max(CLASSES) + 1
 
 
-def pattern_spans(text: str) -> list[tuple[int, int, str]]:
+def credential_runs(text: str) -> list[tuple[int, int]]:
+    """(start, end) of every run of 12 or more credential characters, ordinary words included."""
+    return [m.span() for m in CANDIDATE.finditer(text)]
+
+
+def pattern_spans(text: str, runs: list[tuple[int, int]] | None = None) -> list[tuple[int, int, str]]:
     """(start, end, kind) of all pattern matches: leftmost and not overlapping within a kind,
-    and dropped when their measured part is too short."""
+    and dropped when their measured part is too short.  ``runs`` are the text's credential runs, if known."""
     spans = []
-    lower, runs = text.lower(), [m.span() for m in CANDIDATE.finditer(text)]
+    lower, runs = text.lower(), credential_runs(text) if runs is None else runs
     for kind, pattern, group, least in PATTERNS:
         # Names are rare, and the other kinds lie within runs of credential characters.
         places = [(0, len(text))] if kind == "assign" and any(n in lower for n in NAMES) else runs if kind != "assign" else []
@@ -66,12 +71,13 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def candidates(text: str, known: list[tuple[int, int, str]]) -> Iterator[tuple[int, int, bool]]:
-    """(start, end, touches one of the ``known`` spans) of every run of 12 or more credential
-    characters, ordinary words included.  ``known`` is sorted by start."""
+def candidates(text: str, known: list[tuple[int, int, str]],
+               runs: list[tuple[int, int]] | None = None) -> Iterator[tuple[int, int, bool]]:
+    """(start, end, touches one of the ``known`` spans) of every credential run.
+
+    ``known`` is sorted by start; ``runs`` are the text's credential runs, if known."""
     at, reach = 0, 0  # spans that start before the candidate's end, and the furthest of their ends
-    for m in CANDIDATE.finditer(text):
-        start, end = m.span()
+    for start, end in credential_runs(text) if runs is None else runs:
         while at < len(known) and known[at][0] < end:
             reach = max(reach, known[at][1])
             at += 1
@@ -86,14 +92,10 @@ def parts(start: int, end: int) -> list[tuple[int, int]]:
 
 def window(text: str, start: int, end: int) -> np.ndarray:
     """Character classes around a part of a candidate: 20 before it, its first 32, and 12 after it."""
-    out = np.zeros(WINDOW, dtype=np.uint8)
-    for at, piece, left in ((0, text[max(0, start - BEFORE):start], True),
-                            (BEFORE, text[start:min(end, start + INSIDE)], False),
-                            (BEFORE + INSIDE, text[end:end + AFTER], False)):
-        codes = CLASSES[np.minimum(np.frombuffer(piece.encode("utf-32-le", "surrogatepass"), dtype="<u4"), 127)]
-        at += BEFORE - len(codes) if left else 0
-        out[at:at + len(codes)] = codes
-    return out
+    before, inside, after = (
+        (piece if piece.isascii() else NOT_ASCII.sub("\x7f", piece)).encode("ascii").translate(CLASSES)
+        for piece in (text[max(0, start - BEFORE):start], text[start:min(end, start + INSIDE)], text[end:end + AFTER]))
+    return np.frombuffer(before.rjust(BEFORE, b"\0") + inside.ljust(INSIDE, b"\0") + after.ljust(AFTER, b"\0"), np.uint8)
 
 
 @dataclass
@@ -106,15 +108,22 @@ class CharacterNetwork:
     calibration: tuple[float, float] = (1.0, 0.0)
     threshold: float = 1.0
 
-    def _pooled(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _responses(self, windows: np.ndarray) -> np.ndarray:
+        """(window, place, filter): what each filter makes of each place."""
         places = WINDOW - WIDTH + 1
-        response = sum(self.filters[k][windows[:, k:k + places]] for k in range(WIDTH))
+        total = np.take(self.filters[0], windows[:, :places], axis=0)
+        for k in range(1, WIDTH):
+            total += np.take(self.filters[k], windows[:, k:k + places], axis=0)
+        return total
+
+    def _pooled(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        response = self._responses(windows)
         best = response.argmax(1)
         return np.take_along_axis(response, best[:, None], 1)[:, 0] + self.bias, best
 
     def logits(self, windows: np.ndarray) -> np.ndarray:
-        parts = [np.maximum(self._pooled(windows[i:i + 1024])[0], 0) @ self.output[:-1] + self.output[-1]
-                 for i in range(0, len(windows), 1024)]
+        parts = [np.maximum(self._responses(windows[i:i + 256]).max(1) + self.bias, 0) @ self.output[:-1] + self.output[-1]
+                 for i in range(0, len(windows), 256)]  # few enough at a time for the processor's cache
         return np.concatenate(parts) if parts else np.zeros(0)
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
@@ -290,11 +299,12 @@ def train_on_all(findings: DataFrame, least_recall: float = 0.95, seed: int = 7,
 def _labelled_windows(text: str) -> Iterator[tuple[bytes, int]]:
     """(window, label) of every part of ordinary candidates, and of the part of each known
     credential that shows most of it."""
-    spans = pattern_spans(text)
+    runs = credential_runs(text)
+    spans = pattern_spans(text, runs)
     matched = bytearray(len(text))
     for start, end, _ in spans:
         matched[start:end] = b"\1" * (end - start)
-    for start, end, known in candidates(text, spans):
+    for start, end, known in candidates(text, spans, runs):
         shown = parts(start, end)
         if known:
             shown = [max(shown, key=lambda part: matched.count(1, *part))]
@@ -330,12 +340,22 @@ def find_secrets(docs: DataFrame, network: CharacterNetwork | None) -> DataFrame
         model = shared.value
         for batch in batches:
             texts = [text or "" for text in batch.column(1).to_pylist()]
-            found = [pattern_spans(text) for text in texts]
-            if model is not None:
-                waiting = ((row, a, b, window(text, *part)) for row, text in enumerate(texts)
-                           for a, b, known in candidates(text, found[row]) if not known for part in parts(a, b))
+            found = []
+
+            def unmatched():
+                """(row, start, end, window) for every part of the candidates that touch no match; fills ``found``."""
+                for row, text in enumerate(texts):
+                    runs = credential_runs(text)
+                    found.append(pattern_spans(text, runs))
+                    for a, b, known in candidates(text, found[row], runs):
+                        if not known:
+                            yield from ((row, a, b, window(text, *part)) for part in parts(a, b))
+
+            if model is None:
+                found = [pattern_spans(text) for text in texts]
+            else:
                 accepted = set()
-                for some in batched(waiting, 4096):  # a long text has many parts
+                for some in batched(unmatched(), 4096):  # a long text has many parts
                     reached = model.probabilities(np.stack([w for *_, w in some])) >= model.threshold
                     accepted.update((row, a, b) for (row, a, b, _), ok in zip(some, reached) if ok)
                 for row, a, b in accepted:

@@ -203,6 +203,33 @@ def test_short_passages_with_a_tenth_edited(size):
     assert [(i, n) for i, *_, n in found] == [(7, edits)]
 
 
+def test_texts_are_searched_for_runs_once(monkeypatch):
+    """Patterns and candidates share one search; the assigned value is made up."""
+    class Counted:
+        searches = 0
+
+        def finditer(self, text):
+            self.searches += 1
+            return pattern.finditer(text)
+
+    pattern, counted = secrets.CANDIDATE, Counted()
+    monkeypatch.setattr(secrets, "CANDIDATE", counted)
+    text = "see token=abcdefghijkl and lanternmeadow"
+    assert sorted(label for _, label in secrets._labelled_windows(text)) == [0, 1]
+    assert counted.searches == 1
+
+
+def test_windows_tell_marks_letters_and_places_outside_apart():
+    """Signs beyond ASCII and control characters are of one class, whatever stands next to them."""
+    def numbers(text):
+        return [2 if c in "\t\n\r" else ord(c) - 30 if " " <= c <= "~" else 1 for c in text]
+
+    for before, inside, after in [("", "a" * 12, ""), ("é\x00\x7f😀 ?", "Ab/9" * 8, "\t\x80ß." * 5), ("x" * 30, "ключ", "\n")]:
+        seen = secrets.window(before + inside + after, len(before), len(before) + len(inside))
+        left, right = numbers(before[-20:]), numbers(after[:12])
+        assert seen.tolist() == [0] * (20 - len(left)) + left + numbers(inside) + [0] * (32 - len(inside)) + right + [0] * (12 - len(right))
+
+
 def test_secrets_and_learned_spans():
     text = "secret: password: longvalue12345 x token=abcdefghijkl AKIA" + "A1" * 8 + " " + "0f" * 8
     assert [(text[a:b].split("=")[0][:6], k) for a, b, k in secrets.pattern_spans(text)] == [
