@@ -32,7 +32,8 @@ def count_words_by_hour(stream: DataFrame, out_path: str, checkpoint: str, trigg
 
     The ids of all messages are kept as stream state, since a repeat may come at any time.
     """
-    writer = (stream.dropDuplicates(["message_id"]).writeStream.outputMode("append")
+    needed = stream.select("message_id", "ts", "text")  # finding repeats shuffles whole messages
+    writer = (needed.dropDuplicates(["message_id"]).writeStream.outputMode("append")
               .foreachBatch(store_batches(out_path, hourly_counts)).option("checkpointLocation", checkpoint))
     return run_stream(writer, trigger_once)
 

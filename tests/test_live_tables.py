@@ -46,3 +46,20 @@ def test_words_are_counted_once_per_message_across_restarts(spark, scratch):
         (0, None): 2, (0, "rain"): 1, (0, "tea"): 1, (2, None): 1, (2, "rain"): 1, (2, "the"): 1}
     report = trends.trending_words(counts, spark.createDataFrame([("the",)], "word string"))
     assert [(r.hour.hour, r["rank"], r.word, r.n, r.excess) for r in report.collect()] == [(2, 1, "rain", 1, 0.5)]
+
+
+def test_only_what_is_counted_is_searched_for_repeats(spark, scratch, monkeypatch):
+    """Users and languages stay out of the shuffle; messages without an id are one message.  All are made up."""
+    seen, count = [], trends.hourly_counts
+
+    def recorded(messages):
+        seen.append(messages.columns)
+        return count(messages)
+
+    monkeypatch.setattr(trends, "hourly_counts", recorded)
+    day = datetime.datetime(2020, 5, 1)
+    rows = [(None, day, "u", "en", "tea"), (None, day, "v", None, "tea"), (1, day, None, None, "tea tea"), (2, day, "u", "en", "")]
+    spark.createDataFrame(rows, jobs.POSTS_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in/part=0")
+    trends.count_words_by_hour(jobs.read_posts_stream(spark, f"{scratch}/in/part=*"), f"{scratch}/out", f"{scratch}/checkpoint")
+    assert {r.word: r.n for r in trends.read_hourly_counts(spark, f"{scratch}/out").collect()} == {None: 3, "tea": 2}
+    assert seen and all(columns == ["message_id", "ts", "text"] for columns in seen)
